@@ -18,7 +18,8 @@ from peoplemart.operators.fact import METRIC_HEADCOUNT, METRIC_TERMINATIONS
 
 ALL_LABEL = "All"
 ROLLING_ROWS = 12
-APPROX_RELATIVE_SD = 0.01
+# log2 of the sketch's register count: about 0.8% relative standard error.
+APPROX_LG_CONFIG_K = 14
 
 
 def reject_reserved_label(c: str, what: str) -> Column:
@@ -39,16 +40,17 @@ def headcount_by_region(fact: DataFrame) -> DataFrame:
     return headcount_by(fact, "region")
 
 
-def approx_headcount_by_region(fact: DataFrame, relative_sd: float = APPROX_RELATIVE_SD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct employees per month and region.
+def approx_headcount_by_region(fact: DataFrame, lg_config_k: int = APPROX_LG_CONFIG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct employees per month and region.
 
-    The sketch merges map-side, so no exact set of IDs is ever shuffled; with
-    a 1% relative standard deviation the estimate stays within a few percent,
-    and HLL++ is exact for small groups.
+    Sketches are built map-side and merged, so no set of IDs is shuffled.
+    The DataSketches HLL keeps a plain list of hashed coupons while a group
+    is small, which makes small counts exact, and its merged state does not
+    depend on row order or partitioning.
     """
     return (fact.filter(F.col("metric") == METRIC_HEADCOUNT)
             .groupBy(F.col("period_date").alias("period_start"), "region")
-            .agg(F.approx_count_distinct("employee_id", relative_sd)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_config_k))
                  .cast("bigint").alias("ending_headcount_estimate")))
 
 

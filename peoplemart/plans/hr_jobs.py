@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.operators import attrition, fact as fact_ops, turnover
+from peoplemart.operators import attrition, fact as fact_ops, quality, surveys, turnover, workforce
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER, materialize_model
 
@@ -133,3 +133,180 @@ def attrition_by_job(spark: SparkSession, source_dir: str, as_of: dt.date | None
 
 def attrition_by_region(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return attrition.attrition_by_region(_fact(spark, source_dir, as_of))
+
+
+# --- data checks and profiles ---------------------------------------------
+
+def check_terminations_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_terminations_not_null(RunInputs(spark, source_dir).raw("source_terminations"))
+
+
+def check_fact_employee_not_null(spark: SparkSession, source_dir: str,
+                                 as_of: dt.date | None = None) -> DataFrame:
+    return quality.check_fact_employee_not_null(_fact(spark, source_dir, as_of))
+
+
+def check_fact_metric_values(spark: SparkSession, source_dir: str,
+                             as_of: dt.date | None = None) -> DataFrame:
+    return quality.check_fact_metric_values(_fact(spark, source_dir, as_of))
+
+
+def check_staged_termination_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_staged_termination_key_unique(RunInputs(spark, source_dir).terminations())
+
+
+def check_attrition_duplicate_periods(spark: SparkSession, source_dir: str,
+                                      as_of: dt.date | None = None) -> DataFrame:
+    report = attrition.attrition_report(_fact(spark, source_dir, as_of))
+    return quality.check_attrition_duplicate_periods(report)
+
+
+def data_quality_summary(spark: SparkSession, source_dir: str,
+                         as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    fact = inputs.fact()
+    return quality.data_quality_summary(inputs.raw("source_terminations"), fact,
+                                        inputs.terminations(), attrition.attrition_report(fact))
+
+
+def source_freshness(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    declared = {"source_headcount": "period_date", "source_hires": "period_date",
+                "source_terminations": "period_date", "source_trainings": "training_end_date"}
+    return quality.source_freshness(
+        {name: (inputs.raw(name), col) for name, col in declared.items()}, inputs.as_of)
+
+
+def damaged_century_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RunInputs(spark, source_dir)
+    columns = {"source_headcount": ["period_date"],
+               "source_hires": ["period_date", "hire_date"],
+               "source_terminations": ["period_date", "termination_date"],
+               "source_trainings": ["training_start_date", "training_end_date"]}
+    return quality.damaged_century_dates(
+        {name: (inputs.raw(name), cols) for name, cols in columns.items()})
+
+
+HR_SOURCES = ("source_headcount", "source_hires", "source_terminations", "source_trainings",
+              "source_surveys")
+
+
+def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RunInputs(spark, source_dir)
+    return quality.duplicate_source_rows({name: inputs.raw(name) for name in HR_SOURCES})
+
+
+def unparsed_contractor_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RunInputs(spark, source_dir)
+    return quality.unparsed_contractor_flags(
+        {name: inputs.raw(name) for name in HR_SOURCES[:3]})
+
+
+def future_period_rows(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return quality.future_period_rows(
+        {name: inputs.raw(name) for name in ("source_headcount", "source_hires")}, inputs.as_of)
+
+
+# --- workforce breakdowns -------------------------------------------------
+
+def employment_spells(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return workforce.employment_spells(RunInputs(spark, source_dir, as_of).headcount())
+
+
+def late_hire_entries(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return workforce.late_hire_entries(RunInputs(spark, source_dir, as_of).hires())
+
+
+def termination_reason_mix(spark: SparkSession, source_dir: str,
+                           as_of: dt.date | None = None) -> DataFrame:
+    return workforce.termination_reason_mix(_fact(spark, source_dir, as_of))
+
+
+def trainings_after_termination(spark: SparkSession, source_dir: str,
+                                as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return workforce.trainings_after_termination(inputs.trainings(), inputs.terminations())
+
+
+def headcount_without_hire(spark: SparkSession, source_dir: str,
+                           as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return workforce.headcount_without_hire(inputs.headcount(), inputs.hires())
+
+
+def quarterly_headcount_snapshot(spark: SparkSession, source_dir: str,
+                                 as_of: dt.date | None = None) -> DataFrame:
+    return workforce.quarterly_headcount_snapshot(_fact(spark, source_dir, as_of))
+
+
+def headcount_movement(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return workforce.headcount_movement(_fact(spark, source_dir, as_of))
+
+
+def tenure_at_termination(spark: SparkSession, source_dir: str,
+                          as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return workforce.tenure_at_termination(inputs.hires(), inputs.terminations())
+
+
+def rehires(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return workforce.rehires(inputs.hires(), inputs.terminations())
+
+
+def span_of_control(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return workforce.span_of_control(RunInputs(spark, source_dir, as_of).headcount())
+
+
+def leader_headcount_rollup(spark: SparkSession, source_dir: str,
+                            as_of: dt.date | None = None) -> DataFrame:
+    return workforce.leader_headcount_rollup(RunInputs(spark, source_dir, as_of).headcount())
+
+
+def contractor_share(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return workforce.contractor_share(RunInputs(spark, source_dir, as_of).headcount())
+
+
+def job_title_map(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return workforce.job_title_map(workforce.job_title_feeds(
+        inputs.raw("source_headcount"), inputs.raw("source_hires"),
+        inputs.raw("source_terminations"), inputs.as_of))
+
+
+def active_trainings_by_name(spark: SparkSession, source_dir: str,
+                             as_of: dt.date | None = None) -> DataFrame:
+    return workforce.active_trainings_by_name(RunInputs(spark, source_dir, as_of).trainings())
+
+
+def late_terminations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workforce.late_terminations(RunInputs(spark, source_dir).raw("source_terminations"))
+
+
+def termination_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workforce.termination_corrections(RunInputs(spark, source_dir).raw("source_terminations"))
+
+
+# --- surveys --------------------------------------------------------------
+
+def survey_response_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveys.survey_response_summary(RunInputs(spark, source_dir).surveys())
+
+
+def survey_scores_by_leader(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveys.survey_scores_by_leader(RunInputs(spark, source_dir).surveys())
+
+
+def survey_participation_by_region(spark: SparkSession, source_dir: str,
+                                   as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return surveys.survey_participation_by_region(inputs.headcount(), inputs.surveys())
+
+
+def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveys.approx_score_quantiles(RunInputs(spark, source_dir).surveys())
+
+
+def sample_survey_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return surveys.sample_survey_responses(RunInputs(spark, source_dir).surveys())

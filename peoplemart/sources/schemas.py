@@ -78,7 +78,7 @@ CATALOG_LISTING_BODY = struct(
 
 CATALOG_DETAIL_BODY = struct(
     ("id", L), ("name", S), ("height", L), ("weight", L),
-    ("moves", T.ArrayType(S)),
+    ("moves", T.ArrayType(struct(("move", struct(("name", S)))))),
     ("types", T.ArrayType(struct(("slot", L), ("type", struct(("name", S)))))),
     ("abilities", T.ArrayType(struct(("ability", struct(("name", S))), ("is_hidden", B),
                                      ("slot", L)))))
