@@ -87,8 +87,7 @@ def latest_records_by_key(records: DataFrame) -> DataFrame:
     payload = [c for c in RAW_COLUMNS if c not in key and c != "ingested_at"]
     order = F.struct("received_at", "feed_id", "position")
     best = records.groupBy(*key).agg(
-        F.max_by(F.struct(*payload, F.col("received_at").alias("ingested_at"),
-                          "feed_id", "position"), order).alias("_best"))
+        F.max_by(F.struct(*payload, "received_at", "feed_id", "position"), order).alias("_best"))
     return best.select(*key, "_best.*")
 
 
@@ -101,7 +100,7 @@ def upsert_terminations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     cols = list(RAW_COLUMNS) + ["feed_id", "position"]
     both = existing.select(*cols).unionByName(incoming.select(*cols))
     merged = latest_records_by_key(both.withColumnRenamed("ingested_at", "received_at"))
-    return merged.select(*cols)
+    return merged.withColumnRenamed("received_at", "ingested_at").select(*cols)
 
 
 def first_received_per_file(feeds: DataFrame) -> DataFrame:

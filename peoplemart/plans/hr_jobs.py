@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 
 from peoplemart.operators import attrition, fact as fact_ops, quality, surveys, turnover, workforce
 from peoplemart.plans.inputs import RunInputs
+from peoplemart.plans.refresh import ATTRITION_TABLE, TURNOVER_TABLE, store_fact
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER, materialize_model
 
-FACT_TABLE = "employee_monthly"
-TURNOVER_TABLE = "hr_turnover_mart"
-ATTRITION_TABLE = "aggregated_attrition"
-# The fact is stored partitioned by metric, so a report reading one metric
-# scans only that metric's files.
-FACT_PARTITIONS = ["metric"]
 
 
 def stage_headcount(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -45,11 +40,6 @@ def stage_surveys(spark: SparkSession, source_dir: str) -> DataFrame:
     return RunInputs(spark, source_dir).surveys()
 
 
-def store_fact(inputs: RunInputs) -> DataFrame:
-    """Rebuild the stored fact in the production layer and return its rows."""
-    return materialize_model(inputs.fact(), PRODUCTION_LAYER, FACT_TABLE, FACT_PARTITIONS)
-
-
 def employee_monthly(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Build and store the monthly employee fact."""
     return store_fact(RunInputs(spark, source_dir, as_of))
