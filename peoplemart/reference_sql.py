@@ -4,4 +4,6 @@ from __future__ import annotations
 
 
 def all_queries() -> dict[str, str]:
-    return {}
+    from peoplemart.operators.hr_reference_sql import HR_REFERENCE_SQL
+    from peoplemart.operators.payload_reference_sql import PAYLOAD_REFERENCE_SQL
+    return {**HR_REFERENCE_SQL, **PAYLOAD_REFERENCE_SQL}
