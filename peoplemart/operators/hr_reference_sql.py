@@ -404,7 +404,7 @@ WHERE t.training_start_date_clean > lt.last_termination""",
     "survey_participation_by_region": f"""{WITH_STAGES},
 pm AS (SELECT employee_id, period_date_clean, min(region) AS region FROM stage_headcount
        WHERE employee_id IS NOT NULL AND period_date_clean IS NOT NULL GROUP BY 1, 2),
-er AS (SELECT employee_id, arg_max(region, period_date_clean) AS region FROM pm GROUP BY 1),
+er AS (SELECT employee_id, arg_max_null(region, period_date_clean) AS region FROM pm GROUP BY 1),
 el AS (SELECT region, count(*) AS eligible FROM er GROUP BY 1),
 pa AS (SELECT er.region, s.survey_name, count(DISTINCT s.employee_id) AS participants
        FROM stage_surveys s JOIN er ON er.employee_id = s.employee_id

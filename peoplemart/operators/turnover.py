@@ -70,7 +70,7 @@ def headcount_with_totals(by_dim: DataFrame, dim: str = "region") -> DataFrame:
 
 
 def rolling_window(partition: list[str], rows: int = ROLLING_ROWS):
-    return (Window.partitionBy(*partition).orderBy(F.col("period_start").asc())
+    return (Window.partitionBy(*partition).orderBy(F.col("period_start").asc_nulls_last())
             .rowsBetween(-(rows - 1), Window.currentRow))
 
 
