@@ -56,7 +56,15 @@ def month_fingerprints(headcount: DataFrame, hires: DataFrame, terminations: Dat
 
 
 def _sorted_fact(fact: DataFrame) -> DataFrame:
-    return fact.repartition(*FACT_PARTITIONS).sortWithinPartitions(*FACT_PARTITIONS, "metric")
+    """Cluster rows by month for the partitioned write.
+
+    The rebalance hint lets adaptive execution split a large month over
+    several writers and merge small months, so no single task writes a whole
+    month, and each writer produces few files.  Sorting by metric inside each
+    task lets readers of one metric skip other metrics' row groups.
+    """
+    return (fact.hint("rebalance", *FACT_PARTITIONS)
+            .sortWithinPartitions(*FACT_PARTITIONS, "metric"))
 
 
 def store_fact(inputs: RunInputs) -> DataFrame:
