@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.operators import attrition, fact as fact_ops, quality, surveys, turnover, workforce
+from peoplemart.operators import attrition, fact as fact_ops, forecasting, quality, surveys, turnover, workforce
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.plans.refresh import ATTRITION_TABLE, TURNOVER_TABLE, store_fact
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER, materialize_model
@@ -300,3 +300,31 @@ def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_survey_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return surveys.sample_survey_responses(RunInputs(spark, source_dir).surveys())
+
+
+# --- forecasts ------------------------------------------------------------
+
+def _reported_fact(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return forecasting.reported_months(inputs.fact(), inputs.as_of.replace(day=1))
+
+
+def headcount_forecast(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Twelve-month linear-trend forecast per region from the reported months."""
+    return forecasting.headcount_forecast(_reported_fact(spark, source_dir, as_of))
+
+
+def headcount_projection(spark: SparkSession, source_dir: str,
+                         as_of: dt.date | None = None) -> DataFrame:
+    """Twelve-month projection per region from recent hire and attrition rates."""
+    return forecasting.headcount_projection(_reported_fact(spark, source_dir, as_of))
+
+
+def attrition_risk_model(spark: SparkSession, source_dir: str,
+                         as_of: dt.date | None = None) -> DataFrame:
+    """Three-month leaving probability of each employee in the latest reported month."""
+    from peoplemart.operators import risk
+    inputs = RunInputs(spark, source_dir, as_of)
+    return risk.attrition_risk_scores(inputs.headcount(), inputs.terminations(),
+                                      inputs.trainings(), inputs.surveys(),
+                                      inputs.as_of.replace(day=1))
