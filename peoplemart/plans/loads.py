@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from peoplemart.operators import feeds
 from peoplemart.session import DEFAULT_LOAD_TIME, checkpoint_root
-from peoplemart.sources.sinks import ensure_table, overwrite_existing_table, table_columns
+from peoplemart.sources.sinks import (ensure_table, overwrite_existing_table, overwrite_mode,
+                                      table_columns)
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +84,7 @@ def merge_termination_records(spark: SparkSession, table: str, feed_rows: DataFr
     # The merge reads the table it replaces, so its lineage is cut first.
     settled = merged.checkpoint(eager=True)
     cols = table_columns(spark, table)
-    (settled.select(*cols).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    with overwrite_mode(spark, "dynamic"):
+        settled.select(*cols).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     return spark.table(table)

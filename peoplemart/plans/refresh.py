@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from peoplemart.operators import attrition, quality, turnover
 from peoplemart.operators.fact import employee_monthly
 from peoplemart.plans.inputs import RunInputs
-from peoplemart.sources.sinks import (PRODUCTION_LAYER, SHAREABLE_LAYER,
+from peoplemart.sources.sinks import (PRODUCTION_LAYER, SHAREABLE_LAYER, overwrite_mode,
                                       materialize_model, qualified, table_columns)
 
 log = logging.getLogger(__name__)
@@ -108,25 +108,25 @@ def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: D
     placed from the same month's snapshot), so a changed month is rebuilt
     from its own rows and replaces its partition as a whole.  When a stored
     month has no staged rows any more, the fact is rewritten in full instead,
-    since a partition overwrite cannot empty a month.  Fingerprints are
+    since a partition overwrite cannot empty a month; likewise when the
+    rows without a month changed.  Fingerprints are
     written last: a run stopped before that simply redoes the same months.
     """
     current = month_fingerprints(headcount, hires, terminations)
     months, vanished = changed_months(spark, current)
     full = qualified(PRODUCTION_LAYER, FACT_TABLE)
-    if vanished or not spark.catalog.tableExists(full):
+    # Rows without a reporting month are rare data faults; when they change,
+    # the fact is rewritten in full rather than through the NULL partition.
+    if vanished or None in months or not spark.catalog.tableExists(full):
         fact = employee_monthly(headcount, hires, terminations)
         materialize_model(_sorted_fact(fact), PRODUCTION_LAYER, FACT_TABLE, FACT_PARTITIONS)
     elif months:
-        keep = [m for m in months if m is not None]
-        in_scope = F.col("period_date_clean").isin(*keep) if keep else F.lit(False)
-        if None in months:
-            in_scope = in_scope | F.col("period_date_clean").isNull()
+        in_scope = F.col("period_date_clean").isin(*months)
         fact = employee_monthly(headcount.filter(in_scope), hires.filter(in_scope),
                                 terminations.filter(in_scope))
         cols = table_columns(spark, full)
-        (_sorted_fact(fact).select(*cols).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(full, overwrite=True))
+        with overwrite_mode(spark, "dynamic"):
+            _sorted_fact(fact).select(*cols).write.insertInto(full, overwrite=True)
         spark.catalog.refreshTable(full)
     if months or vanished:
         materialize_model(current, PRODUCTION_LAYER, FINGERPRINT_TABLE)

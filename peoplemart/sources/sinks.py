@@ -10,6 +10,8 @@ first selects the table's own column order.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,10 +30,20 @@ def table_location(spark: SparkSession, layer: str, name: str) -> str:
     return f"{warehouse_root(spark)}/{layer}.db/{name}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run an ``insertInto(overwrite=True)`` with the given partition overwrite mode.
+
+    ``insertInto`` reads the mode from the session, not from writer options:
+    "static" replaces every partition, "dynamic" only those the batch writes.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def _ddl(schema: T.StructType, partition_by: list[str]) -> str:
@@ -46,11 +58,17 @@ def ensure_table(spark: SparkSession, layer: str, name: str, schema: T.StructTyp
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     full = qualified(layer, name)
     if not spark.catalog.tableExists(full):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} {_ddl(schema, partition_by or [])} "
-                  f"LOCATION '{table_location(spark, layer, name)}'")
-        if partition_by and path_exists(spark, table_location(spark, layer, name)):
-            # Re-attach the partitions an earlier session wrote there.
-            spark.sql(f"MSCK REPAIR TABLE {full}")
+        # Partitions are discovered from the files rather than tracked in the
+        # catalog: a full overwrite then clears every partition, the NULL one
+        # included, and a new session sees an earlier run's partitions.
+        key = "spark.sql.hive.manageFilesourcePartitions"
+        before = spark.conf.get(key, "true")
+        spark.conf.set(key, "false")
+        try:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {full} {_ddl(schema, partition_by or [])} "
+                      f"LOCATION '{table_location(spark, layer, name)}'")
+        finally:
+            spark.conf.set(key, before)
     return full
 
 
@@ -95,7 +113,7 @@ def materialize_model(df: DataFrame, layer: str, name: str,
     if sorted(cols) != sorted(df.columns):
         raise ValueError(f"{full} has columns {cols}, the model has {df.columns}")
     # A full rebuild replaces every partition, including months that vanished.
-    (df.select(*cols).write.option("partitionOverwriteMode", "static")
-     .insertInto(full, overwrite=True))
+    with overwrite_mode(spark, "static"):
+        df.select(*cols).write.insertInto(full, overwrite=True)
     spark.catalog.refreshTable(full)
     return spark.table(full).select(*df.columns)
