@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peoplemart.functions.rates import mean_of_two, safe_ratio
+from peoplemart.session import settle
 from peoplemart.operators.fact import METRIC_HEADCOUNT, METRIC_TERMINATIONS
 
 DEFAULT_COHORT = "Data Engineer"
@@ -95,21 +96,41 @@ def attrition_by(fact: DataFrame, member: str, member_metrics: tuple[str, ...])
 
     Every member gets a row for every (quarter, month) of the fact, with 0
     counts where it had none, so its previous-month headcount is always the
-    calendar series' previous group.  The grid is members x months, both
-    small aggregates; adaptive execution broadcasts the month list.
+    calendar series' previous group.  One aggregation of the fact to
+    (member, quarter, month), settled once, feeds everything else: the month
+    groups (bounded by the calendar) are gathered into one sorted array by a
+    scalar subquery and exploded on each member row, and the counts join on
+    the full key.
     """
-    base = fact.select(F.col("beg_of_quarter").alias("quarter_start"),
-                       F.col("period_date").alias("period_start"),
-                       "metric", "employee_id", F.col(member))
-    months = base.filter(F.col("period_start").isNotNull()).select(
-        "quarter_start", "period_start").distinct()
-    members = (base.filter(F.col(member).isNotNull() & F.col("metric").isin(*member_metrics))
-               .select(member).distinct())
-    counts = _monthly_counts(base.filter(F.col(member).isNotNull()),
-                             [member, "quarter_start", "period_start"], None)
-    grid = members.crossJoin(months)
-    filled = (grid.join(counts, [member, "quarter_start", "period_start"], "left")
-              .fillna(0, subset=["T", "E"]))
+    is_hc = (F.col("metric") == METRIC_HEADCOUNT) & F.col("employee_id").isNotNull()
+    keys = [member, "quarter_start", "period_start"]
+    per_employee = (fact.select(F.col("beg_of_quarter").alias("quarter_start"),
+                                F.col("period_date").alias("period_start"),
+                                "metric", "employee_id", F.col(member))
+                    .groupBy(*keys, "employee_id")
+                    .agg(F.max(_flag(is_hc)).alias("_hc"),
+                         F.sum(_flag(F.col("metric") == METRIC_TERMINATIONS)).alias("_t"),
+                         F.max(_flag(F.col("metric").isin(*member_metrics))).alias("_m")))
+    groups = settle(per_employee.groupBy(*keys).agg(
+        F.sum("_t").cast("bigint").alias("T"), F.sum("_hc").cast("bigint").alias("E"),
+        F.max("_m").alias("_m")))
+    calendar = (groups.filter(F.col("period_start").isNotNull())
+                .select("period_start", "quarter_start").distinct()
+                .agg(F.array_sort(F.collect_list(F.struct("period_start", "quarter_start"))))
+                .scalar())
+    members = groups.filter(F.col(member).isNotNull() & (F.col("_m") == 1)).select(member).distinct()
+    grid = members.select(member, F.explode(calendar).alias("_g")).select(
+        member, "_g.quarter_start", "_g.period_start")
+    counts = groups.filter(F.col(member).isNotNull()).select(
+        F.col(member).alias("_c_member"), F.col("quarter_start").alias("_c_quarter"),
+        F.col("period_start").alias("_c_period"), F.col("T").alias("_c_t"),
+        F.col("E").alias("_c_e"))
+    on = ((F.col(member) == F.col("_c_member")) & (F.col("period_start") == F.col("_c_period"))
+          & F.col("quarter_start").eqNullSafe(F.col("_c_quarter")))
+    filled = (grid.join(counts, on, "left")
+              .select(member, "quarter_start", "period_start",
+                      F.coalesce("_c_t", F.lit(0)).cast("bigint").alias("T"),
+                      F.coalesce("_c_e", F.lit(0)).cast("bigint").alias("E")))
     rated = _rates(filled, [member], "T", "E", "attrition_monthly", "attrition_quarterly")
     return rated.select(member, "quarter_start", "period_start", "attrition_monthly",
                         "attrition_quarterly")

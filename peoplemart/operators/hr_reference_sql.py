@@ -199,7 +199,43 @@ SELECT {member}, quarter_start, period_start, {mm} AS attrition_monthly,
        {mq} AS attrition_quarterly FROM m"""
 
 
+ATTRITION_DUPLICATE_PERIODS_SQL = f"""
+WITH rep AS ({ATTRITION_REPORT_SQL})
+SELECT quarter_start, period_start, count(*) AS row_count FROM rep GROUP BY 1, 2
+HAVING count(*) > 1"""
+
+TERMINATION_CORRECTIONS_SQL = """
+WITH g AS (SELECT employee_id, period_date, termination_date,
+             list_sort(list_distinct(list(termination_reason) FILTER
+               (WHERE termination_reason IS NOT NULL))) AS reasons,
+             bool_or(termination_reason IS NULL) AS has_null_reason,
+             max(ingested_at) AS latest_ingested_at,
+             count(DISTINCT termination_reason)
+               + max(CASE WHEN termination_reason IS NULL THEN 1 ELSE 0 END) AS n
+           FROM source_terminations GROUP BY 1, 2, 3),
+l AS (SELECT s.employee_id, s.period_date, s.termination_date,
+        count(DISTINCT s.termination_reason)
+          + max(CASE WHEN s.termination_reason IS NULL THEN 1 ELSE 0 END) AS ln,
+        any_value(s.termination_reason) AS any_reason
+      FROM source_terminations s JOIN g
+        ON s.employee_id IS NOT DISTINCT FROM g.employee_id
+       AND s.period_date IS NOT DISTINCT FROM g.period_date
+       AND s.termination_date IS NOT DISTINCT FROM g.termination_date
+       AND s.ingested_at = g.latest_ingested_at
+      GROUP BY 1, 2, 3)
+SELECT g.employee_id, g.period_date, g.termination_date, coalesce(g.reasons, []) AS reasons,
+       g.has_null_reason, g.latest_ingested_at,
+       CASE WHEN l.ln = 1 THEN l.any_reason END AS latest_reason
+FROM g JOIN l ON g.employee_id IS NOT DISTINCT FROM l.employee_id
+  AND g.period_date IS NOT DISTINCT FROM l.period_date
+  AND g.termination_date IS NOT DISTINCT FROM l.termination_date
+WHERE g.n > 1"""
+
 HR_REFERENCE_SQL: dict[str, str] = {
+    "check_attrition_duplicate_periods": ATTRITION_DUPLICATE_PERIODS_SQL,
+    "termination_corrections": TERMINATION_CORRECTIONS_SQL,
+    "incremental_employee_monthly": f"{WITH_FACT} SELECT * FROM employee_monthly",
+    "stream_headcount_by_region": f"{WITH_FACT}, {turnover_ctes('region')} SELECT * FROM hb",
     "stage_headcount": f"{WITH_STAGES} SELECT * FROM stage_headcount",
     "stage_hires": f"{WITH_STAGES} SELECT * FROM stage_hires",
     "stage_terminations": f"{WITH_STAGES} SELECT * FROM stage_terminations",

@@ -75,3 +75,20 @@ def as_date(value: dt.date | str | None) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+def settle(df):
+    """Compute a small intermediate result once for several consumers.
+
+    With a checkpoint folder configured the result is checkpointed there
+    (lineage cut, safe against lost executors); otherwise it is persisted in
+    memory and on disk, and rebuilt from lineage if a block is lost.
+    """
+    from pyspark import StorageLevel
+    spark = df.sparkSession
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get(
+        "spark.checkpoint.dir", None)
+    if configured:
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
