@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peoplemart.functions.dates import month_index, month_start
+from peoplemart.functions.dates import month_start
 
 DEFAULT_HORIZON_MONTHS = 3
 NUMERIC_FEATURES = ("tenure_months", "contractor", "trainings", "active_trainings",
@@ -44,15 +44,22 @@ def employee_months(headcount: DataFrame, through: dt.date) -> DataFrame:
 
 
 def leave_labels(examples: DataFrame, terminations: DataFrame, horizon: int) -> DataFrame:
-    leaves = (terminations.filter(F.col("employee_id").isNotNull()
-                                  & F.col("period_date_clean").isNotNull())
-              .select("employee_id", month_index("period_date_clean").alias("_leave_m"))
-              .distinct())
-    ex = examples.withColumn("_m", month_index("period_start"))
-    hits = (ex.join(leaves, "employee_id")
-            .filter((F.col("_leave_m") > F.col("_m")) & (F.col("_leave_m") <= F.col("_m") + horizon))
-            .select("employee_id", "period_start").distinct().withColumn("label", F.lit(1.0)))
-    return (ex.drop("_m").join(hits, ["employee_id", "period_start"], "left")
+    """Label 1.0 when the employee leaves in one of the next ``horizon`` months.
+
+    Each leave event marks the ``horizon`` months before it, and the marks
+    join the examples on (employee, month): linear in the events, with no
+    pairing of an employee's months against all of its leave events.
+    """
+    marks = (terminations.filter(F.col("employee_id").isNotNull()
+                                 & F.col("period_date_clean").isNotNull())
+             .select("employee_id", month_start("period_date_clean").alias("_leave"))
+             .distinct()
+             .select("employee_id", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"),
+                     "_leave")
+             .select("employee_id", F.add_months("_leave", -F.col("_k")).alias("period_start"))
+             .distinct()
+             .withColumn("label", F.lit(1.0)))
+    return (examples.join(marks, ["employee_id", "period_start"], "left")
             .fillna(0.0, subset=["label"]))
 
 
