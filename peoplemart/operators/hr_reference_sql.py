@@ -231,7 +231,22 @@ FROM g JOIN l ON g.employee_id IS NOT DISTINCT FROM l.employee_id
   AND g.termination_date IS NOT DISTINCT FROM l.termination_date
 WHERE g.n > 1"""
 
+INTERNAL_MOVES_SQL = f"""{WITH_STAGES},
+mo AS (SELECT employee_id, CAST(date_trunc('month', period_date_clean) AS DATE) AS period_start,
+         min(region) AS region, min(job_name_clean) AS job, min(direct_manager) AS manager
+       FROM stage_headcount WHERE employee_id IS NOT NULL AND period_date_clean IS NOT NULL
+       GROUP BY 1, 2),
+lg AS (SELECT *, lag(period_start) OVER w AS pp, lag(region) OVER w AS pr,
+         lag(job) OVER w AS pj, lag(manager) OVER w AS pm
+       FROM mo WINDOW w AS (PARTITION BY employee_id ORDER BY period_start)),
+adj AS (SELECT * FROM lg WHERE CAST(pp + INTERVAL 1 MONTH AS DATE) = period_start),
+mv AS (SELECT period_start, 'region' AS move_kind FROM adj WHERE region IS DISTINCT FROM pr
+       UNION ALL SELECT period_start, 'job' FROM adj WHERE job IS DISTINCT FROM pj
+       UNION ALL SELECT period_start, 'manager' FROM adj WHERE manager IS DISTINCT FROM pm)
+SELECT period_start, move_kind, count(*) AS employees FROM mv GROUP BY 1, 2"""
+
 HR_REFERENCE_SQL: dict[str, str] = {
+    "internal_moves": INTERNAL_MOVES_SQL,
     "check_attrition_duplicate_periods": ATTRITION_DUPLICATE_PERIODS_SQL,
     "termination_corrections": TERMINATION_CORRECTIONS_SQL,
     "incremental_employee_monthly": f"{WITH_FACT} SELECT * FROM employee_monthly",

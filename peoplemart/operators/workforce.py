@@ -280,3 +280,33 @@ def termination_corrections(raw_terminations: DataFrame) -> DataFrame:
                     latest_reason.cast("string").alias("latest_reason")))
 
 
+
+
+MOVE_ATTRIBUTES = ("region", "job_name_clean", "direct_manager")
+
+
+def internal_moves(headcount: DataFrame) -> DataFrame:
+    """Changes of region, job or manager between an employee's consecutive months.
+
+    Each employee-month is reduced to one row (the smallest value of each
+    attribute, NULLs last) before the per-employee window, so the window
+    holds at most one row per month.  A move is counted when the value
+    differs from the previous reported month (NULL-safe) and both months are
+    calendar neighbours; a gap in the snapshot starts a new spell, not a move.
+    """
+    monthly = (headcount.filter(F.col("employee_id").isNotNull()
+                                & F.col("period_date_clean").isNotNull())
+               .groupBy("employee_id", month_start("period_date_clean").alias("period_start"))
+               .agg(*[F.min(c).alias(c) for c in MOVE_ATTRIBUTES]))
+    w = Window.partitionBy("employee_id").orderBy("period_start")
+    prev_month = F.lag("period_start").over(w)
+    out = monthly.withColumn("_adjacent", F.add_months(prev_month, 1) == F.col("period_start"))
+    for c in MOVE_ATTRIBUTES:
+        out = out.withColumn(f"_prev_{c}", F.lag(c).over(w))
+    kinds = F.array(*[F.when(F.col("_adjacent") & ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")),
+                             F.lit(k)) for c, k in zip(MOVE_ATTRIBUTES,
+                                                       ("region", "job", "manager"))])
+    moves = out.select("period_start", F.explode(kinds).alias("move_kind")).filter(
+        F.col("move_kind").isNotNull())
+    return (moves.groupBy("period_start", "move_kind")
+            .agg(F.count(F.lit(1)).alias("employees")))

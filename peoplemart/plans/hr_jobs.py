@@ -328,3 +328,8 @@ def attrition_risk_model(spark: SparkSession, source_dir: str,
     return risk.attrition_risk_scores(inputs.headcount(), inputs.terminations(),
                                       inputs.trainings(), inputs.surveys(),
                                       inputs.as_of.replace(day=1))
+
+
+def internal_moves(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Employees changing region, job or manager per month."""
+    return workforce.internal_moves(RunInputs(spark, source_dir, as_of).headcount())

@@ -34,3 +34,14 @@ def explode_positions(df: DataFrame, array: Column | str, out: str = "element",
     keep = [c for c in df.columns]
     exploded = df.select(*keep, F.posexplode(arr).alias("_pos", out))
     return exploded.withColumn(position, (F.col("_pos") + 1).cast("bigint")).drop("_pos")
+
+
+def read_json_documents(spark, path: str, id_column: str = "file_name") -> DataFrame:
+    """Saved JSON files as one (file name, body) row per file.
+
+    Each file is read whole, so a document spread over many lines stays one
+    body; the work spreads over files, and the rows feed the same parsers
+    as a table of saved bodies.
+    """
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias(id_column), F.col("value").alias("body")))

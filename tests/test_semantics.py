@@ -202,3 +202,31 @@ def test_sample_is_reproducible(spark):
     a = sorted(tuple(r) for r in surveys.sample_rows(df, 0.1, 7).collect())
     b = sorted(tuple(r) for r in surveys.sample_rows(df.repartition(7), 0.1, 7).collect())
     assert a == b and 200 - 4 * (2000 * 0.09) ** 0.5 - 1 <= len(a) <= 200 + 4 * (2000 * 0.09) ** 0.5 + 1
+
+
+def test_json_files_read_whole(spark, tmp_path):
+    from peoplemart.operators import feeds
+    from peoplemart.sources.payloads import read_json_documents
+    # Made-up export files for the test: one spread over several lines, one empty object.
+    (tmp_path / "a.json").write_text('{"data": [\n {"employee": {"employee_id": "7"}},\n {}\n]}\n')
+    (tmp_path / "b.json").write_text('{}')
+    docs = read_json_documents(spark, str(tmp_path)).withColumn("feed_id", F.lit(1).cast("bigint")) \
+        .withColumn("received_at", F.current_timestamp())
+    recs = feeds.termination_feed_records(docs).collect()
+    assert sorted((r["position"], r["employee_id"]) for r in recs) == [(1, "7"), (2, None)]
+
+
+def test_leave_labels_match_brute_force(spark):
+    from peoplemart.operators import risk
+    months = [D(2025, m, 1) for m in range(1, 9)]
+    examples = spark.createDataFrame([("a", m) for m in months] + [("b", m) for m in months[:3]],
+                                     "employee_id string, period_start date")
+    leaves = [("a", D(2025, 5, 1)), ("a", D(2025, 6, 1)), ("b", D(2025, 2, 1))]
+    terms = spark.createDataFrame(leaves, "employee_id string, period_date_clean date")
+    got = {(r["employee_id"], r["period_start"]): r["label"]
+           for r in risk.leave_labels(examples, terms, 3).collect()}
+    idx = {m: i for i, m in enumerate(months)}
+    for (emp, m), label in got.items():
+        want = any(e == emp and 0 < idx[lm] - idx[m] <= 3 for e, lm in leaves)
+        assert label == (1.0 if want else 0.0)
+    assert len(got) == 11
