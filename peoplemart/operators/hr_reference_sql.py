@@ -161,8 +161,7 @@ def rates(t: str, e: str, b: str, part: str = "") -> tuple[str, str]:
 _OM, _OQ = rates("t", "e", "b")
 _CM, _CQ = rates("tc", "ec", "bc")
 
-ATTRITION_REPORT_SQL = f"""{WITH_FACT},
-base AS (SELECT beg_of_quarter AS quarter_start, period_date AS period_start,
+ATTRITION_CTES = f"""base AS (SELECT beg_of_quarter AS quarter_start, period_date AS period_start,
     count(CASE WHEN metric = 'Terminations' THEN 1 END) AS t,
     count(CASE WHEN metric = 'Terminations' AND job_name = 'Data Engineer' THEN 1 END) AS tc,
     count(DISTINCT CASE WHEN metric = 'Headcount' THEN employee_id END) AS e,
@@ -174,7 +173,10 @@ m AS (SELECT *, lag(e) OVER (ORDER BY period_start NULLS LAST) AS b,
 r AS (SELECT quarter_start, period_start, {_OM} AS overall_attrition_monthly,
              {_OQ} AS overall_attrition_quarterly,
              {_CM} AS data_engineer_attrition_monthly,
-             {_CQ} AS data_engineer_attrition_quarterly FROM m)
+             {_CQ} AS data_engineer_attrition_quarterly FROM m)"""
+
+ATTRITION_REPORT_SQL = f"""{WITH_FACT},
+{ATTRITION_CTES}
 SELECT * FROM r WHERE year(period_start) >= 2025 ORDER BY period_start"""
 
 
@@ -245,7 +247,38 @@ mv AS (SELECT period_start, 'region' AS move_kind FROM adj WHERE region IS DISTI
        UNION ALL SELECT period_start, 'manager' FROM adj WHERE manager IS DISTINCT FROM pm)
 SELECT period_start, move_kind, count(*) AS employees FROM mv GROUP BY 1, 2"""
 
+DATA_QUALITY_SUMMARY_SQL = f"""{WITH_FACT},
+{ATTRITION_CTES},
+rep AS (SELECT * FROM r WHERE year(period_start) >= 2025),
+c AS (
+  SELECT 'terminations_employee_id_not_null' AS check_name,
+         (SELECT count(*) FROM source_terminations WHERE employee_id IS NULL) AS failing_rows
+  UNION ALL SELECT 'terminations_termination_date_not_null',
+         (SELECT count(*) FROM source_terminations WHERE termination_date IS NULL)
+  UNION ALL SELECT 'fact_employee_id_not_null',
+         (SELECT count(*) FROM employee_monthly WHERE employee_id IS NULL)
+  UNION ALL SELECT 'fact_metric_accepted',
+         (SELECT count(*) FROM employee_monthly WHERE metric NOT IN
+          ('Headcount','Hires','Terminations','Surveys','Trainings'))
+  UNION ALL SELECT 'stage_terminations_key_unique',
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM stage_terminations
+          GROUP BY employee_id, period_date_clean, termination_date HAVING count(*) > 1))
+  UNION ALL SELECT 'attrition_periods_unique',
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM rep
+          GROUP BY quarter_start, period_start HAVING count(*) > 1)))
+SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows, failing_rows = 0 AS passed
+FROM c"""
+
+DAILY_HR_REFRESH_SQL = f"""{WITH_FACT},
+{turnover_ctes('region')},
+{ATTRITION_CTES}
+SELECT 'employee_monthly' AS table_name, count(*) AS row_count FROM employee_monthly
+UNION ALL SELECT 'hr_turnover_mart', count(*) FROM ta
+UNION ALL SELECT 'aggregated_attrition', count(*) FROM r WHERE year(period_start) >= 2025"""
+
 HR_REFERENCE_SQL: dict[str, str] = {
+    "daily_hr_refresh": DAILY_HR_REFRESH_SQL,
+    "data_quality_summary": DATA_QUALITY_SUMMARY_SQL,
     "internal_moves": INTERNAL_MOVES_SQL,
     "check_attrition_duplicate_periods": ATTRITION_DUPLICATE_PERIODS_SQL,
     "termination_corrections": TERMINATION_CORRECTIONS_SQL,

@@ -5,11 +5,12 @@ import os
 import pytest
 
 from oracle import diff, duck_connection
-from peoplemart.plans import hr_jobs, payload_jobs
+from peoplemart.plans import hr_jobs, payload_jobs, refresh
 from peoplemart.reference_sql import all_queries
 
 def job(name):
-    return getattr(hr_jobs, name, None) or getattr(payload_jobs, name, None)
+    return (getattr(hr_jobs, name, None) or getattr(payload_jobs, name, None)
+            or getattr(refresh, name, None))
 
 
 # Queries whose runs need set-up tables or landing folders are checked elsewhere.
