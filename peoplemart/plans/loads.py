@@ -87,4 +87,4 @@ def merge_termination_records(spark: SparkSession, table: str, feed_rows: DataFr
     with overwrite_mode(spark, "dynamic"):
         settled.select(*cols).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return spark.table(table).select(*feeds.RAW_COLUMNS, "feed_id", "position")
