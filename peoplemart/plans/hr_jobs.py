@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from peoplemart.operators import attrition, fact as fact_ops, forecasting, quality, surveys, turnover, workforce
 from peoplemart.plans.inputs import RunInputs
-from peoplemart.plans.refresh import ATTRITION_TABLE, TURNOVER_TABLE, store_fact
+from peoplemart.plans.refresh import (ATTRITION_TABLE, TURNOVER_TABLE, refresh_employee_monthly,
+                                     store_fact)
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER, materialize_model
 
 
@@ -57,14 +58,24 @@ def store_attrition_report(fact: DataFrame) -> DataFrame:
     return stored.orderBy(F.col("period_start").asc_nulls_last())
 
 
+def current_fact(inputs: RunInputs) -> DataFrame:
+    """The stored fact, first brought up to date with the staged sources.
+
+    Only months whose staged rows changed since the fact was stored are
+    rebuilt, so a report run after the fact job does not build it again.
+    """
+    return refresh_employee_monthly(inputs.spark, inputs.headcount(), inputs.hires(),
+                                    inputs.terminations())
+
+
 def turnover_mart(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Rebuild the fact, then the rolling turnover mart from the stored fact."""
-    return store_turnover_mart(store_fact(RunInputs(spark, source_dir, as_of)))
+    """Refresh the stored fact, then store the rolling turnover mart built from it."""
+    return store_turnover_mart(current_fact(RunInputs(spark, source_dir, as_of)))
 
 
 def attrition_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Rebuild the fact, then the attrition report from the stored fact."""
-    return store_attrition_report(store_fact(RunInputs(spark, source_dir, as_of)))
+    """Refresh the stored fact, then store the attrition report built from it."""
+    return store_attrition_report(current_fact(RunInputs(spark, source_dir, as_of)))
 
 
 def _fact(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> DataFrame:

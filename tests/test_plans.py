@@ -32,3 +32,21 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_snapshot_lookup_combines_before_the_shuffle(spark, data_dir):
+    import re
+    from peoplemart.plans.inputs import RunInputs
+    fact = RunInputs(spark, os.path.join(data_dir, "sf0.001")).fact()
+    text = fact._jdf.queryExecution().sparkPlan().toString()
+    lookup = re.findall(r"HashAggregate\(keys=\[employee_id#\d+, period_date_clean#\d+, "
+                        r"region#\d+, state#\d+\], functions=\[\]", text)
+    # A partial aggregation below the exchange and the final one above it.
+    assert len(lookup) == 2
+
+
+def test_counts_read_one_metric_from_the_stored_fact(spark, data_dir):
+    from peoplemart.operators import turnover
+    stored = hr_jobs.employee_monthly(spark, os.path.join(data_dir, "sf0.001"))
+    text = plan_text(turnover.headcount_by_region(stored))
+    assert "PushedFilters: [IsNotNull(metric), EqualTo(metric,Headcount)]" in text
