@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from peoplemart.operators import feeds
 from peoplemart.session import DEFAULT_LOAD_TIME, checkpoint_root
-from peoplemart.sources.sinks import (ensure_table, overwrite_existing_table, overwrite_mode,
+from peoplemart.sources.sinks import (ensure_table, overwrite_existing_table, replace_rows,
                                       table_columns)
 
 log = logging.getLogger(__name__)
@@ -83,8 +83,5 @@ def merge_termination_records(spark: SparkSession, table: str, feed_rows: DataFr
     checkpoint_root(spark)
     # The merge reads the table it replaces, so its lineage is cut first.
     settled = merged.checkpoint(eager=True)
-    cols = table_columns(spark, table)
-    with overwrite_mode(spark, "dynamic"):
-        settled.select(*cols).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
+    replace_rows(settled, table, "dynamic")
     return spark.table(table).select(*feeds.RAW_COLUMNS, "feed_id", "position")

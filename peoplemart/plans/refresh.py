@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from peoplemart.operators import attrition, quality, turnover
 from peoplemart.operators.fact import employee_monthly
 from peoplemart.plans.inputs import RunInputs
-from peoplemart.sources.sinks import (PRODUCTION_LAYER, SHAREABLE_LAYER, overwrite_mode,
-                                      materialize_model, qualified, table_columns)
+from peoplemart.sources.sinks import (PRODUCTION_LAYER, SHAREABLE_LAYER, replace_rows,
+                                      materialize_model, qualified)
 
 log = logging.getLogger(__name__)
 
@@ -124,10 +124,7 @@ def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: D
         in_scope = F.col("period_date_clean").isin(*months)
         fact = employee_monthly(headcount.filter(in_scope), hires.filter(in_scope),
                                 terminations.filter(in_scope))
-        cols = table_columns(spark, full)
-        with overwrite_mode(spark, "dynamic"):
-            _sorted_fact(fact).select(*cols).write.insertInto(full, overwrite=True)
-        spark.catalog.refreshTable(full)
+        replace_rows(_sorted_fact(fact), full, "dynamic")
     if months or vanished:
         materialize_model(current, PRODUCTION_LAYER, FINGERPRINT_TABLE)
     log.info("employee_monthly refresh rebuilt %d month(s)", len(months))

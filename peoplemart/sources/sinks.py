@@ -10,8 +10,6 @@ first selects the table's own column order.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,20 +28,28 @@ def table_location(spark: SparkSession, layer: str, name: str) -> str:
     return f"{warehouse_root(spark)}/{layer}.db/{name}"
 
 
-@contextmanager
-def overwrite_mode(spark: SparkSession, mode: str):
-    """Run an ``insertInto(overwrite=True)`` with the given partition overwrite mode.
+def partition_columns(spark: SparkSession, full_name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(full_name) if c.isPartition]
+
+
+def replace_rows(df: DataFrame, full_name: str, mode: str = "static") -> None:
+    """Overwrite a stored table's rows: every partition ("static") or only the
+    partitions the rows fall in ("dynamic").
 
-    ``insertInto`` reads the mode from the session, not from writer options:
-    "static" replaces every partition, "dynamic" only those the batch writes.
+    The rows are written to the table's own location with the mode as a
+    write option, which applies to this write alone, and the table is then
+    refreshed; columns are matched by name.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    spark = df.sparkSession
+    cols = table_columns(spark, full_name)
+    layer, name = full_name.split(".", 1)
+    parts = partition_columns(spark, full_name)
+    writer = (df.select(*cols).write.mode("overwrite")
+              .option("partitionOverwriteMode", mode))
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(table_location(spark, layer, name))
+    spark.catalog.refreshTable(full_name)
 
 
 def _ddl(schema: T.StructType, partition_by: list[str]) -> str:
@@ -113,7 +119,5 @@ def materialize_model(df: DataFrame, layer: str, name: str,
     if sorted(cols) != sorted(df.columns):
         raise ValueError(f"{full} has columns {cols}, the model has {df.columns}")
     # A full rebuild replaces every partition, including months that vanished.
-    with overwrite_mode(spark, "static"):
-        df.select(*cols).write.insertInto(full, overwrite=True)
-    spark.catalog.refreshTable(full)
+    replace_rows(df, full, "static")
     return spark.table(full).select(*df.columns)

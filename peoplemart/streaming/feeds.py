@@ -18,7 +18,7 @@ from peoplemart.functions.json import is_json_object
 from peoplemart.operators import feeds
 from peoplemart.session import checkpoint_root
 from peoplemart.sources.schemas import SOURCE_TERMINATIONS, TERMINATION_FEEDS
-from peoplemart.sources.sinks import ensure_table, overwrite_mode, table_columns
+from peoplemart.sources.sinks import ensure_table, replace_rows
 
 LOAD_BATCH = "load_batch"
 
@@ -69,17 +69,12 @@ def load_batch(batch: DataFrame, batch_id: int, table: str, ledger_table: str) -
           for c, _p in feeds.RECORD_FIELDS],
         F.col("received_at").alias("ingested_at"), "file_name",
         F.lit(batch_id).cast("bigint").alias(LOAD_BATCH))
-    with overwrite_mode(spark, "dynamic"):
-        rows.select(*table_columns(spark, table)).write.insertInto(table, overwrite=True)
+    replace_rows(rows, table, "dynamic")
     ledger = fresh.select("feed_id", "file_name", "received_at",
                           (~is_json_object("body")).alias("quarantined"),
                           F.length("body").cast("int").alias("body_chars"),
                           F.lit(batch_id).cast("bigint").alias(LOAD_BATCH))
-    with overwrite_mode(spark, "dynamic"):
-        (ledger.select(*table_columns(spark, ledger_table)).write
-         .insertInto(ledger_table, overwrite=True))
-    spark.catalog.refreshTable(table)
-    spark.catalog.refreshTable(ledger_table)
+    replace_rows(ledger, ledger_table, "dynamic")
 
 
 def start_feed_stream(feed_stream: DataFrame, table: str, ledger_table: str,

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peoplemart.operators.fact import METRIC_HEADCOUNT
 from peoplemart.operators.staging import stage_headcount
 from peoplemart.sources.schemas import SOURCE_HEADCOUNT
-from peoplemart.sources.sinks import ensure_table, table_columns
+from peoplemart.sources.sinks import ensure_table, replace_rows
 
 OUTPUT_SCHEMA = "period_start date, region string, ending_headcount bigint"
 
@@ -49,11 +49,9 @@ def start_headcount_stream(snapshot_stream: DataFrame, as_of: dt.date, table: st
     spark = snapshot_stream.sparkSession
     layer, name = table.split(".", 1)
     ensure_table(spark, layer, name, spark.createDataFrame([], OUTPUT_SCHEMA).schema)
-    cols = table_columns(spark, table)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.select(*cols).write.insertInto(table, overwrite=True)
-        batch.sparkSession.catalog.refreshTable(table)
+        replace_rows(batch, table, "static")
 
     writer = (headcount_counts(snapshot_stream, as_of).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_location).foreachBatch(write))
