@@ -230,3 +230,14 @@ def test_leave_labels_match_brute_force(spark):
         want = any(e == emp and 0 < idx[lm] - idx[m] <= 3 for e, lm in leaves)
         assert label == (1.0 if want else 0.0)
     assert len(got) == 11
+
+
+def test_sample_splits_hot_repeated_rows(spark):
+    # A made-up row repeated 2,500 times, sampled with a small chunk so it is split.
+    df = spark.createDataFrame([("hot", "s")] * 2500 + [("a", "s"), ("b", "s")],
+                               "employee_id string, x string")
+    whole = sorted(map(tuple, surveys.sample_rows(df, 0.1, 3).collect()))
+    split = sorted(map(tuple, surveys.sample_rows(df, 0.1, 3, chunk=100).collect()))
+    assert whole == split
+    hot = sum(1 for r in split if r[0] == "hot")
+    assert abs(hot - 250) <= 4 * (2500 * 0.09) ** 0.5 + 1
