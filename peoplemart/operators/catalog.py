@@ -1,8 +1,8 @@
 """Catalog profiles from a saved listing and its saved detail documents.
 
 The listing names item urls; each url's current detail document is the
-latest parsable fetch.  The choice is a grouped ``max_by`` (map-side
-combined), and only the chosen document per url is decoded.
+latest parsable fetch.  The choice aggregates only fetch times and ids
+(map-side combined), and only the chosen document per url is decoded.
 """
 
 from __future__ import annotations
@@ -40,16 +40,20 @@ def catalog_first_listed(listing: DataFrame, n: int = CATALOG_REQUEST_LIMIT) ->
 
 
 def latest_details(details: DataFrame) -> DataFrame:
-    """Per url, the latest parsable fetch (ties: highest detail_id) and the fetch count."""
-    valid = is_json_object("body")
-    order = F.when(valid, F.struct("fetched_at", "detail_id"))
-    chosen = details.groupBy("url").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.max_by(F.struct("detail_id", "fetched_at", "body"), order).alias("_c"),
-        F.max(order).alias("_has_valid"))
-    picked = chosen.filter(F.col("_has_valid").isNotNull()).select(
-        "url", "_c.detail_id", "_c.fetched_at", "fetches", F.col("_c.body").alias("body"))
-    return picked.withColumn("doc", F.from_json("body", CATALOG_DETAIL_BODY))
+    """Per url, the latest parsable fetch (ties: highest detail_id) and the fetch count.
+
+    The winner is found by a hash aggregation over (fetched_at, detail_id)
+    alone, and its document is fetched back by its unique detail_id, so no
+    document text is carried through the aggregation or sorted.
+    """
+    latest_valid = F.max(F.when(is_json_object("body"), F.struct("fetched_at", "detail_id")))
+    winners = (details.groupBy("url")
+               .agg(F.count(F.lit(1)).alias("fetches"), latest_valid.alias("_w"))
+               .filter(F.col("_w").isNotNull())
+               .select("url", "fetches", F.col("_w.detail_id").alias("detail_id")))
+    picked = details.select("detail_id", "fetched_at", "body").join(winners, "detail_id")
+    return (picked.select("url", "detail_id", "fetched_at", "fetches", "body")
+            .withColumn("doc", F.from_json("body", CATALOG_DETAIL_BODY)))
 
 
 def latest_catalog_details(details: DataFrame) -> DataFrame:

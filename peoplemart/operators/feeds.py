@@ -106,9 +106,11 @@ def upsert_terminations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 def first_received_per_file(feeds: DataFrame) -> DataFrame:
     """For each file name, its earliest-received row (ties: lowest feed_id).
 
-    ``min_by`` in a grouped aggregation combines map-side, so a name sent
-    many times never gathers all its copies in one task.
+    The earliest copy is chosen over (received_at, feed_id) alone, combined
+    map-side, and its row fetched back by its unique feed_id, so a name sent
+    many times never gathers its copies (or their bodies) in one task.
     """
-    first = feeds.groupBy("file_name").agg(
-        F.min_by(F.struct(*feeds.columns), F.struct("received_at", "feed_id")).alias("_first"))
-    return first.select("_first.*")
+    first = (feeds.groupBy("file_name")
+             .agg(F.min(F.struct("received_at", "feed_id")).alias("_f"))
+             .select(F.col("_f.feed_id").alias("feed_id")))
+    return feeds.join(first, "feed_id").select(*feeds.columns)

@@ -47,11 +47,15 @@ def country_latest_population(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_fetch_per_page(pages: DataFrame) -> DataFrame:
-    """Per (crawl, page), the latest fetch (ties: highest page_id), parsed when valid."""
-    chosen = pages.groupBy("crawl_id", "page").agg(
-        F.max_by(F.struct("page_id", "fetched_at", "body"),
-                 F.struct("fetched_at", "page_id")).alias("_c"))
-    flat = chosen.select("crawl_id", "page", "_c.page_id", "_c.fetched_at", "_c.body")
+    """Per (crawl, page), the latest fetch (ties: highest page_id), parsed when valid.
+
+    The latest fetch is chosen over (fetched_at, page_id) alone and its body
+    fetched back by its unique page_id, so bodies are never sorted.
+    """
+    chosen = (pages.groupBy("crawl_id", "page")
+              .agg(F.max(F.struct("fetched_at", "page_id")).alias("_c"))
+              .select(F.col("_c.page_id").alias("page_id")))
+    flat = pages.select("crawl_id", "page", "page_id", "fetched_at", "body").join(chosen, "page_id")
     return flat.withColumn("doc", F.when(is_json_object("body"),
                                          F.from_json("body", CHARACTER_PAGE_BODY)))
 
