@@ -45,13 +45,16 @@ def approx_headcount_by_region(fact: DataFrame, lg_config_k: int = APPROX_LG_CON
 
     Sketches are built map-side and merged, so no set of IDs is shuffled.
     The DataSketches HLL keeps a plain list of hashed coupons while a group
-    is small, which makes small counts exact, and its merged state does not
-    depend on row order or partitioning.
+    is small, which makes small counts exact.  A sketch fed in one pass
+    estimates from its insertion history; passing every sketch through a
+    union makes the estimate a function of its registers alone, which do
+    not depend on row order or partitioning.
     """
+    sketch = F.hll_sketch_agg("employee_id", lg_config_k)
+    settled = F.hll_union(sketch, sketch)
     return (fact.filter(F.col("metric") == METRIC_HEADCOUNT)
             .groupBy(F.col("period_date").alias("period_start"), "region")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_config_k))
-                 .cast("bigint").alias("ending_headcount_estimate")))
+            .agg(F.hll_sketch_estimate(settled).cast("bigint").alias("ending_headcount_estimate")))
 
 
 def with_totals(base: DataFrame, dim: str, measure: str) -> DataFrame:

@@ -55,3 +55,13 @@ def test_sample_bounds_per_survey(spark, folder):
     again = sorted(map(repr, hr_jobs.sample_survey_responses(spark, folder).collect()))
     assert again == sorted(map(repr, sample.collect()))
     assert sample.exceptAll(surveys).count() == 0
+
+
+def test_approx_headcount_ignores_partitioning(spark, folder):
+    from peoplemart.operators import turnover
+    fact = RunInputs(spark, folder).fact().filter(F.col("metric") == "Headcount")
+    one = sorted(map(tuple, turnover.approx_headcount_by_region(fact.coalesce(1)).collect()),
+                 key=repr)
+    many = sorted(map(tuple, turnover.approx_headcount_by_region(fact.repartition(11)).collect()),
+                  key=repr)
+    assert one == many
