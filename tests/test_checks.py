@@ -1,5 +1,7 @@
 """Each data check finds a fault planted in otherwise clean rows."""
 
+# Employees, leaders, dates and payloads built in this module are made up for the tests.
+
 import datetime as dt
 
 

@@ -1,5 +1,7 @@
 """Forecasts against brute-force arithmetic, and the risk model's held-out accuracy."""
 
+# Employees, leaders, dates and payloads built in this module are made up for the tests.
+
 import datetime as dt
 import os
 

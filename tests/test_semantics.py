@@ -1,5 +1,7 @@
 """Hand-computed cases for the rules where the obvious code gives other numbers."""
 
+# Employees, leaders, dates and payloads built in this module are made up for the tests.
+
 import datetime as dt
 
 import pytest
