@@ -51,7 +51,7 @@ def randomness(token: str, encoding: str) -> float:
     Three tests: chi-squared for equal use of the alphabet, in as many parts
     as leave five characters in each; the number of runs above and below the
     alphabet's middle; and the correlation of neighbouring characters.  The
-    smallest p-value counts, times three.
+    smallest p-value counts, corrected for being the smallest of three.
     """
     alphabet = ENCODINGS[encoding]
     places = np.array([alphabet.index(c) for c in token])
@@ -76,7 +76,7 @@ def randomness(token: str, encoding: str) -> float:
     centred = places - places.mean()
     total = float((centred ** 2).sum())
     serial = _two_sided(float((centred[1:] * centred[:-1]).sum()) / total * math.sqrt(n)) if total else 0.0
-    return min(1.0, 3 * min(uniform, alternating, serial))
+    return 1 - (1 - min(uniform, alternating, serial)) ** 3
 
 
 def length_class(token: str) -> int:
