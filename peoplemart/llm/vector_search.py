@@ -18,7 +18,7 @@ from peoplemart.session import settle
 NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000  # most vectors that the trees are fitted on
 TREES, DEPTH = 4, 6
-TARGET_RECALL = 0.95
+TARGET_RECALL = 0.97
 _BLOCK = 2048         # vectors, and queries, compared in one task
 _SEED = 20240229
 
@@ -213,9 +213,10 @@ def nearest_neighbours(df: DataFrame, queries: Column, id_column: str = "vec_id"
     found = (_in_blocks(indexed, "vectors", "queries", sizes).groupBy(*keys)
              .cogroup(_in_blocks(asked, "queries", "vectors", sizes).groupBy(*keys))
              .applyInPandas(_reranked(neighbours), "query_id long, found array<struct<loss:double,id:long>>"))
-    nearest = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, neighbours)
-    return (found.groupBy("query_id").agg(nearest.alias("nearest"))
-            .select("query_id", F.posexplode("nearest").alias("at", "hit"))
+    # A vector found in several trees comes several times, in a row once sorted.
+    merged = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("hits"))
+    first = F.filter("hits", lambda hit, i: (i == 0) | (hit != F.col("hits")[F.greatest(i - 1, F.lit(0))]))
+    return (merged.select("query_id", F.posexplode(F.slice(first, 1, neighbours)).alias("at", "hit"))
             .select("query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias(id_column),
                     (F.lit(0.0) - F.col("hit.loss")).alias("score")))
 
