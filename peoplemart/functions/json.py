@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false",
+               "allowNonNumericNumbers": "false"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -13,14 +16,16 @@ def _col(c: Column | str) -> Column:
 def is_single_json_value(body: Column | str) -> Column:
     """True when the text is exactly one RFC 8259 JSON value.
 
-    Spark's JSON readers stop after the first value and ignore what follows,
-    so the text is wrapped in brackets and must form an array of exactly one
-    element.  ``json_array_length`` uses a strict parser (no single quotes,
-    no NaN), and surrounding white space stays allowed.
+    Spark's JSON reader stops after the first value and ignores what follows.
+    So the text is read twice: in brackets it must be an array of one element,
+    which rules out more values, and as a field of an object it must have a
+    value, which rules out a closing bracket of its own.  Single quotes, raw
+    control characters and NaN are turned off.
     """
     b = _col(body)
-    wrapped = F.concat(F.lit("["), b, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == F.lit(1), F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", STRICT_JSON)
+    value = F.from_json(F.concat(F.lit('{"v":'), b, F.lit("}")), "v string", STRICT_JSON)["v"]
+    return F.coalesce((F.size(elements) == 1) & (value.isNotNull() | (F.btrim(b) == "null")), F.lit(False))
 
 
 def json_kind(body: Column | str) -> Column:

@@ -16,7 +16,6 @@ from peoplemart.operators.fact import METRIC_HEADCOUNT, METRIC_HIRES, METRIC_TER
 from peoplemart.operators.turnover import headcount_by
 
 DEFAULT_HORIZON = 12
-DEFAULT_HISTORY = 24
 DEFAULT_RATE_WINDOW = 6
 
 
@@ -30,21 +29,17 @@ def reported_months(fact: DataFrame, through) -> DataFrame:
     return fact.filter(F.col("period_date").isNotNull() & (F.col("period_date") <= F.lit(through)))
 
 
-def headcount_forecast(fact: DataFrame, horizon: int = DEFAULT_HORIZON,
-                       history: int = DEFAULT_HISTORY) -> DataFrame:
+def headcount_forecast(fact: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Linear-trend forecast of ending headcount per region.
 
     Per region, an ordinary least-squares line of ending headcount on the
-    calendar month index is fitted over its latest ``history`` months and
+    calendar month index is fitted over all its months and
     extended ``horizon`` months past its last month; forecasts are floored
     at zero.  A region with a single month is forecast flat.
     """
     series = (headcount_by(fact, "region")
               .withColumn("x", month_index("period_start").cast("double")))
-    recent = series.withColumn("_r", F.row_number().over(
-        Window.partitionBy("region").orderBy(F.col("period_start").desc()))).filter(
-        F.col("_r") <= history)
-    fit = recent.groupBy("region").agg(
+    fit = series.groupBy("region").agg(
         F.regr_slope("ending_headcount", "x").alias("slope"),
         F.regr_intercept("ending_headcount", "x").alias("intercept"),
         F.max("period_start").alias("last_period"),

@@ -115,97 +115,6 @@ WITH_FACT = f"WITH {ALL_STAGES},\n{PLACED_CTE},\n{FACT_CTE}"
 WITH_STAGES = f"WITH {ALL_STAGES}"
 
 
-def turnover_ctes(dim: str) -> str:
-    return f"""hb AS (SELECT period_date AS period_start, {dim},
-                 count(DISTINCT employee_id) AS ending_headcount
-          FROM employee_monthly WHERE metric = 'Headcount' GROUP BY ALL),
-ha AS (SELECT * FROM hb UNION ALL
-       SELECT period_start, 'All', CAST(sum(ending_headcount) AS BIGINT) FROM hb GROUP BY 1),
-hr AS (SELECT *, avg(ending_headcount) OVER (PARTITION BY {dim} ORDER BY period_start
-                  ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS avg_headcount_12m FROM ha),
-tb AS (SELECT period_date AS period_start, {dim}, termination_reason,
-              count(DISTINCT employee_id) AS terminations
-       FROM employee_monthly WHERE metric = 'Terminations' GROUP BY ALL),
-ta AS (SELECT * FROM tb
-       UNION ALL SELECT period_start, {dim}, 'All', CAST(sum(terminations) AS BIGINT)
-                 FROM tb GROUP BY 1, 2
-       UNION ALL SELECT period_start, 'All', termination_reason, CAST(sum(terminations) AS BIGINT)
-                 FROM tb GROUP BY 1, 3
-       UNION ALL SELECT period_start, 'All', 'All', CAST(sum(terminations) AS BIGINT)
-                 FROM tb GROUP BY 1)"""
-
-
-def turnover_sql(dim: str) -> str:
-    return f"""{WITH_FACT},
-{turnover_ctes(dim)},
-j AS (SELECT t.*, h.ending_headcount, h.avg_headcount_12m,
-        CAST(sum(t.terminations) OVER (PARTITION BY t.{dim}, t.termination_reason
-             ORDER BY t.period_start ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS BIGINT)
-          AS terminations_12m
-      FROM ta t LEFT JOIN hr h ON t.period_start = h.period_start AND t.{dim} = h.{dim})
-SELECT period_start, {dim}, termination_reason, terminations, ending_headcount, terminations_12m,
-       avg_headcount_12m, terminations_12m / nullif(avg_headcount_12m, 0) AS turnover_rate_12m
-FROM j ORDER BY period_start DESC, {dim}, termination_reason"""
-
-
-def rates(t: str, e: str, b: str, part: str = "") -> tuple[str, str]:
-    over_q = f"PARTITION BY {part}quarter_start"
-    whole = (f"OVER ({over_q} ORDER BY period_start NULLS LAST "
-             f"ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)")
-    monthly = f"{t} / nullif(({b} + {e}) / 2.0, 0)"
-    quarterly = (f"(sum({t}) OVER ({over_q})) / nullif(((first_value({b}) {whole}) + "
-                 f"(last_value({e}) {whole})) / 2.0, 0)")
-    return monthly, quarterly
-
-
-_OM, _OQ = rates("t", "e", "b")
-_CM, _CQ = rates("tc", "ec", "bc")
-
-ATTRITION_CTES = f"""base AS (SELECT beg_of_quarter AS quarter_start, period_date AS period_start,
-    count(CASE WHEN metric = 'Terminations' THEN 1 END) AS t,
-    count(CASE WHEN metric = 'Terminations' AND job_name = 'Data Engineer' THEN 1 END) AS tc,
-    count(DISTINCT CASE WHEN metric = 'Headcount' THEN employee_id END) AS e,
-    count(DISTINCT CASE WHEN metric = 'Headcount' AND job_name = 'Data Engineer'
-          THEN employee_id END) AS ec
-  FROM employee_monthly WHERE metric NOT IN ('Trainings', 'Surveys') GROUP BY 1, 2),
-m AS (SELECT *, lag(e) OVER (ORDER BY period_start NULLS LAST) AS b,
-             lag(ec) OVER (ORDER BY period_start NULLS LAST) AS bc FROM base),
-r AS (SELECT quarter_start, period_start, {_OM} AS overall_attrition_monthly,
-             {_OQ} AS overall_attrition_quarterly,
-             {_CM} AS data_engineer_attrition_monthly,
-             {_CQ} AS data_engineer_attrition_quarterly FROM m)"""
-
-ATTRITION_REPORT_SQL = f"""{WITH_FACT},
-{ATTRITION_CTES}
-SELECT * FROM r WHERE year(period_start) >= 2025 ORDER BY period_start"""
-
-
-def attrition_by_sql(member: str, metrics: str) -> str:
-    mm, mq = rates("t", "e", "b", f"{member}, ")
-    return f"""{WITH_FACT},
-months AS (SELECT DISTINCT beg_of_quarter AS quarter_start, period_date AS period_start
-           FROM employee_monthly WHERE period_date IS NOT NULL),
-members AS (SELECT DISTINCT {member} FROM employee_monthly
-            WHERE {member} IS NOT NULL AND metric IN ({metrics})),
-c AS (SELECT {member}, beg_of_quarter AS quarter_start, period_date AS period_start,
-        count(CASE WHEN metric = 'Terminations' THEN 1 END) AS t,
-        count(DISTINCT CASE WHEN metric = 'Headcount' THEN employee_id END) AS e
-      FROM employee_monthly WHERE {member} IS NOT NULL GROUP BY 1, 2, 3),
-g AS (SELECT x.{member}, mo.quarter_start, mo.period_start,
-             coalesce(c.t, 0) AS t, coalesce(c.e, 0) AS e
-      FROM members x CROSS JOIN months mo LEFT JOIN c
-        ON c.{member} = x.{member} AND c.period_start = mo.period_start
-       AND c.quarter_start IS NOT DISTINCT FROM mo.quarter_start),
-m AS (SELECT *, lag(e) OVER (PARTITION BY {member} ORDER BY period_start) AS b FROM g)
-SELECT {member}, quarter_start, period_start, {mm} AS attrition_monthly,
-       {mq} AS attrition_quarterly FROM m"""
-
-
-ATTRITION_DUPLICATE_PERIODS_SQL = f"""
-WITH rep AS ({ATTRITION_REPORT_SQL})
-SELECT quarter_start, period_start, count(*) AS row_count FROM rep GROUP BY 1, 2
-HAVING count(*) > 1"""
-
 TERMINATION_CORRECTIONS_SQL = """
 WITH g AS (SELECT employee_id, period_date, termination_date,
              list_sort(list_distinct(list(termination_reason) FILTER
@@ -247,59 +156,16 @@ mv AS (SELECT period_start, 'region' AS move_kind FROM adj WHERE region IS DISTI
        UNION ALL SELECT period_start, 'manager' FROM adj WHERE manager IS DISTINCT FROM pm)
 SELECT period_start, move_kind, count(*) AS employees FROM mv GROUP BY 1, 2"""
 
-DATA_QUALITY_SUMMARY_SQL = f"""{WITH_FACT},
-{ATTRITION_CTES},
-rep AS (SELECT * FROM r WHERE year(period_start) >= 2025),
-c AS (
-  SELECT 'terminations_employee_id_not_null' AS check_name,
-         (SELECT count(*) FROM source_terminations WHERE employee_id IS NULL) AS failing_rows
-  UNION ALL SELECT 'terminations_termination_date_not_null',
-         (SELECT count(*) FROM source_terminations WHERE termination_date IS NULL)
-  UNION ALL SELECT 'fact_employee_id_not_null',
-         (SELECT count(*) FROM employee_monthly WHERE employee_id IS NULL)
-  UNION ALL SELECT 'fact_metric_accepted',
-         (SELECT count(*) FROM employee_monthly WHERE metric NOT IN
-          ('Headcount','Hires','Terminations','Surveys','Trainings'))
-  UNION ALL SELECT 'stage_terminations_key_unique',
-         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM stage_terminations
-          GROUP BY employee_id, period_date_clean, termination_date HAVING count(*) > 1))
-  UNION ALL SELECT 'attrition_periods_unique',
-         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM rep
-          GROUP BY quarter_start, period_start HAVING count(*) > 1)))
-SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows, failing_rows = 0 AS passed
-FROM c"""
-
-DAILY_HR_REFRESH_SQL = f"""{WITH_FACT},
-{turnover_ctes('region')},
-{ATTRITION_CTES}
-SELECT 'employee_monthly' AS table_name, count(*) AS row_count FROM employee_monthly
-UNION ALL SELECT 'hr_turnover_mart', count(*) FROM ta
-UNION ALL SELECT 'aggregated_attrition', count(*) FROM r WHERE year(period_start) >= 2025"""
-
 HR_REFERENCE_SQL: dict[str, str] = {
-    "daily_hr_refresh": DAILY_HR_REFRESH_SQL,
-    "data_quality_summary": DATA_QUALITY_SUMMARY_SQL,
     "internal_moves": INTERNAL_MOVES_SQL,
-    "check_attrition_duplicate_periods": ATTRITION_DUPLICATE_PERIODS_SQL,
     "termination_corrections": TERMINATION_CORRECTIONS_SQL,
     "incremental_employee_monthly": f"{WITH_FACT} SELECT * FROM employee_monthly",
-    "stream_headcount_by_region": f"{WITH_FACT}, {turnover_ctes('region')} SELECT * FROM hb",
     "stage_headcount": f"{WITH_STAGES} SELECT * FROM stage_headcount",
     "stage_hires": f"{WITH_STAGES} SELECT * FROM stage_hires",
     "stage_terminations": f"{WITH_STAGES} SELECT * FROM stage_terminations",
     "stage_trainings": f"{WITH_STAGES} SELECT * FROM stage_trainings",
     "stage_surveys": f"{WITH_STAGES} SELECT * FROM stage_surveys",
     "employee_monthly": f"{WITH_FACT} SELECT * FROM employee_monthly",
-    "headcount_by_region": f"{WITH_FACT}, {turnover_ctes('region')} SELECT * FROM hb",
-    "headcount_with_totals": f"{WITH_FACT}, {turnover_ctes('region')} SELECT * FROM ha",
-    "rolling_avg_headcount": f"{WITH_FACT}, {turnover_ctes('region')} SELECT * FROM hr",
-    "terminations_by_region_reason": f"{WITH_FACT}, {turnover_ctes('region')} SELECT * FROM tb",
-    "terminations_cube": f"{WITH_FACT}, {turnover_ctes('region')} SELECT * FROM ta",
-    "turnover_mart": turnover_sql("region"),
-    "turnover_by_exec_leader": turnover_sql("exec_leader"),
-    "attrition_report": ATTRITION_REPORT_SQL,
-    "attrition_by_job": attrition_by_sql("job_name", "'Headcount', 'Hires', 'Terminations'"),
-    "attrition_by_region": attrition_by_sql("region", "'Headcount', 'Terminations'"),
     "termination_location": f"""{WITH_FACT}
 SELECT DISTINCT employee_id, period_date_clean, termination_date, termination_reason,
        exec_leader, region, state FROM placed""",

@@ -78,22 +78,18 @@ def sample_rows(df: DataFrame, fraction: float = DEFAULT_SAMPLE_FRACTION,
 
     The draw is a 64-bit hash of the row's values, its occurrence number among
     identical rows and the seed, so repeated rows are judged separately and the
-    sample does not depend on file splits, partitioning or row order.  Rows
-    repeated more than ``chunk`` times are cut into ranges of occurrence
-    numbers that are spread over tasks before they are expanded, so a hot
-    repeated row never expands in one task.
+    sample does not depend on file splits, partitioning or row order.  Occurrence
+    numbers are cut into ranges of ``chunk`` that are spread over tasks before
+    they are expanded, so a hot repeated row never expands in one task.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    small = counted.filter(F.col("_copies") <= chunk).select(
-        *cols, F.lit(1).cast("bigint").alias("_from"), F.col("_copies").alias("_to"))
-    big = counted.filter(F.col("_copies") > chunk)
-    ranges = (big.select(*cols, "_copies", F.explode(F.sequence(
+    ranges = (counted.select(*cols, "_copies", F.explode(F.sequence(
         F.lit(0).cast("bigint"), ((F.col("_copies") - 1) / chunk).cast("bigint"))).alias("_c"))
         .select(*cols, (F.col("_c") * chunk + 1).alias("_from"),
                 F.least((F.col("_c") + 1) * chunk, F.col("_copies")).alias("_to"))
         .repartition(F.col("_from"), *[F.col(c) for c in cols]))
-    copies = small.unionByName(ranges).select(
+    copies = ranges.select(
         *cols, F.explode(F.sequence("_from", "_to")).alias("_copy"))
     draw = F.xxhash64(*[F.col(c) for c in cols], F.col("_copy"), F.lit(seed))
     unit = (F.pmod(draw, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53)))

@@ -17,8 +17,8 @@ from peoplemart.operators import attrition, fact as fact_ops, forecasting, quali
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.plans.refresh import (ATTRITION_TABLE, TURNOVER_TABLE, refresh_employee_monthly,
                                      store_fact)
-from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER, materialize_model
-
+from peoplemart.sources.published import publish
+from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER
 
 
 def stage_headcount(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -47,14 +47,14 @@ def employee_monthly(spark: SparkSession, source_dir: str, as_of: dt.date | None
 
 
 def store_turnover_mart(fact: DataFrame) -> DataFrame:
-    stored = materialize_model(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
+    stored = publish(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
     return stored.orderBy(F.col("period_start").desc_nulls_last(),
                           F.col("region").asc_nulls_last(),
                           F.col("termination_reason").asc_nulls_last())
 
 
 def store_attrition_report(fact: DataFrame) -> DataFrame:
-    stored = materialize_model(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
+    stored = publish(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
     return stored.orderBy(F.col("period_start").asc_nulls_last())
 
 

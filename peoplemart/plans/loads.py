@@ -1,8 +1,8 @@
 """Loading saved termination exports into the raw terminations table.
 
 ``load_termination_feeds`` replaces the table's contents with one batch;
-``merge_termination_records`` merges records into it by key.  Both quarantine
-bodies that are not valid JSON objects, with their feed id and file name.
+and quarantines bodies that are not valid JSON objects, with their feed id and
+file name; ``merge_termination_records`` merges records into it by key.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplemart.operators import feeds
-from peoplemart.session import DEFAULT_LOAD_TIME, checkpoint_root
+from peoplemart.session import checkpoint_root, load_time
 from peoplemart.sources.sinks import (ensure_table, overwrite_existing_table, replace_rows,
                                       table_columns)
 
@@ -37,7 +37,7 @@ def quarantine(feed_rows: DataFrame, quarantine_table: str | None) -> int:
     return n
 
 
-def load_termination_feeds(feed_rows: DataFrame, table: str, at: dt.datetime = DEFAULT_LOAD_TIME,
+def load_termination_feeds(feed_rows: DataFrame, table: str, at: dt.datetime | None = None,
                            allow_empty: bool = False,
                            quarantine_table: str | None = None) -> int:
     """Replace the existing raw terminations table with every record of the batch.
@@ -47,7 +47,7 @@ def load_termination_feeds(feed_rows: DataFrame, table: str, at: dt.datetime = D
     Returns the number of rows loaded; a rerun with the same ``at`` leaves
     the same table.
     """
-    rows = feeds.ingest_termination_feeds(feed_rows, at)
+    rows = feeds.ingest_termination_feeds(feed_rows, load_time(at))
     quarantine(feed_rows, quarantine_table)
     loaded = overwrite_existing_table(rows, table, allow_empty=allow_empty)
     log.info("loaded %d termination row(s) into %s", loaded, table)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from peoplemart.operators import catalog, feeds, malformed, responses
-from peoplemart.session import DEFAULT_LOAD_TIME
+from peoplemart.session import load_time
 from peoplemart.sources.tables import read_source
 
 
@@ -76,6 +76,6 @@ def malformed_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flattened_termination_feeds(spark: SparkSession, source_dir: str,
-                                at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+                                at: dt.datetime | None = None) -> DataFrame:
     """The rows a load of every saved export would write, stamped ``at`` (not stored)."""
-    return feeds.ingest_termination_feeds(_read(spark, source_dir, "termination_feeds"), at)
+    return feeds.ingest_termination_feeds(_read(spark, source_dir, "termination_feeds"), load_time(at))

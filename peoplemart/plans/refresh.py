@@ -1,10 +1,9 @@
 """The daily rebuild and the incremental refresh of the stored monthly fact.
 
-The fact is stored partitioned by reporting month and sorted by metric
-within each month, so a report that reads one metric skips the other
-metrics' row groups, and a refresh can replace single months.  Beside the
-fact a small fingerprint table records, per month and feed, the row count
-and an order-independent digest of the staged rows the month was built from.
+The fact is stored by reporting month and sorted by metric within each
+month, so a report that reads one metric skips the other metrics' row
+groups, and a refresh can replace single months.  Each month is published
+with a fingerprint of the staged rows it was built from.
 """
 
 from __future__ import annotations
@@ -19,127 +18,88 @@ from pyspark.sql import types as T
 from peoplemart.operators import attrition, quality, turnover
 from peoplemart.operators.fact import employee_monthly
 from peoplemart.plans.inputs import RunInputs
-from peoplemart.sources.sinks import (PRODUCTION_LAYER, SHAREABLE_LAYER, replace_rows,
-                                      materialize_model, qualified)
+from peoplemart.sources.published import part_key, publish, published_parts, read_parts
+from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER
 
 log = logging.getLogger(__name__)
 
 FACT_TABLE = "employee_monthly"
-FINGERPRINT_TABLE = "employee_monthly_fingerprints"
 TURNOVER_TABLE = "hr_turnover_mart"
 ATTRITION_TABLE = "aggregated_attrition"
-FACT_PARTITIONS = ["period_date"]
-
-FINGERPRINT_SCHEMA = T.StructType([
-    T.StructField("period_date", T.DateType()), T.StructField("feed", T.StringType()),
-    T.StructField("rows", T.LongType()), T.StructField("digest", T.DecimalType(38, 0))])
+FACT_PART = "period_date"
 
 
 class DataQualityError(RuntimeError):
     """Raised when a caller asks a run to fail on failing data checks."""
 
 
-def month_fingerprints(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
-    """Row count and digest per (month, feed) of the staged rows.
+def month_fingerprints(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> dict[str, str]:
+    """For each reporting month a digest of its staged rows in every feed.
 
-    The digest sums a 64-bit hash of every row as a 38-digit decimal, so it
-    does not depend on row order or partitioning and counts repeats.
+    A feed's part is its row count and the sum of a 64-bit hash of every row,
+    so it does not depend on row order or partitioning and counts repeats.
+    The result has one entry per month of the calendar.
     """
     def one(df: DataFrame, feed: str) -> DataFrame:
-        h = F.xxhash64(*[F.col(c) for c in df.columns]).cast(T.DecimalType(38, 0))
-        return (df.groupBy(F.col("period_date_clean").alias("period_date"))
-                .agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("digest"))
-                .select("period_date", F.lit(feed).alias("feed"), "rows",
-                        F.col("digest").cast(T.DecimalType(38, 0))))
-    return (one(headcount, "headcount").unionByName(one(hires, "hires"))
-            .unionByName(one(terminations, "terminations")))
+        digest = F.sum(F.xxhash64(*df.columns).cast(T.DecimalType(38, 0)))
+        return (df.groupBy(part_key("period_date_clean").alias("month"))
+                .agg(F.concat_ws(":", F.lit(feed), F.count(F.lit(1)), digest).alias("digest")))
+    feeds = (one(headcount, "headcount").unionByName(one(hires, "hires"))
+             .unionByName(one(terminations, "terminations")))
+    return dict(feeds.groupBy("month").agg(F.concat_ws(" ", F.sort_array(F.collect_list("digest")))).collect())
 
 
 def _sorted_fact(fact: DataFrame) -> DataFrame:
-    """Cluster rows by month for the partitioned write.
+    """Cluster rows by month for the write.
 
     The rebalance hint lets adaptive execution split a large month over
     several writers and merge small months, so no single task writes a whole
     month, and each writer produces few files.  Sorting by metric inside each
     task lets readers of one metric skip other metrics' row groups.
     """
-    return (fact.hint("rebalance", *FACT_PARTITIONS)
-            .sortWithinPartitions(*FACT_PARTITIONS, "metric"))
+    return fact.hint("rebalance", FACT_PART).sortWithinPartitions(FACT_PART, "metric")
 
 
 def store_fact(inputs: RunInputs) -> DataFrame:
-    """Rebuild the stored fact in full, with its fingerprints, and return its rows."""
+    """Rebuild the stored fact in full and return its rows."""
     return store_fact_from(inputs.headcount(), inputs.hires(), inputs.terminations())
 
 
-def store_fact_from(hc: DataFrame, hi: DataFrame, te: DataFrame) -> DataFrame:
-    """Rebuild the stored fact in full from staged feeds, with its fingerprints."""
-    fact = employee_monthly(hc, hi, te)
-    stored = materialize_model(_sorted_fact(fact), PRODUCTION_LAYER, FACT_TABLE, FACT_PARTITIONS)
-    materialize_model(month_fingerprints(hc, hi, te), PRODUCTION_LAYER, FINGERPRINT_TABLE)
-    return stored.select(*fact.columns)
-
-
-def changed_months(spark: SparkSession, current: DataFrame) -> tuple[list, bool]:
-    """Months whose fingerprints differ from the stored ones, and whether any
-    stored month has vanished.  The list is bounded by the calendar."""
-    full = qualified(PRODUCTION_LAYER, FINGERPRINT_TABLE)
-    if not spark.catalog.tableExists(full):
-        return [row[0] for row in current.select("period_date").distinct().collect()], False
-    old = spark.table(full)
-    cond = old["period_date"].eqNullSafe(current["period_date"]) & (old["feed"] == current["feed"])
-    diff = old.join(current, cond, "full_outer").select(
-        F.coalesce(current["period_date"], old["period_date"]).alias("period_date"),
-        current["rows"].isNull().alias("_gone"),
-        (~(old["rows"].eqNullSafe(current["rows"]) & old["digest"].eqNullSafe(current["digest"])))
-        .alias("_changed"))
-    rows = (diff.filter("_changed").groupBy("period_date")
-            .agg(F.min(F.col("_gone").cast("int")).alias("_gone")).collect())
-    months = [r["period_date"] for r in rows]
-    vanished = any(r["_gone"] == 1 for r in rows)
-    return months, vanished
+def store_fact_from(headcount: DataFrame, hires: DataFrame, terminations: DataFrame,
+                    table: str = FACT_TABLE) -> DataFrame:
+    """Rebuild the stored fact in full from staged feeds.
+
+    Fingerprints are taken before the build: rows that arrive meanwhile make
+    their month count as changed at the next refresh.
+    """
+    marks = month_fingerprints(headcount, hires, terminations)
+    fact = employee_monthly(headcount, hires, terminations)
+    return publish(_sorted_fact(fact), PRODUCTION_LAYER, table, FACT_PART, fingerprints=marks)
 
 
 def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: DataFrame,
-                             terminations: DataFrame) -> DataFrame:
+                             terminations: DataFrame, table: str = FACT_TABLE) -> DataFrame:
     """Bring the stored fact up to date by rebuilding only the changed months.
 
     A month's fact rows depend only on that month's staged rows (leavers are
     placed from the same month's snapshot), so a changed month is rebuilt
-    from its own rows and replaces its partition as a whole.  When a stored
-    month has no staged rows any more, the fact is rewritten in full instead,
-    since a partition overwrite cannot empty a month; likewise when the
-    rows without a month changed.  Fingerprints are
-    written last: a run stopped before that simply redoes the same months.
+    from its own rows.  Rows without a month are a part like any other, and
+    months that no feed has any more are left out.  The new months and the
+    unchanged ones are published together, so a run that stops earlier
+    changes nothing and the next one does its work.
     """
-    current = month_fingerprints(headcount, hires, terminations)
-    months, vanished = changed_months(spark, current)
-    full = qualified(PRODUCTION_LAYER, FACT_TABLE)
-    # Rows without a reporting month are rare data faults; when they change,
-    # the fact is rewritten in full rather than through the NULL partition.
-    if vanished or None in months or not spark.catalog.tableExists(full):
-        fact = employee_monthly(headcount, hires, terminations)
-        materialize_model(_sorted_fact(fact), PRODUCTION_LAYER, FACT_TABLE, FACT_PARTITIONS)
-    elif months:
-        in_scope = F.col("period_date_clean").isin(*months)
-        fact = employee_monthly(headcount.filter(in_scope), hires.filter(in_scope),
-                                terminations.filter(in_scope))
-        replace_rows(_sorted_fact(fact), full, "dynamic")
-    if months or vanished:
-        materialize_model(current, PRODUCTION_LAYER, FINGERPRINT_TABLE)
-    log.info("employee_monthly refresh rebuilt %d month(s)", len(months))
-    return spark.table(full).select(*employee_monthly_columns())
-
-
-def employee_monthly_columns() -> list[str]:
-    from peoplemart.operators.fact import FACT_COLUMNS
-    return list(FACT_COLUMNS)
-
-
-def incremental_employee_monthly(spark: SparkSession, source_dir: str,
-                                 as_of: dt.date | None = None) -> DataFrame:
-    inputs = RunInputs(spark, source_dir, as_of)
-    return refresh_employee_monthly(spark, inputs.headcount(), inputs.hires(), inputs.terminations())
+    marks = month_fingerprints(headcount, hires, terminations)
+    stored = published_parts(spark, PRODUCTION_LAYER, table)
+    same = {month: part for month, part in stored.items() if marks.get(month) == part[1]}
+    changed = sorted(set(marks) - set(same))
+    log.info("employee_monthly refresh rebuilds %d month(s)", len(changed))
+
+    in_scope = part_key("period_date_clean").isin(changed)
+    fact = employee_monthly(headcount.filter(in_scope), hires.filter(in_scope), terminations.filter(in_scope))
+    if not changed and set(same) == set(stored):
+        return read_parts(spark, stored, fact.schema)
+    return publish(_sorted_fact(fact), PRODUCTION_LAYER, table, FACT_PART, keep=same,
+                   fingerprints={month: marks[month] for month in changed})
 
 
 def run_data_checks(inputs: RunInputs, fact: DataFrame, report: DataFrame,
@@ -147,6 +107,9 @@ def run_data_checks(inputs: RunInputs, fact: DataFrame, report: DataFrame,
     """Run the HR data checks, log each result, and optionally fail the run."""
     summary = quality.data_quality_summary(inputs.raw("source_terminations"), fact,
                                            inputs.terminations(), report).collect()
+    for name, staged in (("trainings", inputs.trainings()), ("surveys", inputs.surveys())):
+        missing = staged.filter(F.col("employee_id").isNull()).count()
+        log.info("staged %s: %d row(s) without an employee", name, missing)
     failed = [r for r in summary if not r["passed"]]
     for r in summary:
         level = logging.INFO if r["passed"] else logging.WARNING
@@ -161,18 +124,17 @@ def daily_hr_refresh(spark: SparkSession, source_dir: str, as_of: dt.date | None
     """Full daily rebuild: the fact, the turnover mart and the attrition report
     as stored tables, then the data checks.
 
-    Each table is replaced in full, so a rerun after a stop rebuilds the same
-    three tables.  Checks run on the stored tables after the writes; failures
-    are reported (and raise only with ``fail_on_error``), never repaired.
+    Each table is rebuilt in full, so a rerun after a stop builds the same
+    three tables.  Checks run on the stored tables after the writes, and on
+    the staged feeds, trainings and surveys included; failures are reported
+    (and raise only with ``fail_on_error``), never repaired.
     Returns the number of rows stored per table.
     """
     inputs = RunInputs(spark, source_dir, as_of)
     fact = store_fact(inputs)
-    mart = materialize_model(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
-    report = materialize_model(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
+    mart = publish(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
+    report = publish(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
     counts = [(FACT_TABLE, fact.count()), (TURNOVER_TABLE, mart.count()),
               (ATTRITION_TABLE, report.count())]
     run_data_checks(inputs, fact, report, fail_on_error)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-

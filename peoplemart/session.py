@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
-# The run date used when a caller does not give one.  The saved extracts were
-# cut in mid-December 2025, so months after 2025-12 are future months.
-DEFAULT_AS_OF = dt.date(2025, 12, 15)
-
-# Batch load time stamped on loaded rows when a caller does not give one.
-DEFAULT_LOAD_TIME = dt.datetime(2025, 12, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
-
+# Fixes the run date for jobs that are given none, so that saved extracts can
+# be processed again as of the day they were cut.
+AS_OF_VARIABLE = "PEOPLEMART_AS_OF"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -66,10 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def as_date(value: dt.date | str | None) -> dt.date:
-    """Normalise an ``as_of`` argument to a date."""
-    if value is None:
-        return DEFAULT_AS_OF
+def as_date(value: dt.date | str | None = None) -> dt.date:
+    """The run date: what a caller gives, else ``PEOPLEMART_AS_OF``, else today (UTC)."""
+    value = value or os.environ.get(AS_OF_VARIABLE) or dt.datetime.now(dt.timezone.utc)
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -77,6 +73,15 @@ def as_date(value: dt.date | str | None) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def load_time(value: dt.datetime | None = None) -> dt.datetime:
+    """The time stamped on loaded rows: what a caller gives, else the start of a fixed run date, else now."""
+    if value is not None:
+        return value
+    if os.environ.get(AS_OF_VARIABLE):
+        return dt.datetime.combine(as_date(), dt.time(0), tzinfo=dt.timezone.utc)
+    return dt.datetime.now(dt.timezone.utc)
+
+
 def settle(df):
     """Compute a small intermediate result once for several consumers.
 

@@ -1,0 +1,85 @@
+"""Stored models that readers and writers can share: built aside, published last.
+
+Every build writes new folders and never touches old ones.  It becomes
+visible through one small record that names the folder of every part, so a
+reader sees a whole build, old or new, and keeps its files while others
+build.  A build that stops partway leaves no record and changes nothing.
+Folders of older builds stay until someone removes them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from peoplemart.session import warehouse_root
+
+PART = "_part"
+NO_PART = "__none__"
+_RECORD = "published timestamp, build string, part string, folder string, fingerprint string"
+
+
+def _root(spark: SparkSession, layer: str, name: str) -> str:
+    return f"{warehouse_root(spark)}/{layer}.db/{name}"
+
+
+def part_key(column: str) -> Column:
+    """The name of the part that rows with this value belong to."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NO_PART))
+
+
+def published_parts(spark: SparkSession, layer: str, name: str) -> dict[str, tuple[str, str]]:
+    """Folder and fingerprint of each part of the latest build; empty before the first."""
+    folder = f"{_root(spark, layer, name)}/records"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return {}
+    records = spark.read.schema(_RECORD).parquet(folder)
+    latest = records.agg(F.max(F.struct("published", "build")).alias("latest")).first()["latest"]
+    if latest is None:
+        return {}
+    return {r["part"]: (r["folder"], r["fingerprint"])
+            for r in records.filter(F.col("build") == latest["build"]).collect()}
+
+
+def publish(df: DataFrame, layer: str, name: str, part_by: str | None = None,
+            keep: Mapping[str, tuple[str, str]] | None = None,
+            fingerprints: Mapping[str, str] | None = None) -> DataFrame:
+    """Store ``df`` as a new build of a model and return the model's rows.
+
+    With ``part_by`` each value of that column is a part with a folder of its
+    own.  ``keep`` names parts of an earlier build that go on unchanged, and
+    ``fingerprints`` what each new part was built from.  Parts that are in
+    neither are gone.
+    """
+    spark, build = df.sparkSession, uuid.uuid4().hex
+    folder = f"{_root(spark, layer, name)}/builds/{build}"
+    if part_by:
+        df.withColumn(PART, part_key(part_by)).write.partitionBy(PART).parquet(folder)
+        written = [r[0] for r in spark.read.schema(f"{PART} string").parquet(folder).distinct().collect()]
+        new = {part: f"{folder}/{PART}={part}" for part in written}
+    else:
+        df.write.parquet(folder)
+        new = {NO_PART: folder}
+    known = fingerprints or {}
+    parts = {**(keep or {}), **{part: (at, known.get(part, "")) for part, at in new.items()}}
+    parts |= {part: ("", mark) for part, mark in known.items() if part not in parts}
+    now = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(now, build, part, at, mark) for part, (at, mark) in parts.items()], _RECORD) \
+        .coalesce(1).write.parquet(f"{_root(spark, layer, name)}/records/record={build}")
+    return read_parts(spark, parts, df.schema)
+
+
+def read_parts(spark: SparkSession, parts: Mapping[str, tuple[str, str]], schema: T.StructType) -> DataFrame:
+    folders = sorted({folder for folder, _ in parts.values() if folder})
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_published(spark: SparkSession, layer: str, name: str, schema: T.StructType) -> DataFrame:
+    """The rows of a model's latest build."""
+    return read_parts(spark, published_parts(spark, layer, name), schema)

@@ -33,6 +33,9 @@ def ensure_stream_tables(spark: SparkSession, table: str, ledger_table: str) ->
     """Create the target table and the file ledger if they do not exist."""
     layer, name = table.split(".", 1)
     ensure_table(spark, layer, name, stream_table_schema(), [LOAD_BATCH])
+    if LOAD_BATCH not in spark.table(table).columns:
+        # A batch replaces its own partition; without one it would replace the table.
+        raise ValueError(f"{table} has no column {LOAD_BATCH}; stream into a table of its own")
     llayer, lname = ledger_table.split(".", 1)
     lschema = T.StructType([T.StructField("feed_id", T.LongType()),
                             T.StructField("file_name", T.StringType()),

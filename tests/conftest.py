@@ -8,6 +8,10 @@ sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 
 
+# The test tables were cut in mid-December 2025.
+os.environ["PEOPLEMART_AS_OF"] = "2025-12-15"
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     root = os.environ.get("TEST_DATA_DIR")

@@ -1,0 +1,77 @@
+"""Stored models: builds that run side by side, stop partway, or replace single months."""
+
+import os
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import functions as F
+
+from peoplemart.plans import hr_jobs, refresh
+from peoplemart.plans.inputs import RunInputs
+from peoplemart.sources.published import publish, published_parts, read_published
+
+
+def rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def staged(inputs):
+    return inputs.headcount(), inputs.hires(), inputs.terminations()
+
+
+def test_a_reader_keeps_its_build_while_another_is_published(spark):
+    old = publish(spark.range(3), "test", "numbers")
+    publish(spark.range(3, 9), "test", "numbers")
+    assert old.count() == 3
+    assert read_published(spark, "test", "numbers", old.schema).count() == 6
+
+
+def test_jobs_side_by_side(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    with ThreadPoolExecutor(4) as pool:
+        jobs = [pool.submit(lambda job=job: job(spark, folder).count()) for job in
+                (hr_jobs.employee_monthly, hr_jobs.attrition_report, hr_jobs.turnover_mart) * 2]
+        counts = [job.result() for job in jobs]
+    assert counts[:3] == counts[3:] and all(counts)
+
+
+def test_refresh_replaces_changed_months_only(spark, data_dir):
+    headcount, hires, terminations = staged(RunInputs(spark, os.path.join(data_dir, "sf0.001")))
+    month = headcount.agg(F.max("period_date_clean")).first()[0]
+    older = headcount.filter(F.col("period_date_clean") != F.lit(month))
+    refresh.store_fact_from(older, hires, terminations, "fact_months")
+    before = published_parts(spark, "production", "fact_months")
+    fact = refresh.refresh_employee_monthly(spark, headcount, hires, terminations, "fact_months")
+    after = published_parts(spark, "production", "fact_months")
+    assert {m for m in after if after[m] != before.get(m)} == {str(month)}
+    assert rows(fact) == rows(RunInputs(spark, os.path.join(data_dir, "sf0.001")).fact())
+
+
+def test_a_build_that_stops_changes_nothing(spark, data_dir):
+    headcount, hires, terminations = staged(RunInputs(spark, os.path.join(data_dir, "sf0.001")))
+    first = refresh.store_fact_from(headcount.limit(0), hires, terminations, "fact_stopped")
+    before = published_parts(spark, "production", "fact_stopped")
+    broken = headcount.withColumn("region", F.raise_error(F.lit("stopped for the test")).cast("string"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        refresh.refresh_employee_monthly(spark, broken, hires, terminations, "fact_stopped")
+    assert published_parts(spark, "production", "fact_stopped") == before
+    assert first.count() > 0
+    fact = refresh.refresh_employee_monthly(spark, headcount, hires, terminations, "fact_stopped")
+    assert rows(fact) == rows(RunInputs(spark, os.path.join(data_dir, "sf0.001")).fact())
+
+
+def test_run_date_defaults_to_today(monkeypatch):
+    import datetime as dt
+
+    from peoplemart.session import as_date
+    monkeypatch.delenv("PEOPLEMART_AS_OF")
+    assert as_date() == dt.datetime.now(dt.timezone.utc).date()
+
+
+@pytest.mark.parametrize("body, valid", [
+    ('{"a":1}', True), (' [1] ', True), ("null", True), ('{"a":1}] junk', False), ('{"a":1}}', False),
+    ("{'a':1}", False), ('{"a":"x\ny"}', False), ('{"a":NaN}', False), ('{"a":1}{"b":2}', False),
+    ('{"a":1', False), ("", False), (None, False)])
+def test_single_json_value(spark, body, valid):
+    from peoplemart.functions.json import is_single_json_value
+    assert spark.createDataFrame([(body,)], "body string").select(is_single_json_value("body")).first()[0] is valid
