@@ -106,6 +106,8 @@ def fit_forest(sample: np.ndarray, neighbours: int = NEIGHBOURS, trees: int = TR
             parts[2 * node + 1] = members[sides <= offsets[tree, node]]
             parts[2 * node + 2] = members[sides > offsets[tree, node]]
     forest = Forest(planes, offsets, trees * (inner + 1))
+    if len(sample) < 2:
+        return forest
 
     queries = np.arange(min(200, len(sample)))
     scores = sample[queries] @ sample.T
@@ -117,8 +119,7 @@ def fit_forest(sample: np.ndarray, neighbours: int = NEIGHBOURS, trees: int = TR
         ranks[query, order] = np.arange(len(order))
     needed = np.sort(np.take_along_axis(ranks, leaves[best].reshape(len(queries), -1), 1)
                      .reshape(len(queries), -1, trees).min(axis=2), axis=None)
-    if len(needed):
-        forest.visits = int(needed[min(len(needed) - 1, int(target * len(needed)))]) + 1
+    forest.visits = int(needed[min(len(needed) - 1, int(target * len(needed)))]) + 1
     return forest
 
 
