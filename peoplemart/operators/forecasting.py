@@ -7,7 +7,7 @@ and are fitted with Spark's own regression aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peoplemart.functions.dates import month_index
@@ -29,32 +29,58 @@ def reported_months(fact: DataFrame, through) -> DataFrame:
     return fact.filter(F.col("period_date").isNotNull() & (F.col("period_date") <= F.lit(through)))
 
 
-def headcount_forecast(fact: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Linear-trend forecast of ending headcount per region.
-
-    Per region, an ordinary least-squares line of ending headcount on the
-    calendar month index is fitted over all its months and
-    extended ``horizon`` months past its last month; forecasts are floored
-    at zero.  A region with a single month is forecast flat.
-    """
-    series = (headcount_by(fact, "region")
-              .withColumn("x", month_index("period_start").cast("double")))
-    fit = series.groupBy("region").agg(
-        F.regr_slope("ending_headcount", "x").alias("slope"),
-        F.regr_intercept("ending_headcount", "x").alias("intercept"),
+def _fitted(series: DataFrame) -> DataFrame:
+    """Per region a least-squares line of ending headcount on the calendar month."""
+    x = month_index("period_start").cast("double")
+    return series.groupBy("region").agg(
+        F.regr_slope("ending_headcount", x).alias("slope"),
+        F.regr_intercept("ending_headcount", x).alias("intercept"),
         F.max("period_start").alias("last_period"),
         F.max_by("ending_headcount", "period_start").alias("last_headcount"),
         F.count(F.lit(1)).alias("history_months"))
-    future = _future_months(fit, horizon)
+
+
+def _trend() -> Column:
+    """The fitted line at ``period_start``, not below zero; flat after a single month."""
     x = month_index("period_start").cast("double")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * x,
-                       F.col("last_headcount").cast("double"))
-    return future.select(
-        "region", "period_start", F.col("months_ahead").cast("int"),
-        F.greatest(trend, F.lit(0.0)).alias("forecast_headcount"),
+    line = F.coalesce(F.col("intercept") + F.col("slope") * x, F.col("last_headcount").cast("double"))
+    return F.when(line.isNotNull(), F.greatest(line, F.lit(0.0)))
+
+
+def headcount_forecast(fact: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Linear-trend forecast of ending headcount per region, ``horizon`` months past its last.
+
+    The line is fitted over all of a region's months.
+    """
+    return _future_months(_fitted(headcount_by(fact, "region")), horizon).select(
+        "region", "period_start", F.col("months_ahead").cast("int"), _trend().alias("forecast_headcount"),
         F.col("last_headcount").cast("bigint"), F.col("history_months").cast("int"))
 
 
+def headcount_forecast_backtest(fact: DataFrame, held_out: int = 6) -> DataFrame:
+    """Errors of the forecast for the latest ``held_out`` months, fitted on the months before them.
+
+    Every region has a row for each of these months; a region without any
+    earlier month has no forecast.
+    """
+    series = headcount_by(fact, "region")
+    months = [r[0] for r in series.select("period_start").distinct().orderBy(F.desc("period_start"))
+              .limit(held_out).collect()]
+    recent = F.col("period_start").isin(months)
+    frame = series.select("region").distinct().withColumn(
+        "period_start", F.explode(F.array(*[F.lit(m) for m in months]).cast("array<date>")))
+    fit = _fitted(series.filter(~recent)).withColumnRenamed("region", "_region")
+    actual = series.filter(recent).select(F.col("region").alias("_of"), F.col("period_start").alias("_at"),
+                                          "ending_headcount")
+    rows = (frame.join(fit, F.col("region").eqNullSafe(F.col("_region")), "left")
+            .join(actual, F.col("region").eqNullSafe(F.col("_of")) & (F.col("period_start") == F.col("_at")), "left")
+            .select("region", "period_start",
+                    F.coalesce("ending_headcount", F.lit(0)).cast("bigint").alias("actual_headcount"),
+                    _trend().alias("forecast_headcount"))
+            .withColumn("error", F.col("forecast_headcount") - F.col("actual_headcount")))
+    return rows.withColumn("mean_abs_error", F.avg(F.abs("error")).over(Window.partitionBy("region")))
+
+
 def monthly_flows(fact: DataFrame) -> DataFrame:
     """Per region and month: ending headcount, hires placed by their same-month
     snapshot region, and leavers, all distinct employees."""

@@ -3,7 +3,9 @@ given to ``spark-submit``).
 
     python -m peoplemart.plans.cli refresh --source DIR [--as-of 2025-12-15] [--fail-on-check]
     python -m peoplemart.plans.cli checks  --source DIR [--as-of 2025-12-15]
+    python -m peoplemart.plans.cli load    --source DIR --table raw.source_terminations
 
+``load`` replaces the table with the records of all JSON export files in DIR.
 ``refresh`` rebuilds the fact and both reports as stored tables and then runs
 the data checks; ``checks`` only runs the checks.  A failing check makes the
 process exit with status 1 (for ``refresh`` only with ``--fail-on-check``), so
@@ -17,20 +19,24 @@ import logging
 import sys
 
 from peoplemart.operators import attrition, quality
-from peoplemart.plans import refresh
+from peoplemart.plans import loads, refresh
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="peoplemart")
-    parser.add_argument("command", choices=["refresh", "checks"])
+    parser.add_argument("command", choices=["refresh", "checks", "load"])
     parser.add_argument("--source", required=True, help="folder holding the raw tables")
+    parser.add_argument("--table", default="raw.source_terminations", help="table that ``load`` replaces")
     parser.add_argument("--as-of", default=None, help="run date, yyyy-mm-dd")
     parser.add_argument("--fail-on-check", action="store_true")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     spark = build_session("peoplemart-" + args.command)
+    if args.command == "load":
+        loads.load_termination_files(spark, args.source, args.table)
+        return 0
     if args.command == "refresh":
         try:
             refresh.daily_hr_refresh(spark, args.source, args.as_of,

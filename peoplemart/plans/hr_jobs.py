@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.operators import attrition, fact as fact_ops, forecasting, quality, surveys, turnover, workforce
+from peoplemart.operators import attrition, fact as fact_ops, forecasting, people_reports, quality, surveys, turnover, workforce
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.plans.refresh import (ATTRITION_TABLE, TURNOVER_TABLE, refresh_employee_monthly,
                                      store_fact)
@@ -344,3 +344,29 @@ def attrition_risk_model(spark: SparkSession, source_dir: str,
 def internal_moves(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Employees changing region, job or manager per month."""
     return workforce.internal_moves(RunInputs(spark, source_dir, as_of).headcount())
+
+
+def headcount_forecast_backtest(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return forecasting.headcount_forecast_backtest(forecasting.reported_months(inputs.fact(), inputs.as_of))
+
+
+def training_completion_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people_reports.training_completion_summary(RunInputs(spark, source_dir).raw("source_trainings"))
+
+
+def hire_cohort_retention(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return people_reports.hire_cohort_retention(inputs.hires(), inputs.headcount(), inputs.as_of)
+
+
+def manager_turnover(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return people_reports.manager_turnover(inputs.headcount(), inputs.terminations(), inputs.as_of)
+
+
+def exec_leader_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Build and store the leaders' scorecard."""
+    inputs = RunInputs(spark, source_dir, as_of)
+    card = people_reports.exec_leader_scorecard(inputs.fact(), inputs.trainings(), inputs.surveys(), inputs.as_of)
+    return publish(card, PRODUCTION_LAYER, "exec_leader_scorecard")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from peoplemart.operators import feeds
 from peoplemart.session import checkpoint_root, load_time
+from peoplemart.sources.payloads import read_json_documents
 from peoplemart.sources.sinks import (ensure_table, overwrite_existing_table, replace_rows,
                                       table_columns)
 
@@ -54,6 +55,17 @@ def load_termination_feeds(feed_rows: DataFrame, table: str, at: dt.datetime | N
     return loaded
 
 
+def load_termination_files(spark: SparkSession, folder: str, table: str, at: dt.datetime | None = None,
+                           allow_empty: bool = False, quarantine_table: str | None = None) -> int:
+    """Replace the existing raw terminations table with the records of all JSON files in a folder.
+
+    Bad files are quarantined with their path.  Returns the number of rows loaded.
+    """
+    files = read_json_documents(spark, folder).select(
+        F.xxhash64("file_name").alias("feed_id"), "file_name", F.lit(None).cast("timestamp").alias("received_at"), "body")
+    return load_termination_feeds(files, table, at, allow_empty, quarantine_table)
+
+
 def keyed_records(feed_rows: DataFrame) -> DataFrame:
     """Feed records as raw-table rows that also carry received_at, feed_id and position."""
     rec = feeds.termination_feed_records(feed_rows)

@@ -40,8 +40,8 @@ def read_json_documents(spark, path: str, id_column: str = "file_name") -> DataF
     """Saved JSON files as one (file name, body) row per file.
 
     Each file is read whole, so a document spread over many lines stays one
-    body; the work spreads over files, and the rows feed the same parsers
-    as a table of saved bodies.
+    body and an empty file is an empty body; the work spreads over files, and
+    the rows feed the same parsers as a table of saved bodies.
     """
-    return (spark.read.text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias(id_column), F.col("value").alias("body")))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.col("path").alias(id_column), F.decode("content", "UTF-8").alias("body"))
