@@ -44,4 +44,11 @@ def read_json_documents(spark, path: str, id_column: str = "file_name") -> DataF
     the rows feed the same parsers as a table of saved bodies.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select(F.col("path").alias(id_column), F.decode("content", "UTF-8").alias("body"))
+    bodies = files.select(F.col("_metadata.file_path").alias(id_column), F.decode("content", "UTF-8").alias("body"))
+    # Spark's scans leave out empty files, so those come from the list of files.
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], f"{id_column} string")
+    # The two write the slashes after the scheme differently.
+    place = F.regexp_replace(id_column, "^([^:/]+):/+", "$1:/").alias("_place")
+    empty = (listed.select(id_column, place).join(bodies.select(place), "_place", "left_anti")
+             .select(id_column, F.lit("").alias("body")))
+    return bodies.unionByName(empty)

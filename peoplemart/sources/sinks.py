@@ -1,11 +1,8 @@
-"""Stored tables: layer databases in the catalog, written as Parquet.
-
-Layers are catalog databases (``staging``, ``production``, ``shareable``,
-``raw``).  Each stored table is an external Parquet table placed where the
-warehouse would put a managed one, so a new session can re-attach to the
-data of an earlier run instead of failing on an existing folder.  Writes go
-through ``insertInto``, which matches columns by position, so every write
-first selects the table's own column order.
+"""Raw tables in the catalog, written as Parquet by the loaders.
+
+Each is an external table placed where the warehouse would put a managed
+one, so a new session can attach to the data of an earlier run instead of
+failing on an existing folder.  Columns are matched by name.
 """
 
 from __future__ import annotations
@@ -104,20 +101,3 @@ def overwrite_existing_table(df: DataFrame, full_name: str, allow_empty: bool =
     batch.write.insertInto(full_name, overwrite=True)
     spark.catalog.refreshTable(full_name)
     return int(seen.get["rows"])
-
-
-def materialize_model(df: DataFrame, layer: str, name: str,
-                      partition_by: list[str] | None = None) -> DataFrame:
-    """Rebuild a model as a stored table in its layer and return the stored rows.
-
-    The previous contents are replaced in full.  The returned DataFrame reads
-    the stored table, in the model's own column order.
-    """
-    spark = df.sparkSession
-    full = ensure_table(spark, layer, name, df.schema, partition_by)
-    cols = table_columns(spark, full)
-    if sorted(cols) != sorted(df.columns):
-        raise ValueError(f"{full} has columns {cols}, the model has {df.columns}")
-    # A full rebuild replaces every partition, including months that vanished.
-    replace_rows(df, full, "static")
-    return spark.table(full).select(*df.columns)

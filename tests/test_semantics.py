@@ -212,10 +212,12 @@ def test_json_files_read_whole(spark, tmp_path):
     # Made-up export files for the test: one spread over several lines, one empty object.
     (tmp_path / "a.json").write_text('{"data": [\n {"employee": {"employee_id": "7"}},\n {}\n]}\n')
     (tmp_path / "b.json").write_text('{}')
+    (tmp_path / "no text é.json").write_text("")
     docs = read_json_documents(spark, str(tmp_path)).withColumn("feed_id", F.lit(1).cast("bigint")) \
         .withColumn("received_at", F.current_timestamp())
     recs = feeds.termination_feed_records(docs).collect()
     assert sorted((r["position"], r["employee_id"]) for r in recs) == [(1, "7"), (2, None)]
+    assert [r["body_chars"] for r in feeds.quarantined_feeds(docs).collect()] == [0]
 
 
 def test_leave_labels_match_brute_force(spark):
