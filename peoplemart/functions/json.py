@@ -28,6 +28,22 @@ def is_single_json_value(body: Column | str) -> Column:
     return F.coalesce((F.size(elements) == 1) & (value.isNotNull() | (F.btrim(b) == "null")), F.lit(False))
 
 
+def quote_numbers(body: Column | str) -> Column:
+    """A valid JSON text with every number turned into a string of the same characters.
+
+    Spark's JSON reader writes numbers anew when it reads them as text, so
+    1.50 would become 1.5.  Raw control characters cannot occur in valid
+    JSON, which leaves them free as markers: two stand for escapes, so that a
+    string ends at the next quote, and one encloses each number.
+    """
+    slashes, quote, mark = (F.lit(chr(n)) for n in (2, 3, 1))
+    plain = F.replace(F.replace(_col(body), F.lit("\\\\"), slashes), F.lit('\\"'), quote)
+    # Each match is a whole string, which leaves an empty pair of marks, or a number between them.
+    marked = F.regexp_replace(plain, '("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\x01$2\x01")
+    quoted = F.replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), mark, F.lit('"'))
+    return F.replace(F.replace(quoted, quote, F.lit('\\"')), slashes, F.lit("\\\\"))
+
+
 def json_kind(body: Column | str) -> Column:
     """'object', 'array' or 'scalar' for a valid document, from its first token."""
     first = F.regexp_extract(_col(body), r"^[ \t\r\n]*(.)", 1)

@@ -41,7 +41,7 @@ RAW_COLUMNS = tuple(f.name for f in SOURCE_TERMINATIONS.fields)
 def termination_feed_records(feeds: DataFrame) -> DataFrame:
     """One text row per record of every parsable export, with feed and position."""
     docs = parse_object_bodies(feeds.select("feed_id", "file_name", "received_at", "body"),
-                               TERMINATION_EXPORT)
+                               TERMINATION_EXPORT, number_text=True)
     records = explode_positions(docs.select("feed_id", "file_name", "received_at",
                                             F.col("doc.data").alias("data")), "data", "record")
     return records.select(

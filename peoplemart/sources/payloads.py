@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peoplemart.functions.json import is_json_array, is_json_object
+from peoplemart.functions.json import is_json_array, is_json_object, quote_numbers
 
 
 def parse_object_bodies(df: DataFrame, schema: T.StructType, body: str = "body",
-                        out: str = "doc") -> DataFrame:
-    """Rows whose body is one valid JSON object, with the decoded struct in ``out``."""
-    return df.filter(is_json_object(body)).withColumn(out, F.from_json(F.col(body), schema))
+                        out: str = "doc", number_text: bool = False) -> DataFrame:
+    """Rows whose body is one valid JSON object, with the decoded struct in ``out``.
+
+    With ``number_text`` numbers read into text fields keep the characters they were written with.
+    """
+    text = quote_numbers(body) if number_text else F.col(body)
+    return df.filter(is_json_object(body)).withColumn(out, F.from_json(text, schema))
 
 
 def parse_array_bodies(df: DataFrame, schema: T.ArrayType, body: str = "body",

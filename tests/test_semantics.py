@@ -220,6 +220,17 @@ def test_json_files_read_whole(spark, tmp_path):
     assert [r["body_chars"] for r in feeds.quarantined_feeds(docs).collect()] == [0]
 
 
+def test_number_text_is_kept(spark):
+    from peoplemart.operators import feeds
+    # Made-up export: numbers in text fields, and number-like text within strings and next to escapes.
+    body = (r'{"data": [{"employee": {"employee_id": 1.50, "is_contractor": true, "job": {"name": "a \" 1.50 \\", '
+            r'"code": -1e3}}, "org": {"exec_leader": "7", "l1_from_top_leader": 12345678901234567890.10}}]}')
+    rows = spark.createDataFrame([(1, "f", None, body)], "feed_id long, file_name string, received_at timestamp, body string")
+    got = feeds.termination_feed_records(rows).first()
+    assert (got["employee_id"], got["is_contractor"], got["job_name"], got["job_name_code"], got["exec_leader"],
+            got["l1_from_top_leader"]) == ("1.50", "true", 'a " 1.50 \\', "-1e3", "7", "12345678901234567890.10")
+
+
 def test_leave_labels_match_brute_force(spark):
     from peoplemart.operators import risk
     months = [D(2025, m, 1) for m in range(1, 9)]
