@@ -82,22 +82,31 @@ def headcount_forecast_backtest(fact: DataFrame, held_out: int = 6) -> DataFrame
 
 
 def monthly_flows(fact: DataFrame) -> DataFrame:
-    """Per region and month: ending headcount, hires placed by their same-month
-    snapshot region, and leavers, all distinct employees."""
-    hc = fact.filter(F.col("metric") == METRIC_HEADCOUNT)
-    regions = hc.select("employee_id", "period_date", "region").distinct()
-    hires = (fact.filter((F.col("metric") == METRIC_HIRES) & F.col("employee_id").isNotNull())
-             .select("employee_id", "period_date").distinct()
-             .join(regions, ["employee_id", "period_date"])
-             .groupBy("period_date", "region").agg(F.count(F.lit(1)).alias("hires")))
-    leavers = (fact.filter(F.col("metric") == METRIC_TERMINATIONS)
-               .groupBy("period_date", "region")
-               .agg(F.count_distinct("employee_id").alias("leavers")))
-    ending = hc.groupBy("period_date", "region").agg(
-        F.count_distinct("employee_id").alias("ending_headcount"))
-    keys = ["period_date", "region"]
-    out = ending.join(hires, keys, "left").join(leavers, keys, "left")
-    return out.fillna(0, subset=["hires", "leavers"]).filter(F.col("period_date").isNotNull())
+    """Per region and month with a snapshot: ending headcount, hires and leavers, all distinct employees.
+
+    Hires count in the region of the same month's snapshot.  Leavers count in
+    the region of their latest snapshot up to the month; one who was never in
+    a snapshot was never part of a headcount and is no loss to it.
+    """
+    def has(metric):
+        return F.col("metric") == metric
+
+    months = (fact.filter(F.col("employee_id").isNotNull() & F.col("period_date").isNotNull())
+              .groupBy("employee_id", "period_date")
+              .agg(F.collect_set(F.when(has(METRIC_HEADCOUNT), F.struct("region"))).alias("_places"),
+                   F.max(has(METRIC_HIRES).cast("int")).alias("_hired"),
+                   F.max(has(METRIC_TERMINATIONS).cast("int")).alias("_left")))
+    present = F.size("_places") > 0
+    so_far = Window.partitionBy("employee_id").orderBy("period_date")
+    known = F.last(F.when(present, F.col("_places")), ignorenulls=True).over(so_far)
+    placed = (months.select("period_date", "_hired", "_left", present.cast("int").alias("_present"),
+                            known.alias("_known"))
+              .filter((F.col("_present") == 1) | (F.col("_left") == 1))
+              .select("*", F.explode("_known").alias("_place")))
+    return (placed.groupBy("period_date", F.col("_place.region").alias("region"))
+            .agg(F.sum("_present").alias("ending_headcount"),
+                 F.sum(F.col("_present") * F.col("_hired")).alias("hires"), F.sum("_left").alias("leavers"))
+            .filter(F.col("ending_headcount") > 0))
 
 
 def headcount_projection(fact: DataFrame, horizon: int = DEFAULT_HORIZON,
