@@ -103,12 +103,12 @@ def leavers_without_snapshot(terminations: DataFrame, headcount: DataFrame) -> D
             .distinct())
 
 
-def employee_monthly(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
-    """Stack the three staged feeds into the 18-column fact, distinct over all columns.
+def _feed_rows(headcount: DataFrame, hires: DataFrame,
+               terminations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three staged feeds on the fact's columns, repeats included.
 
     Hires carry no region or state.  The leaver's is_contractor and leader
-    columns are the termination row's own.  Repeats within a feed are removed
-    once, by the final distinct.
+    columns are the termination row's own.
     """
     common = {"employee_id": "employee_id", "period_date": "period_date_clean",
               "beg_of_quarter": "beg_of_quarter", "job_name": "job_name_clean",
@@ -122,4 +122,21 @@ def employee_monthly(headcount: DataFrame, hires: DataFrame, terminations: DataF
                       "termination_type": "termination_type",
                       "termination_reason": "termination_reason",
                       "region": "region", "state": "state"})
+    return hc, hi, te
+
+
+def employee_monthly(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
+    """Stack the three staged feeds into the 18-column fact, distinct over all columns."""
+    hc, hi, te = _feed_rows(headcount, hires, terminations)
     return hc.unionByName(hi).unionByName(te).distinct()
+
+
+def countable_rows(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
+    """The fact's rows for reports that count employees, with repeated snapshots and hires left in.
+
+    Such reports count distinct employees, so only terminations, which are
+    also counted by row, need their repeats removed.  The snapshot, by far
+    the largest feed, is then read in just the columns a report uses.
+    """
+    hc, hi, te = _feed_rows(headcount, hires, terminations)
+    return hc.unionByName(hi).unionByName(te.distinct())

@@ -91,13 +91,12 @@ def headcount_without_hire(headcount: DataFrame, hires: DataFrame) -> DataFrame:
 
 def quarterly_headcount_snapshot(fact: DataFrame) -> DataFrame:
     """Distinct headcount by region and job at each quarter's latest reported month."""
-    hc = fact.filter(F.col("metric") == METRIC_HEADCOUNT)
-    closing = (hc.groupBy(F.col("beg_of_quarter").alias("quarter_start"))
-               .agg(F.max("period_date").alias("closing_month")))
-    rows = hc.join(closing, (hc["beg_of_quarter"].eqNullSafe(closing["quarter_start"]))
-                   & (hc["period_date"] == closing["closing_month"]))
-    return (rows.groupBy("quarter_start", "closing_month", "region", "job_name")
-            .agg(F.count_distinct("employee_id").alias("headcount"))
+    monthly = (fact.filter(F.col("metric") == METRIC_HEADCOUNT)
+               .groupBy(F.col("beg_of_quarter").alias("quarter_start"), "period_date", "region", "job_name")
+               .agg(F.count_distinct("employee_id").alias("headcount")))
+    latest = F.max("period_date").over(Window.partitionBy("quarter_start"))
+    return (monthly.withColumn("closing_month", latest)
+            .filter(F.col("period_date") == F.col("closing_month"))
             .select("quarter_start", "closing_month", "region", "job_name", "headcount"))
 
 
@@ -165,16 +164,28 @@ def span_of_control(headcount: DataFrame) -> DataFrame:
 
 
 def leader_headcount_rollup(headcount: DataFrame) -> DataFrame:
-    """Distinct headcount per month at each depth of the fixed leader hierarchy."""
-    p = F.col("period_date_clean").alias("period_start")
-    base = headcount.select(p, *LEADER_COLUMNS, "employee_id").distinct()
-    levels = [["period_start", *LEADER_COLUMNS[:k]] for k in range(len(LEADER_COLUMNS) + 1)]
-    agg = base.groupingSets(levels, "period_start", *LEADER_COLUMNS).agg(
-        F.count_distinct("employee_id").alias("headcount"),
-        *[F.grouping(c).alias(f"_g{i}") for i, c in enumerate(LEADER_COLUMNS)])
-    depth = sum((1 - F.col(f"_g{i}")) for i in range(len(LEADER_COLUMNS)))
-    return agg.select("period_start", depth.cast("int").alias("level"), *LEADER_COLUMNS,
-                      "headcount")
+    """Distinct headcount per month at each depth of the fixed leader hierarchy.
+
+    An employee's leader chains of a month are gathered once.  Their distinct
+    upper parts are then counted, which combines map-side, so employee rows
+    are shuffled a single time for all depths.
+    """
+    chains = (headcount.groupBy(F.col("period_date_clean").alias("period_start"), "employee_id")
+              .agg(F.collect_set(F.struct(*LEADER_COLUMNS)).alias("_chains")))
+
+    def upper_part(chain, depth):
+        return F.struct(F.lit(depth).alias("level"), *[
+            (chain[c] if i < depth else F.lit(None).cast("string")).alias(c)
+            for i, c in enumerate(LEADER_COLUMNS)])
+
+    def upper_parts(depth):
+        return F.array_distinct(F.transform("_chains", lambda chain: upper_part(chain, depth)))
+
+    parts = F.concat(*[upper_parts(depth) for depth in range(len(LEADER_COLUMNS) + 1)])
+    return (chains.select("period_start", "employee_id", F.explode(parts).alias("_part"))
+            .select("period_start", "employee_id", "_part.*")
+            .groupBy("period_start", "level", *LEADER_COLUMNS)
+            .agg(F.count("employee_id").alias("headcount")))
 
 
 def contractor_share(headcount: DataFrame) -> DataFrame:

@@ -78,43 +78,43 @@ def attrition_report(spark: SparkSession, source_dir: str, as_of: dt.date | None
     return store_attrition_report(current_fact(RunInputs(spark, source_dir, as_of)))
 
 
-def _fact(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> DataFrame:
-    return RunInputs(spark, source_dir, as_of).fact()
+def _countable(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> DataFrame:
+    return RunInputs(spark, source_dir, as_of).countable()
 
 
 def headcount_by_region(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return turnover.headcount_by_region(_fact(spark, source_dir, as_of))
+    return turnover.headcount_by_region(_countable(spark, source_dir, as_of))
 
 
 def approx_headcount_by_region(spark: SparkSession, source_dir: str,
                                as_of: dt.date | None = None) -> DataFrame:
-    return turnover.approx_headcount_by_region(_fact(spark, source_dir, as_of))
+    return turnover.approx_headcount_by_region(_countable(spark, source_dir, as_of))
 
 
 def headcount_with_totals(spark: SparkSession, source_dir: str,
                           as_of: dt.date | None = None) -> DataFrame:
-    return turnover.headcount_with_totals(turnover.headcount_by_region(_fact(spark, source_dir, as_of)))
+    return turnover.headcount_with_totals(turnover.headcount_by_region(_countable(spark, source_dir, as_of)))
 
 
 def rolling_avg_headcount(spark: SparkSession, source_dir: str,
                           as_of: dt.date | None = None) -> DataFrame:
-    base = turnover.headcount_by_region(_fact(spark, source_dir, as_of))
+    base = turnover.headcount_by_region(_countable(spark, source_dir, as_of))
     return turnover.rolling_avg_headcount(turnover.headcount_with_totals(base))
 
 
 def terminations_by_region_reason(spark: SparkSession, source_dir: str,
                                   as_of: dt.date | None = None) -> DataFrame:
-    return turnover.terminations_by_region_reason(_fact(spark, source_dir, as_of))
+    return turnover.terminations_by_region_reason(_countable(spark, source_dir, as_of))
 
 
 def terminations_cube(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return turnover.terminations_cube(
-        turnover.terminations_by_region_reason(_fact(spark, source_dir, as_of)))
+        turnover.terminations_by_region_reason(_countable(spark, source_dir, as_of)))
 
 
 def turnover_by_exec_leader(spark: SparkSession, source_dir: str,
                             as_of: dt.date | None = None) -> DataFrame:
-    return turnover.turnover_by_exec_leader(_fact(spark, source_dir, as_of))
+    return turnover.turnover_by_exec_leader(_countable(spark, source_dir, as_of))
 
 
 def termination_location(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -129,11 +129,11 @@ def leavers_without_snapshot(spark: SparkSession, source_dir: str,
 
 
 def attrition_by_job(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return attrition.attrition_by_job(_fact(spark, source_dir, as_of))
+    return attrition.attrition_by_job(_countable(spark, source_dir, as_of))
 
 
 def attrition_by_region(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return attrition.attrition_by_region(_fact(spark, source_dir, as_of))
+    return attrition.attrition_by_region(_countable(spark, source_dir, as_of))
 
 
 # --- data checks and profiles ---------------------------------------------
@@ -144,12 +144,12 @@ def check_terminations_not_null(spark: SparkSession, source_dir: str) -> DataFra
 
 def check_fact_employee_not_null(spark: SparkSession, source_dir: str,
                                  as_of: dt.date | None = None) -> DataFrame:
-    return quality.check_fact_employee_not_null(_fact(spark, source_dir, as_of))
+    return quality.check_fact_employee_not_null(RunInputs(spark, source_dir, as_of).fact())
 
 
 def check_fact_metric_values(spark: SparkSession, source_dir: str,
                              as_of: dt.date | None = None) -> DataFrame:
-    return quality.check_fact_metric_values(_fact(spark, source_dir, as_of))
+    return quality.check_fact_metric_values(RunInputs(spark, source_dir, as_of).fact())
 
 
 def check_staged_termination_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def check_staged_termination_key_unique(spark: SparkSession, source_dir: str) ->
 
 def check_attrition_duplicate_periods(spark: SparkSession, source_dir: str,
                                       as_of: dt.date | None = None) -> DataFrame:
-    report = attrition.attrition_report(_fact(spark, source_dir, as_of))
+    report = attrition.attrition_report(_countable(spark, source_dir, as_of))
     return quality.check_attrition_duplicate_periods(report)
 
 
@@ -221,7 +221,7 @@ def late_hire_entries(spark: SparkSession, source_dir: str, as_of: dt.date | Non
 
 def termination_reason_mix(spark: SparkSession, source_dir: str,
                            as_of: dt.date | None = None) -> DataFrame:
-    return workforce.termination_reason_mix(_fact(spark, source_dir, as_of))
+    return workforce.termination_reason_mix(_countable(spark, source_dir, as_of))
 
 
 def trainings_after_termination(spark: SparkSession, source_dir: str,
@@ -238,11 +238,11 @@ def headcount_without_hire(spark: SparkSession, source_dir: str,
 
 def quarterly_headcount_snapshot(spark: SparkSession, source_dir: str,
                                  as_of: dt.date | None = None) -> DataFrame:
-    return workforce.quarterly_headcount_snapshot(_fact(spark, source_dir, as_of))
+    return workforce.quarterly_headcount_snapshot(_countable(spark, source_dir, as_of))
 
 
 def headcount_movement(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return workforce.headcount_movement(_fact(spark, source_dir, as_of))
+    return workforce.headcount_movement(_countable(spark, source_dir, as_of))
 
 
 def tenure_at_termination(spark: SparkSession, source_dir: str,
@@ -317,7 +317,7 @@ def sample_survey_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _reported_fact(spark: SparkSession, source_dir: str, as_of: dt.date | None) -> DataFrame:
     inputs = RunInputs(spark, source_dir, as_of)
-    return forecasting.reported_months(inputs.fact(), inputs.as_of.replace(day=1))
+    return forecasting.reported_months(inputs.countable(), inputs.as_of.replace(day=1))
 
 
 def headcount_forecast(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -336,7 +336,7 @@ def attrition_risk_model(spark: SparkSession, source_dir: str,
     """Three-month leaving probability of each employee in the latest reported month."""
     from peoplemart.operators import risk
     inputs = RunInputs(spark, source_dir, as_of)
-    return risk.attrition_risk_scores(inputs.headcount(), inputs.terminations(),
+    return risk.attrition_risk_scores(inputs.headcount(), inputs.hires(), inputs.terminations(),
                                       inputs.trainings(), inputs.surveys(),
                                       inputs.as_of.replace(day=1))
 
@@ -348,7 +348,7 @@ def internal_moves(spark: SparkSession, source_dir: str, as_of: dt.date | None =
 
 def headcount_forecast_backtest(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     inputs = RunInputs(spark, source_dir, as_of)
-    return forecasting.headcount_forecast_backtest(forecasting.reported_months(inputs.fact(), inputs.as_of))
+    return forecasting.headcount_forecast_backtest(forecasting.reported_months(inputs.countable(), inputs.as_of))
 
 
 def training_completion_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from peoplemart.operators import staging
-from peoplemart.operators.fact import employee_monthly
+from peoplemart.operators.fact import countable_rows, employee_monthly
 from peoplemart.session import as_date
 from peoplemart.sources.tables import read_source
 
@@ -41,3 +41,7 @@ class RunInputs:
     def fact(self) -> DataFrame:
         """The monthly employee fact, built lazily (not stored)."""
         return employee_monthly(self.headcount(), self.hires(), self.terminations())
+
+    def countable(self) -> DataFrame:
+        """The fact's rows for reports that only count employees and termination rows."""
+        return countable_rows(self.headcount(), self.hires(), self.terminations())
