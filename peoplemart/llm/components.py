@@ -1,13 +1,26 @@
-"""Connected components of a graph held as a table of links."""
+"""Connected components of a graph, held as a table of links or within one task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peoplemart.session import settle
 
 
+def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For rows 0 to n-1 the smallest row that the links (a, b) connect each with."""
+    root, before = np.arange(n), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+    return root
+
+
 def _state(links: DataFrame) -> tuple[int, int]:
     row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
     return row[0], row[1] or 0

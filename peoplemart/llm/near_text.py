@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.llm.components import connected_components
+from peoplemart.llm.components import connected_components, roots
 from peoplemart.llm.darts import dart_signatures
 from peoplemart.llm.shingles import mix, shingle_hashes, slices
 from peoplemart.llm.sources import read_corpus
@@ -17,6 +17,8 @@ from peoplemart.session import settle
 
 BANDS, ROWS = 20, 5
 SIMILARITY = 0.8
+_BLOCK = 512       # texts of a band in one block; a task compares two blocks
+_COLUMNS = 4096    # shingles counted at once
 
 
 def band_hashes(texts: list[str | None], bands: int = BANDS, rows: int = ROWS) -> list:
@@ -61,10 +63,9 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     """Distinct pairs (a < b) of texts that share a band with one of its leaders.
 
     A band's leaders are the smallest id and the first ids under two hashed
-    orders.  Comparing members only with leaders keeps the pairs in
-    proportion to the members, however many texts share a band; as the
-    leaders differ from band to band, similar texts that miss each other in
-    one band meet in another, or through a third text.
+    orders.  Comparing members with leaders first keeps the pairs in
+    proportion to the members and joins most groups; ``links_within_bands``
+    compares the members that are then still apart.
     """
     members = signed.select("id", F.explode("bands").alias("band"))
     hashed = [F.min(F.struct(F.xxhash64("id", F.lit(salt)).alias("order"), F.col("id").alias("id")))["id"]
@@ -78,12 +79,16 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .distinct())
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Those pairs whose sets of five-word shingles have at least this Jaccard similarity."""
+def shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, shingles) of every text in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = settle(docs.join(wanted, "id", "left_semi").select("id", "text")
-                  .mapInPandas(_shingled, "id long, shingles array<long>")
-                  .dropDuplicates(["id"]))
+    return (docs.join(wanted, "id", "left_semi").select("id", "text")
+            .mapInPandas(_shingled, "id long, shingles array<long>")
+            .dropDuplicates(["id"]))
+
+
+def similar_pairs(sets: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those pairs whose sets of five-word shingles have at least this Jaccard similarity."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -92,6 +97,75 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILAR
             .select("a", "b"))
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two sets have in common; the diagonal is not filled."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    column, owner = (np.cumsum(common) - 1)[column][common[column]], owner[common[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(common.sum()), _COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + _COLUMNS)))
+        held = np.zeros((len(sets), _COLUMNS), np.float32)
+        held[owner[part], column[part] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _block_links(similarity: float):
+    def links(task: pd.DataFrame) -> pd.DataFrame:
+        task = task.sort_values("band", ignore_index=True)
+        ids, component, band = (task[c].to_numpy() for c in ("id", "component", "band"))
+        sets, found = task["shingles"].to_numpy(), []
+        for at in np.split(np.arange(len(task)), np.flatnonzero(band[1:] != band[:-1]) + 1):
+            shared, sizes = shared_counts(list(sets[at])), np.array([len(s) for s in sets[at]])
+            near = shared >= similarity * (sizes[:, None] + sizes - shared)
+            a, b = np.nonzero(near & (component[at][:, None] < component[at]))
+            found.append((at[a], at[b]))
+        root = roots(*(np.concatenate(x) for x in zip(*found)), len(task))
+        linked = root != np.arange(len(task))
+        return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+    return links
+
+
+def links_within_bands(signed: DataFrame, sets: DataFrame, groups: DataFrame,
+                       similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) that connect similar texts which share a band but are in different ``groups``.
+
+    All members of a band are compared, except within its largest group:
+    that is cut into blocks, the other members too, and every two blocks
+    that can hold a new link are one task.  Small bands share tasks.  A task
+    returns links that connect what it found similar, at most one for each
+    row, never all pairs.
+    """
+    members = (signed.select("id", F.explode("bands").alias("band"))
+               .join(groups, F.col("id") == F.col("node"), "left")
+               .select("id", "band", F.coalesce("component", "id").alias("component")))
+    blocks = [F.ceil(F.col(n) / _BLOCK).alias(b) for n, b in (("others", "other_blocks"), ("n", "main_blocks"))]
+    # Two members have been compared with each other, as one of them leads.
+    bands = (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"))
+             .select("band", "total", F.col("main.n").alias("n"), F.col("main.component").alias("main"),
+                     (F.col("total") - F.col("main.n")).alias("others"))
+             .filter("others > 0 and total > 2").select("band", "total", "main", *blocks))
+    of_main, order = F.col("component") == F.col("main"), F.xxhash64("id")
+    block = F.when(of_main, F.col("other_blocks") + F.pmod(order, "main_blocks")).otherwise(
+        F.pmod(order, "other_blocks"))
+    last = F.col("other_blocks") - 1 + F.when(of_main, 0).otherwise(F.col("main_blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda k: F.struct(
+        F.least(k, "block").alias("i"), F.greatest(k, "block").alias("j")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))
+    apart = settle(members.join(bands, "band").withColumn("block", block)
+                   .withColumn("pair", F.explode(F.when(F.col("total") <= _BLOCK, whole).otherwise(pairs)))
+                   .select("id", "component", "band", "total", "pair.*"))
+    tasks = max(1, apart.count() // _BLOCK)
+    task = F.when(F.col("total") <= _BLOCK, F.pmod("band", F.lit(tasks))).otherwise(F.col("band"))
+    return (apart.withColumn("task", task).join(sets, "id")
+            .groupBy("task", "i", "j").applyInPandas(_block_links(similarity), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """(id, class_id, kept) for every row: its group of near copies and whether it stays.
@@ -118,7 +192,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col("id") == F.col("first"), F.col("bands")).alias("bands")))
     texts = copies.filter("bands is not null").dropDuplicates(["id"])
     pairs = settle(candidate_pairs(texts))
-    groups = connected_components(similar_pairs(rows, pairs, similarity))
+    sets = settle(shingle_sets(rows, pairs))
+    groups = settle(connected_components(similar_pairs(sets, pairs, similarity)))
+    more = settle(links_within_bands(texts, sets, groups, similarity))
+    if not more.isEmpty():
+        groups = connected_components(more.unionByName(groups.select(
+            F.col("node").alias("a"), F.col("component").alias("b"))))
     placed = (copies.join(groups, F.col("first") == F.col("node"), "left")
               .select("id", F.coalesce("component", "first").alias("class_id")))
     alone = signed.filter("bands is null or id is null").select(

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.llm.components import connected_components
+from peoplemart.llm.components import connected_components, roots
 from peoplemart.llm.ordering import with_positions
 from peoplemart.llm.sources import read_corpus
 from peoplemart.llm.vectors import matrix, unit_rows, usable
@@ -39,18 +39,6 @@ def _projected(passes: int):
     return project
 
 
-def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """For rows 0 to n-1 the smallest row that the links (a, b) connect each with."""
-    root, before = np.arange(n), None
-    while before is None or (root != before).any():
-        before = root.copy()
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, least)
-        np.minimum.at(root, b, least)
-        root = root[root]
-    return root
-
-
 def _window_links(window: int, similarity: float):
     def links(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("position", ignore_index=True)
@@ -65,7 +53,7 @@ def _window_links(window: int, similarity: float):
                 ahead = (b > a) & (b - a <= window)
                 found_a.append(at[start + a[ahead]])
                 found_b.append(at[start + b[ahead]])
-        root = _roots(np.concatenate(found_a), np.concatenate(found_b), len(block))
+        root = roots(np.concatenate(found_a), np.concatenate(found_b), len(block))
         ids, linked = block["id"].to_numpy(), root != np.arange(len(block))
         return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
     return links

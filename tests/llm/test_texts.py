@@ -79,6 +79,29 @@ def test_near_copies_match_all_pairs(spark):
     assert all(r["kept"] == (i == r["class_id"]) for i, r in found.items())
 
 
+def edited(text, count, seed):
+    changed, rng = list(text), random.Random(seed)
+    for at in rng.sample(range(len(text)), count):
+        changed[at] = f"edit{rng.random()}"
+    return " ".join(changed)
+
+
+def test_edits_are_found_through_an_original_with_a_middle_id(spark):
+    original = words(5, 400)
+    texts = [edited(original, 8, k) for k in range(700)]
+    texts[350] = " ".join(original)
+    near = [len(shingles(t) & shingles(texts[350])) >= 0.8 * len(shingles(t) | shingles(texts[350])) for t in texts]
+    rows = near_text.near_duplicates(documents(spark, texts)).collect()
+    assert all(near) and {r["class_id"] for r in rows} == {0}
+
+
+def test_shared_counts_match_sets():
+    rng = np.random.default_rng(2)
+    sets = [rng.choice(9000, n, replace=False) for n in (1, 400, 3000, 8000)]
+    shared = near_text.shared_counts(sets)
+    assert all(shared[i, j] == len(np.intersect1d(sets[i], sets[j])) for i, j in itertools.permutations(range(4), 2))
+
+
 def test_no_documents(spark):
     none = documents(spark, []).cache()
     assert near_text.near_duplicates(none).count() == 0
