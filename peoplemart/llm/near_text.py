@@ -1,4 +1,4 @@
-"""Near-duplicate documents by weighted signatures, banded joins and an exact check."""
+"""Near-duplicate documents by dart signatures, banded joins and an exact check."""
 
 from __future__ import annotations
 
@@ -24,7 +24,8 @@ _COLUMNS = 4096    # shingles counted at once
 def band_hashes(texts: list[str | None], bands: int = BANDS, rows: int = ROWS) -> list:
     """For each text one hash per band of its dart signature; None without words.
 
-    A shingle weighs as much as it has occurrences in the text.
+    Every distinct shingle weighs the same, however often it occurs, so two
+    texts share bands by the similarity of their sets, which also links them.
     """
     out: list = []
     for start, end in slices(texts):
@@ -33,9 +34,8 @@ def band_hashes(texts: list[str | None], bands: int = BANDS, rows: int = ROWS) -
         hashes, owner = hashes[order], owner[order]
         new = np.ones(len(hashes), bool)
         new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-        at = np.flatnonzero(new)
-        weights = np.diff(np.append(at, len(hashes))).astype(float)
-        signature, there = dart_signatures(hashes[at], weights, owner[at], end - start, bands * rows)
+        hashes, owner = hashes[new], owner[new]
+        signature, there = dart_signatures(hashes, np.ones(len(hashes)), owner, end - start, bands * rows)
         folded = np.broadcast_to(np.arange(bands, dtype=np.uint64), (end - start, bands))
         for column in range(rows):
             folded = mix(folded + signature.reshape(-1, bands, rows)[:, :, column])
@@ -174,8 +174,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     their sets of five-word shingles have a Jaccard similarity of at least
     ``similarity``; groups are the connected texts, named by their smallest
     id, and the row with that id is kept.  Candidates come from the bands of
-    weighted dart signatures: two texts at a similarity of 0.8 share one with
-    a probability over 0.999.
+    dart signatures: two texts at a similarity of 0.8 share one with a
+    probability over 0.999.  Texts that share a band end in one group if
+    similar links connect them.
 
     Texts that are null or hold no word are no copies of anything: each is
     its own class and kept.  A null id cannot name a class, so such rows get

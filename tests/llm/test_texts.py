@@ -95,6 +95,15 @@ def test_edits_are_found_through_an_original_with_a_middle_id(spark):
     assert all(near) and {r["class_id"] for r in rows} == {0}
 
 
+def test_texts_that_differ_in_how_often_a_line_repeats_are_near_copies(spark):
+    texts = []
+    for k in range(12):
+        body, line = words(k, 500), words(100 + k, 30)
+        texts += [" ".join(body + line), " ".join(body + line * 30)]
+    rows = near_text.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i - i % 2 for i in range(24)}
+
+
 def test_shared_counts_match_sets():
     rng = np.random.default_rng(2)
     sets = [rng.choice(9000, n, replace=False) for n in (1, 400, 3000, 8000)]
