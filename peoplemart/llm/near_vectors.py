@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,14 +17,14 @@ from peoplemart.llm.vectors import matrix, unit_rows, usable
 from peoplemart.session import settle
 
 SIMILARITY = 0.98
-PASSES = 8      # independent orders of the vectors
+PASSES = 8      # independent orders of the vectors in one round
 WINDOW = 64     # neighbours after each vector that a pass compares it with
 _HASH_BITS = 48
 _BLOCK = 2048   # rows compared in one task
 _SEED = 20240229
 
 
-def _projected(passes: int):
+def _projected(passes: int, number: int):
     """Add each pass's concatenated sign hashes of random projections, as one number."""
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -32,7 +33,7 @@ def _projected(passes: int):
             lengths = np.array([len(v) for v in rows])
             for length in np.unique(lengths):
                 at = lengths == length
-                planes = np.random.default_rng([_SEED, length]).normal(size=(length, passes * _HASH_BITS))
+                planes = np.random.default_rng([_SEED, length, number]).normal(size=(length, passes * _HASH_BITS))
                 bits = (np.stack([v for v, k in zip(rows, at) if k]) @ planes > 0)
                 codes[at] = bits.reshape(-1, passes, _HASH_BITS) @ (1 << np.arange(_HASH_BITS)[::-1])
             yield batch.assign(codes=list(codes))
@@ -60,17 +61,18 @@ def _window_links(window: int, similarity: float):
 
 
 def window_links(vectors: DataFrame, similarity: float = SIMILARITY, passes: int = PASSES,
-                 window: int = WINDOW) -> DataFrame:
+                 window: int = WINDOW, number: int = 0) -> DataFrame:
     """Links (a, b) that connect similar vectors of (id, label, vector), found in sorted passes.
 
     Every pass sorts the vectors of a label by the concatenated signs of
     random projections and compares each with its next ``window``
     neighbours.  The order is cut into blocks of equal size that overlap by a
     window, whatever the labels' sizes.  A block returns links that connect
-    what it found similar, at most one for each row.
+    what it found similar, at most one for each row.  Every ``number`` of a
+    round has projections of its own.
     """
     coded = (vectors.withColumn("length", F.size("vector"))
-             .mapInPandas(_projected(passes), "id long, label string, vector array<double>, "
+             .mapInPandas(_projected(passes, number), "id long, label string, vector array<double>, "
                                               "length int, codes array<long>"))
     ordered = with_positions(coded.select("id", "label", "vector", "length",
                                           F.posexplode("codes").alias("pass", "code")),
@@ -81,8 +83,26 @@ def window_links(vectors: DataFrame, similarity: float = SIMILARITY, passes: int
             .applyInPandas(_window_links(window, similarity), "a long, b long").distinct())
 
 
+def window_components(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, component) of the vectors (id, label, vector) that are linked with others.
+
+    In a large or dense label one round of passes misses many pairs.  Rounds
+    with new projections follow until one joins nothing more.
+    """
+    groups = settle(connected_components(window_links(vectors, similarity)))
+    for number in count(1):
+        a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group")) for x in "ab")
+        joined = settle(window_links(vectors, similarity, number=number).join(a, "a", "left").join(b, "b", "left")
+                        .select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
+                        .filter("a != b"))
+        if joined.isEmpty():
+            return groups
+        groups = settle(connected_components(joined.unionByName(
+            groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+
+
 def _count_links(similarity: float):
-    def count(task: pd.DataFrame) -> pd.DataFrame:
+    def count_task(task: pd.DataFrame) -> pd.DataFrame:
         ids, totals = [], []
         for _, group in task.groupby("component"):
             rows, copies = unit_rows(matrix(group["vector"])), group["copies"].to_numpy()
@@ -97,7 +117,7 @@ def _count_links(similarity: float):
                 ids += [group["id"][left], group["id"][right]]
                 totals += [near @ copies[right], near.T @ copies[left]]
         return pd.DataFrame({"id": np.concatenate(ids), "links": np.concatenate(totals)})
-    return count
+    return count_task
 
 
 def component_links(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -130,8 +150,9 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector_colu
     the row with that id is kept.
 
     Equal vectors of a label are one vector with a number of copies from the
-    start, so a group of copies costs no more than its rows.  Sorted passes
-    find what connects the others; then all vectors of a component are
+    start, so a group of copies costs no more than its rows.  Rounds of
+    sorted passes find what connects the others, until a round joins nothing
+    more; then all vectors of a component are
     compared, so that the counts are whole however many neighbours a vector
     has.  A vector that is null, zero or holds null or non-finite numbers, or
     has no label or id, links with nothing and is kept.  Vectors of different
@@ -146,7 +167,7 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector_colu
         F.col("id") == F.col("first"), F.col("vector")).alias("vector")))
     distinct = members.filter("vector is not null").dropDuplicates(["id"])
 
-    components = settle(connected_components(window_links(distinct.select("id", "label", "vector"), similarity)))
+    components = window_components(distinct.select("id", "label", "vector"), similarity)
     linked = settle(distinct.join(components, F.col("id") == F.col("node"))
                     .select("id", "vector", "copies", "component"))
     found = components.join(component_links(linked, similarity).withColumnRenamed("id", "node"), "node")

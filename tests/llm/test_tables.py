@@ -118,6 +118,19 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_pairs_in_a_dense_label_are_found(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=64) + rng.normal(size=(2500, 64)) * 0.28
+    rows = np.vstack([base, base + rng.normal(size=base.shape) * 0.18])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1))
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)],
+                               "vec_id long, embedding array<double>, label int")
+    group = near_vectors.near_duplicate_vectors(df).toPandas().set_index("vec_id").component_id
+    assert len(near) > 1000
+    assert (group[near[:, 0]].to_numpy() == group[near[:, 1]].to_numpy()).mean() > 0.998
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     rows, df = vectors(spark)
     got = vector_search.nearest_neighbours(df, F.col("vec_id") % 20 == 0).toPandas()
