@@ -6,6 +6,7 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from peoplemart.llm.sources import read_corpus
 SEQUENCE_TOKENS = 2048
 POOL_SEQUENCES = 512   # sequences that are filled together
 END_OF_DOCUMENT = 1
+END_OF_TEXT = "<|endoftext|>"  # one token wherever a text holds it
 #: Words with the space before them, numbers, other signs and white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -26,11 +28,15 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 
 
 def tokenizer(ranks_file: str) -> Callable[[str], list[int]]:
-    """A byte-level tokenizer from a file of base64 tokens and their ids."""
+    """A byte-level tokenizer from a file of base64 tokens and their ids.
+
+    ``END_OF_TEXT`` has the id after the last one of the file.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                 special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
+    return partial(encoding.encode, allowed_special="all")
 
 
 def attention_cost(tokens: np.ndarray | int, width: int = SEQUENCE_TOKENS) -> np.ndarray | float:

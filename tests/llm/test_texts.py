@@ -167,12 +167,11 @@ def test_known_formats_and_redaction(spark):
 
 
 def test_packing_is_a_round_trip(spark):
-    texts = ["one two", None, "", "  spaces \n\n and <|endoftext|> ", "größer 漢字 🙂"] + [
+    texts = ["one two", None, "", "  spaces \n\n and <|endoftext|> ", "a <|endoftext|> b", "größer 漢字 🙂"] + [
         " ".join(words(k, 10 + 37 * k)) for k in range(60)]
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(documents(spark, texts).repartition(2)).collect()
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     read, ends = {}, {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["start"])):
         ids = np.frombuffer(r["ids"], "<u4").tolist()
