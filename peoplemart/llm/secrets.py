@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from peoplemart.llm.sources import read_corpus
 #: Kinds in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
 SPAN = StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType())
-FALSE_DISCOVERIES = 0.05  # accepted share of ordinary tokens among those reported as random
+FALSE_DISCOVERIES = 0.05  # accepted chance that any ordinary token is reported as random
+LEAST_RANDOMNESS = 0.001  # p-value under which a token is not random; so many random ones are lost
 
 _WORDS = ("password", "passwd", "secret", "token", "api")
 _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
@@ -25,12 +27,16 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_JOINT = re.compile(r"[+/_=-]+")
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 #: Alphabets of the encodings that random bytes are written in, the narrowest first.
 ENCODINGS = {"hex": _DIGITS + "abcdef", "hex_upper": _DIGITS + "ABCDEF", "base32": _LOWER.upper() + "234567",
              "base36": _DIGITS + _LOWER, "base36_upper": _DIGITS + _LOWER.upper(),
              "base64": _LOWER.upper() + _LOWER + _DIGITS + "+/", "base64url": _LOWER.upper() + _LOWER + _DIGITS + "-_"}
-_BINS = 50  # of p-values
+#: Letters and digits by number; whatever separates words is 0, in tokens as in running text.
+_SYMBOLS = 63
+_SYMBOL_OF = np.zeros(256, np.int64)
+_SYMBOL_OF[np.frombuffer((_DIGITS + _LOWER + _LOWER.upper()).encode(), np.uint8)] = np.arange(1, _SYMBOLS)
 
 
 def encoding_of(token: str) -> str | None:
@@ -79,11 +85,6 @@ def randomness(token: str, encoding: str) -> float:
     return 1 - (1 - min(uniform, alternating, serial)) ** 3
 
 
-def length_class(token: str) -> int:
-    """Tokens of similar length are judged together: classes grow by half octaves."""
-    return int(2 * math.log2(len(token)))
-
-
 def known_secrets(text: str, tokens: list[re.Match]) -> list[tuple[str, int, int]]:
     """Spans of the known formats.  ``tokens`` are the text's long tokens, which hold the last two."""
     lower = text.lower()
@@ -96,7 +97,7 @@ def known_secrets(text: str, tokens: list[re.Match]) -> list[tuple[str, int, int
 
 
 def _candidates(text: str) -> tuple[list, list]:
-    """Known spans, and (start, end, encoding, length class, p-value) of other tokens with an encoding."""
+    """Known spans, and (start, end, token, encoding) of other tokens with an encoding."""
     tokens = list(_TOKEN.finditer(text))
     known, rest = known_secrets(text, tokens), []
     for match in tokens:
@@ -106,53 +107,82 @@ def _candidates(text: str) -> tuple[list, list]:
             continue
         encoding = encoding_of(token)
         if encoding:
-            rest.append((start, end, encoding, length_class(token), randomness(token, encoding)))
+            rest.append((start, end, token, encoding))
     return known, rest
 
 
-def _binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _symbols(text: str) -> np.ndarray:
+    return _SYMBOL_OF[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+
+
+def _words_of(token: re.Match) -> str:
+    """The words and numbers of a long token that joins nothing else; empty for any other token."""
+    parts = [part for part in _JOINT.split(token[0]) if part]
+    ordinary = all(part.isdigit() or part.isalpha() and part in (part.lower(), part.upper(), part.capitalize())
+                   for part in parts)
+    return " ".join(parts) if ordinary else " "
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often symbols follow each other in words and numbers; the last count is that of long tokens."""
+    total = np.zeros(_SYMBOLS ** 2 + 1, np.int64)
     for batch in batches:
-        rows = [(encoding, size, min(_BINS - 1, int(p * _BINS)))
-                for text in batch.column("text").to_pylist() for _, _, encoding, size, p in _candidates(text or "")[1]]
-        columns = list(zip(*rows)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
-                                          pa.array(columns[2], pa.int64())], ["encoding", "size", "bin"])
-
-
-def least_p_values(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> dict[tuple[str, int], float]:
-    """For each encoding and length class the p-value from which tokens are reported as random.
-
-    P-values of random tokens are spread evenly, those of ordinary ones lie
-    near 0.  The upper half therefore tells how many random tokens there are,
-    and so how many ordinary ones lie above any limit.  The lowest limit is
-    taken that keeps their share under ``false_discoveries``: short tokens,
-    which the tests can hardly tell apart, get a higher one.  All documents
-    are counted; what comes back is one count per encoding, class and bin.
+        for text in batch.column("text").to_pylist():
+            words, tokens = _TOKEN.subn(_words_of, text or "")
+            symbols = _symbols(f" {words} ")
+            total[:-1] += np.bincount(symbols[:-1] * _SYMBOLS + symbols[1:], minlength=_SYMBOLS ** 2)
+            total[-1] += tokens
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["pair", "n"])
+
+
+@dataclass
+class OrdinaryText:
+    """How likely characters follow each other in the running text of a corpus.
+
+    ``log_chances`` is the logarithm of each symbol's chance after another,
+    ``limit`` how much more likely a token must be as random characters, as a
+    logarithm, to be told from ordinary text.
+    """
+    log_chances: np.ndarray
+    limit: float
+
+    def excludes(self, token: str, encoding: str) -> bool:
+        """Whether the token is too unlikely as ordinary text."""
+        symbols, size = _symbols(token), len(ENCODINGS[encoding])
+        as_random = np.where(symbols > 0, 1, size - sum(map(str.isalnum, ENCODINGS[encoding]))) / size
+        as_text = self.log_chances[np.append(0, symbols[:-1]), symbols]
+        return float(np.log(as_random).sum() - as_text.sum()) >= self.limit
+
+
+def learn_ordinary_text(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> OrdinaryText:
+    """Learn from all documents what ordinary text looks like; long tokens count if they only join words.
+
+    Ordinary text is more likely as random characters than as text by a
+    factor of x with a chance of at most 1/x.  The limit is the number of long
+    tokens over ``false_discoveries``, so the chance that any ordinary token
+    passes it stays under that.  A random token is far beyond it by itself,
+    whatever other tokens there are.
     """
-    counted = (docs.select("text").mapInArrow(_binned, "encoding string, size long, bin long")
-               .groupBy("encoding", "size", "bin").count().collect())
-    histograms: dict[tuple[str, int], np.ndarray] = {}
-    for encoding, size, part, count in counted:
-        histograms.setdefault((encoding, size), np.zeros(_BINS))[part] = count
-    limits = {}
-    for key, histogram in histograms.items():
-        above = histogram[::-1].cumsum()[::-1]
-        random = 2 * above[_BINS // 2]
-        expected = random * (1 - np.arange(_BINS) / _BINS)
-        fine = (above - expected <= false_discoveries * above) & (above > 0) & (np.arange(_BINS) > 0)
-        limits[key] = float(np.argmax(fine)) / _BINS if fine.any() else 2.0
-    return limits
-
-
-def _with_spans(limits: Mapping[tuple[str, int], float]):
+    counts = np.zeros(_SYMBOLS ** 2 + 1)
+    for pair, n in (docs.select("text").mapInArrow(_counted, "pair long, n long")
+                    .groupBy("pair").agg(F.sum("n")).collect()):
+        counts[pair] = n
+    pairs = counts[:-1].reshape(_SYMBOLS, _SYMBOLS)
+    single = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * _SYMBOLS)
+    following = (pairs + single) / (pairs.sum(axis=1, keepdims=True) + 1)
+    # Tokens join words and numbers more freely than running text does.
+    return OrdinaryText(np.log(0.9 * following + 0.1 * single), math.log(max(counts[-1], 1) / false_discoveries))
+
+
+def _with_spans(ordinary: OrdinaryText):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             spans = []
             for text in batch.column("text").to_pylist():
                 known, rest = _candidates(text or "")
-                known += [("random", start, end) for start, end, encoding, size, p in rest
-                          if p >= limits.get((encoding, size), 2.0)]
+                known += [("random", start, end) for start, end, token, encoding in rest
+                          if ordinary.excludes(token, encoding) and randomness(token, encoding) >= LEAST_RANDOMNESS]
                 known.sort(key=lambda s: (s[1], KINDS.index(s[0])))
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in known])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, kind)],
@@ -166,12 +196,13 @@ def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     Three kinds have known formats: values assigned to names such as
     ``password``, access keys, and long hexadecimal numbers.  The fourth,
     ``random``, is any other token of 20 or more characters whose characters
-    look drawn at random from an encoding.  A null text has no spans.  A
+    look drawn at random from an encoding and unlike the documents' ordinary
+    text.  A null text has no spans.  A
     column named ``secret_spans`` is replaced.
     """
     docs = docs.drop("secret_spans")
     schema = StructType(list(docs.schema.fields)).add("secret_spans", ArrayType(SPAN))
-    return docs.mapInArrow(_with_spans(least_p_values(docs, false_discoveries)), schema)
+    return docs.mapInArrow(_with_spans(learn_ordinary_text(docs, false_discoveries)), schema)
 
 
 def redacted(text: str = "text", spans: str = "secret_spans") -> Column:

@@ -154,10 +154,23 @@ def test_random_tokens_are_told_from_ordinary_ones(spark):
         "Donaudampfschifffahrtsgesellschaft", "1234567890123456789012", None]
     rows = secrets.find_secrets(documents(spark, texts)).collect()
     hits = [[s["kind"] for s in r["secret_spans"]] for r in sorted(rows, key=lambda r: r["doc_id"])]
-    assert sum(h == ["random"] for h in hits[:200]) >= 90
+    assert sum(h == ["random"] for h in hits[:200]) >= 195
     assert not any(hits[200:])
 
 
+def test_a_random_token_is_found_without_others_like_it(spark, data_dir):
+    # Made-up credentials, one of each encoding and length.
+    rng = random.Random(4)
+    tokens = ["".join(rng.choices(alphabet, k=n)) for alphabet in secrets.ENCODINGS.values() for n in (22, 32, 64)]
+    docs = read_corpus(spark, os.path.join(data_dir, "sf0.001"), "documents").select("text")
+    ordinary = secrets.learn_ordinary_text(docs)
+    missed = [t for t in tokens if not ordinary.excludes(t, secrets.encoding_of(t))]
+    assert not missed
+    for token in tokens[-3:]:
+        row = secrets.find_secrets(documents(spark, [f"and {token} is", "some ordinary text"])).first()
+        assert [s["kind"] for s in row["secret_spans"]] == ["random"]
+
+
 def test_known_formats_and_redaction(spark):
     text = ('é PASSWORD = "hunter22", token=ab, api-key, AKIA' + "Q7" * 8 + " " + "0a" * 12 + " end")
     row = secrets.find_secrets(documents(spark, [text])).select("secret_spans", secrets.redacted()).first()
