@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -48,21 +49,24 @@ class Forest:
             out[:, tree] = node - self.inner + tree * (self.inner + 1)
         return out
 
-    def search(self, rows: np.ndarray, visits: int | None = None) -> list[list[int]]:
+    def search(self, rows: np.ndarray, visits: int | None = None, held: Mapping[int, int] | None = None,
+               wanted: int = 0) -> list[list[int]]:
         """For each query the leaves to open, nearest first.
 
         One queue serves all trees.  A node's priority is the squared
         distance that the query would have to move over the planes above it
-        to get there.
+        to get there.  ``held`` is the number of vectors in each leaf; a
+        search goes on until the leaves opened in one tree hold ``wanted``.
         """
         margins = np.einsum("qd,tnd->qtn", rows, self.planes) - self.offsets
         found = []
         for query in margins.tolist():
-            queue, leaves = [(0.0, tree, 0) for tree in range(len(query))], []
-            while queue and len(leaves) < (visits or self.visits):
+            queue, leaves, opened = [(0.0, tree, 0) for tree in range(len(query))], [], [0] * len(query)
+            while queue and (len(leaves) < (visits or self.visits) or max(opened) < wanted):
                 cost, tree, node = heapq.heappop(queue)
                 if node >= self.inner:
                     leaves.append(node - self.inner + tree * (self.inner + 1))
+                    opened[tree] += (held or {}).get(leaves[-1], 0)
                     continue
                 margin = query[tree][node]
                 near = 2 * node + 1 + (margin > 0)
@@ -204,8 +208,10 @@ def nearest_neighbours(df: DataFrame, queries: Column, id_column: str = "vec_id"
     schema = "id long, vector array<double>, leaves array<long>"
     indexed = settle(rows.select("id", "vector").mapInPandas(_with_leaves(forest.leaves), schema)
                      .select("id", "vector", F.explode("leaves").alias("leaf")))
+    held = dict(indexed.groupBy("leaf").agg(F.count_distinct("id")).collect())
+    search = partial(forest.search, held=held, wanted=neighbours + 1)  # one may be the query itself
     asked = settle(rows.filter("asks").select("id", "vector").dropDuplicates(["id"])
-                   .mapInPandas(_with_leaves(forest.search), schema)
+                   .mapInPandas(_with_leaves(search), schema)
                    .select("id", "vector", F.explode("leaves").alias("leaf")))
     # One row per leaf of the forest: its size does not grow with the data.
     sizes = settle(indexed.groupBy("leaf").agg(F.count(F.lit(1)).alias("vectors_rows"))

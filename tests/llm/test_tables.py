@@ -146,3 +146,9 @@ def test_nearest_vectors_reach_their_recall(spark):
     few = vector_search.nearest_neighbours(df.filter("vec_id < 4"), F.col("vec_id") == 0).collect()
     assert sorted(r["vec_id"] for r in few) == [1, 2, 3]
     assert vector_search.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_small_tables_give_all_candidates(spark):
+    _, df = vectors(spark)
+    found = vector_search.nearest_neighbours(df.filter("vec_id between 600 and 620"), F.lit(True))
+    assert [r["count"] for r in found.groupBy("query_id").count().collect()] == [20] * 21
