@@ -72,7 +72,7 @@ def along_curve(df: DataFrame, dimensions: Sequence[str], tie_breakers: Sequence
 
     Every dimension is cut into cells at its own quantiles; null falls into
     the first.  Rows that agree in ``together`` take the smallest distance
-    among them, so they follow one another.
+    among them, so they follow one another; rows with a null there keep their own.
     """
     numbers = {d: sortable_number(d, df.schema) for d in dimensions}
     steps = [k / 2 ** bits for k in range(1, 2 ** bits)]
@@ -83,7 +83,8 @@ def along_curve(df: DataFrame, dimensions: Sequence[str], tie_breakers: Sequence
     order = ["curve", *tie_breakers]
     if together:
         first = placed.groupBy(together).agg(F.min("curve").alias("_first"))
-        placed = placed.join(first, together).withColumn("curve", F.col("_first")).drop("_first")
+        placed = (placed.join(first.filter(F.col(together).isNotNull()), together, "left")
+                  .withColumn("curve", F.coalesce("_first", "curve")).drop("_first"))
         order.insert(1, together)
     return with_positions(placed, *order)
 

@@ -63,6 +63,8 @@ def test_shards_are_even_runs_that_prune(spark):
     assert sharding.cut_shards(sharding.along_curve(df.limit(0), ("source", "size"), ("id",))).count() == 0
     together = sharding.along_curve(df, ("source", "size"), ("id",), together="key").toPandas()
     assert (together.groupby("key").position.agg(np.ptp) == together.groupby("key").size() - 1).all()
+    some = df.withColumn("key", F.when(F.col("key") > 0, F.col("key")))
+    assert sharding.along_curve(some, ("source", "size"), ("id",), together="key").count() == 5000
 
 
 def budgets(spark, leaves, weights, epochs, budget):
