@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
 
 from peoplemart.llm.ordering import with_positions
 from peoplemart.llm.sources import read_corpus
@@ -58,12 +57,25 @@ def hilbert_index(cells: Sequence[Column], bits: int = BITS) -> Column:
     return _let(gray, interleaved)
 
 
-def sortable_number(column: str, schema: StructType) -> Column:
-    """A number in the column's order: the value itself, or the first seven bytes of a text."""
-    if isinstance(schema[column].dataType, NumericType):
-        return F.col(column).cast("double")
-    head = F.substring(F.col(column).cast("string").cast("binary"), 1, 7)
-    return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("double")
+def quantile_values(df: DataFrame, column: str, parts: int) -> list:
+    """At most ``parts - 1`` values of a column that cut its rows into parts of about equal size.
+
+    Rows are counted per distinct value, and the running count over the
+    sorted values shows in which value each quantile falls.  Values are
+    compared whole, so texts with a long common beginning are told apart.
+    """
+    part = "_part"
+    counts = settle(df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+                    .repartitionByRange(column).withColumn(part, F.spark_partition_id()))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (counts.groupBy(part).agg(F.sum("_rows").alias("_sum"))
+              .select(part, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"),
+                      F.sum("_sum").over(Window.partitionBy()).alias("_all")))
+    upto = F.col("_start") + F.sum("_rows").over(Window.partitionBy(part).orderBy(column))
+    reached = (counts.join(F.broadcast(starts), part).withColumn("_upto", upto)
+               .filter(F.floor(F.col("_upto") * parts / F.col("_all"))
+                       > F.floor((F.col("_upto") - F.col("_rows")) * parts / F.col("_all"))))
+    return sorted(r[0] for r in reached.select(column).collect())[:parts - 1]
 
 
 def along_curve(df: DataFrame, dimensions: Sequence[str], tie_breakers: Sequence[str],
@@ -74,16 +86,16 @@ def along_curve(df: DataFrame, dimensions: Sequence[str], tie_breakers: Sequence
     the first.  Rows that agree in ``together`` take the smallest distance
     among them, so they follow one another; rows with a null there keep their own.
     """
-    numbers = {d: sortable_number(d, df.schema) for d in dimensions}
-    steps = [k / 2 ** bits for k in range(1, 2 ** bits)]
-    cuts = df.agg(*[F.percentile_approx(n, steps, 1000).alias(d) for d, n in numbers.items()]).first()
-    cells = [F.coalesce(sum([(n >= c).cast("int") for c in sorted(set(cuts[d] or []))], F.lit(0)), F.lit(0))
-             for d, n in numbers.items()]
+    cells = [F.coalesce(sum([(F.col(d) >= F.lit(cut)).cast("int") for cut in quantile_values(df, d, 2 ** bits)],
+                            F.lit(0)), F.lit(0)) for d in dimensions]
     placed = df.withColumn("curve", hilbert_index(cells, bits))
     order = ["curve", *tie_breakers]
     if together:
-        first = placed.groupBy(together).agg(F.min("curve").alias("_first"))
-        placed = (placed.join(first.filter(F.col(together).isNotNull()), together, "left")
+        # Stored first, so that adaptive execution can split a hot key in the join.
+        first = settle(placed.filter(F.col(together).isNotNull()).groupBy(together)
+                       .agg(F.min("curve").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+                       .filter("_rows > 1").drop("_rows"))
+        placed = (placed.join(first, together, "left")
                   .withColumn("curve", F.coalesce("_first", "curve")).drop("_first"))
         order.insert(1, together)
     return with_positions(placed, *order)

@@ -1,6 +1,7 @@
 """Chat text, archive audits, shards, mixing and vectors, on small rows made up for the tests."""
 
 import itertools
+import zlib
 
 import numpy as np
 import pytest
@@ -67,6 +68,29 @@ def test_shards_are_even_runs_that_prune(spark):
     assert sharding.along_curve(some, ("source", "size"), ("id",), together="key").count() == 5000
 
 
+def test_texts_with_a_long_common_beginning_get_cells_of_their_own(spark):
+    urls = [f"https://archive.example/crawl/{k % 8}" for k in range(800)] + [None]
+    df = spark.createDataFrame([(u, i) for i, u in enumerate(urls)], "url string, id long")
+    assert sharding.quantile_values(df, "url", 4) == [urls[1], urls[3], urls[5]]
+    placed = sharding.along_curve(df, ("url",), ("id",), bits=5).toPandas().dropna()
+    assert (placed.groupby("url").curve.nunique() == 1).all() and placed.curve.nunique() == 8
+    # A frequent value holds several quantiles and is named once.
+    assert sharding.quantile_values(df.withColumn("url", F.lit("same")), "url", 4) == ["same"]
+
+
+def test_shards_hold_sizes_and_checksums_of_whole_texts(spark, tmp_path):
+    texts = ["a", "é" * 5000, None, "", "a", "a", "🙂 x"] * 11
+    rows = [(i, t, "en", f"s{i % 3}" if i % 5 else None, 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    got = sharding.sharded_documents(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+    data = [(t or "").encode() for t in texts]
+    assert got["size"].tolist() == [len(d) + 8 for d in data]
+    assert got.text_crc32.tolist() == [zlib.crc32(d) for d in data]
+    counts = got.groupby("shard").slot.agg(["count", "max"])
+    assert len(counts) == 24 and set(counts["count"]) == {3, 4} and (counts["max"] == counts["count"] - 1).all()
+
+
 def budgets(spark, leaves, weights, epochs, budget):
     df = spark.createDataFrame(leaves, "d string, s string, tokens long")
     return {(r["d"], r["s"]): r["budget"] for r in mixing.leaf_budgets(df, ("d", "s"), weights, epochs, budget).collect()}
