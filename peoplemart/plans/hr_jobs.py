@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from peoplemart.operators import attrition, fact as fact_ops, forecasting, people_reports, quality, surveys, turnover, workforce
 from peoplemart.plans.inputs import RunInputs
-from peoplemart.plans.refresh import (ATTRITION_TABLE, TURNOVER_TABLE, refresh_employee_monthly,
-                                     store_fact)
-from peoplemart.sources.published import publish
+from peoplemart.plans.refresh import ATTRITION_TABLE, TURNOVER_TABLE, current_fact, store_fact
+from peoplemart.sources.models import store_model
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER
 
 
@@ -47,34 +46,24 @@ def employee_monthly(spark: SparkSession, source_dir: str, as_of: dt.date | None
 
 
 def store_turnover_mart(fact: DataFrame) -> DataFrame:
-    stored = publish(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
+    stored = store_model(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
     return stored.orderBy(F.col("period_start").desc_nulls_last(),
                           F.col("region").asc_nulls_last(),
                           F.col("termination_reason").asc_nulls_last())
 
 
 def store_attrition_report(fact: DataFrame) -> DataFrame:
-    stored = publish(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
+    stored = store_model(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
     return stored.orderBy(F.col("period_start").asc_nulls_last())
 
 
-def current_fact(inputs: RunInputs) -> DataFrame:
-    """The stored fact, first brought up to date with the staged sources.
-
-    Only months whose staged rows changed since the fact was stored are
-    rebuilt, so a report run after the fact job does not build it again.
-    """
-    return refresh_employee_monthly(inputs.spark, inputs.headcount(), inputs.hires(),
-                                    inputs.terminations())
-
-
 def turnover_mart(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Refresh the stored fact, then store the rolling turnover mart built from it."""
+    """Bring the stored fact up to date, then store the rolling turnover mart built from it."""
     return store_turnover_mart(current_fact(RunInputs(spark, source_dir, as_of)))
 
 
 def attrition_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Refresh the stored fact, then store the attrition report built from it."""
+    """Bring the stored fact up to date, then store the attrition report built from it."""
     return store_attrition_report(current_fact(RunInputs(spark, source_dir, as_of)))
 
 
@@ -369,4 +358,4 @@ def exec_leader_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date |
     """Build and store the leaders' scorecard."""
     inputs = RunInputs(spark, source_dir, as_of)
     card = people_reports.exec_leader_scorecard(inputs.fact(), inputs.trainings(), inputs.surveys(), inputs.as_of)
-    return publish(card, PRODUCTION_LAYER, "exec_leader_scorecard")
+    return store_model(card, PRODUCTION_LAYER, "exec_leader_scorecard")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peoplemart.operators import staging
 from peoplemart.operators.fact import countable_rows, employee_monthly
 from peoplemart.session import as_date
-from peoplemart.sources.tables import read_source
+from peoplemart.sources.tables import read_source, table_path
 
 
 class RunInputs:
@@ -23,6 +24,17 @@ class RunInputs:
     def raw(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
 
+    def fact_sources(self) -> str:
+        """What the fact is built from: the run date, and names, sizes and times of the source files.
+
+        Only the folders are listed; no file is opened.
+        """
+        paths = [table_path(self.source_dir, name) for name in ("source_headcount", "source_hires", "source_terminations")]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        count, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+        return f"{self.as_of} {count} {total}"
+
     def headcount(self) -> DataFrame:
         return staging.stage_headcount(self.raw("source_headcount"), self.as_of)
 

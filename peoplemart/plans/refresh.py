@@ -1,9 +1,9 @@
 """The daily rebuild and the incremental refresh of the stored monthly fact.
 
-The fact is stored by reporting month and sorted by metric within each
-month, so a report that reads one metric skips the other metrics' row
-groups, and a refresh can replace single months.  Each month is published
-with a fingerprint of the staged rows it was built from.
+The fact is stored sorted by reporting month and metric, so a report that
+reads one metric or a few months skips the other row groups.  With each build
+go notes of what it was built from: the source files, and after a refresh also
+a fingerprint of every month's staged rows.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peoplemart.operators import attrition, quality, turnover
 from peoplemart.operators.fact import employee_monthly
 from peoplemart.plans.inputs import RunInputs
-from peoplemart.sources.published import part_key, publish, published_parts, read_parts
+from peoplemart.sources.models import model_notes, publish_build, store_model
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER
 
 log = logging.getLogger(__name__)
@@ -26,13 +26,18 @@ log = logging.getLogger(__name__)
 FACT_TABLE = "employee_monthly"
 TURNOVER_TABLE = "hr_turnover_mart"
 ATTRITION_TABLE = "aggregated_attrition"
-FACT_PART = "period_date"
+NO_MONTH = "none"
+_SOURCES, _MONTH = "sources", "month."  # keys of the notes stored with the fact
 
 
 class DataQualityError(RuntimeError):
     """Raised when a caller asks a run to fail on failing data checks."""
 
 
+def _month_key(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(NO_MONTH))
+
+
 def month_fingerprints(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> dict[str, str]:
     """For each reporting month a digest of its staged rows in every feed.
 
@@ -42,7 +47,7 @@ def month_fingerprints(headcount: DataFrame, hires: DataFrame, terminations: Dat
     """
     def one(df: DataFrame, feed: str) -> DataFrame:
         digest = F.sum(F.xxhash64(*df.columns).cast(T.DecimalType(38, 0)))
-        return (df.groupBy(part_key("period_date_clean").alias("month"))
+        return (df.groupBy(_month_key("period_date_clean").alias("month"))
                 .agg(F.concat_ws(":", F.lit(feed), F.count(F.lit(1)), digest).alias("digest")))
     feeds = (one(headcount, "headcount").unionByName(one(hires, "hires"))
              .unionByName(one(terminations, "terminations")))
@@ -54,52 +59,56 @@ def _sorted_fact(fact: DataFrame) -> DataFrame:
 
     The rebalance hint lets adaptive execution split a large month over
     several writers and merge small months, so no single task writes a whole
-    month, and each writer produces few files.  Sorting by metric inside each
-    task lets readers of one metric skip other metrics' row groups.
+    month, and each writer produces few files.
     """
-    return fact.hint("rebalance", FACT_PART).sortWithinPartitions(FACT_PART, "metric")
+    return fact.hint("rebalance", "period_date").sortWithinPartitions("period_date", "metric")
 
 
 def store_fact(inputs: RunInputs) -> DataFrame:
     """Rebuild the stored fact in full and return its rows."""
-    return store_fact_from(inputs.headcount(), inputs.hires(), inputs.terminations())
-
-
-def store_fact_from(headcount: DataFrame, hires: DataFrame, terminations: DataFrame,
-                    table: str = FACT_TABLE) -> DataFrame:
-    """Rebuild the stored fact in full from staged feeds.
+    sources = inputs.fact_sources()  # first, so that files which arrive meanwhile count as new
+    return store_model(_sorted_fact(inputs.fact()), PRODUCTION_LAYER, FACT_TABLE, {_SOURCES: sources})
 
-    Fingerprints are taken before the build: rows that arrive meanwhile make
-    their month count as changed at the next refresh.
-    """
-    marks = month_fingerprints(headcount, hires, terminations)
-    fact = employee_monthly(headcount, hires, terminations)
-    return publish(_sorted_fact(fact), PRODUCTION_LAYER, table, FACT_PART, fingerprints=marks)
 
-
-def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: DataFrame,
-                             terminations: DataFrame, table: str = FACT_TABLE) -> DataFrame:
+def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: DataFrame, terminations: DataFrame,
+                             table: str = FACT_TABLE, sources: str = "") -> DataFrame:
     """Bring the stored fact up to date by rebuilding only the changed months.
 
     A month's fact rows depend only on that month's staged rows (leavers are
     placed from the same month's snapshot), so a changed month is rebuilt
-    from its own rows.  Rows without a month are a part like any other, and
-    months that no feed has any more are left out.  The new months and the
-    unchanged ones are published together, so a run that stops earlier
-    changes nothing and the next one does its work.
+    from its own rows, and the others are copied as they were stored.  Rows
+    without a month are a month like any other, and months that no feed has any
+    more are left out.  A fact stored without fingerprints is rebuilt in full.  The
+    result is published as a whole, so a run that stops earlier changes
+    nothing and the next one does its work.
     """
     marks = month_fingerprints(headcount, hires, terminations)
-    stored = published_parts(spark, PRODUCTION_LAYER, table)
-    same = {month: part for month, part in stored.items() if marks.get(month) == part[1]}
-    changed = sorted(set(marks) - set(same))
+    notes = {_SOURCES: sources} | {_MONTH + month: mark for month, mark in marks.items()}
+    stored = model_notes(spark, PRODUCTION_LAYER, table) or {}
+    known = {key.removeprefix(_MONTH): mark for key, mark in stored.items() if key.startswith(_MONTH)}
+    changed = sorted(month for month in marks.keys() | known.keys() if marks.get(month) != known.get(month))
     log.info("employee_monthly refresh rebuilds %d month(s)", len(changed))
-
-    in_scope = part_key("period_date_clean").isin(changed)
-    fact = employee_monthly(headcount.filter(in_scope), hires.filter(in_scope), terminations.filter(in_scope))
-    if not changed and set(same) == set(stored):
-        return read_parts(spark, stored, fact.schema)
-    return publish(_sorted_fact(fact), PRODUCTION_LAYER, table, FACT_PART, keep=same,
-                   fingerprints={month: marks[month] for month in changed})
+    if not known:
+        return store_model(_sorted_fact(employee_monthly(headcount, hires, terminations)), PRODUCTION_LAYER, table, notes)
+    if not changed:
+        publish_build(spark, PRODUCTION_LAYER, table, stored["build"], notes)
+        return spark.table(stored["build"])
+    in_scope = _month_key("period_date_clean").isin(changed)
+    rebuilt = employee_monthly(headcount.filter(in_scope), hires.filter(in_scope), terminations.filter(in_scope))
+    kept = spark.table(stored["build"]).filter(~_month_key("period_date").isin(changed))
+    return store_model(kept.unionByName(_sorted_fact(rebuilt)), PRODUCTION_LAYER, table, notes)
+
+
+def current_fact(inputs: RunInputs) -> DataFrame:
+    """The stored fact; built if there is none, refreshed if source files or the run date changed."""
+    stored = model_notes(inputs.spark, PRODUCTION_LAYER, FACT_TABLE)
+    if stored is None:
+        return store_fact(inputs)
+    sources = inputs.fact_sources()
+    if stored.get(_SOURCES) == sources:
+        return inputs.spark.table(stored["build"])
+    return refresh_employee_monthly(inputs.spark, inputs.headcount(), inputs.hires(), inputs.terminations(),
+                                    sources=sources)
 
 
 def run_data_checks(inputs: RunInputs, fact: DataFrame, report: DataFrame,
@@ -132,8 +141,8 @@ def daily_hr_refresh(spark: SparkSession, source_dir: str, as_of: dt.date | None
     """
     inputs = RunInputs(spark, source_dir, as_of)
     fact = store_fact(inputs)
-    mart = publish(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
-    report = publish(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
+    mart = store_model(turnover.turnover_mart(fact), PRODUCTION_LAYER, TURNOVER_TABLE)
+    report = store_model(attrition.attrition_report(fact), SHAREABLE_LAYER, ATTRITION_TABLE)
     counts = [(FACT_TABLE, fact.count()), (TURNOVER_TABLE, mart.count()),
               (ATTRITION_TABLE, report.count())]
     run_data_checks(inputs, fact, report, fail_on_error)
