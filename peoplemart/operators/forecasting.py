@@ -48,12 +48,19 @@ def _trend() -> Column:
 
 
 def headcount_forecast(fact: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Linear-trend forecast of ending headcount per region, ``horizon`` months past its last.
+    """Linear-trend forecast of ending headcount per region, ``horizon`` months past the latest of all.
 
-    The line is fitted over all of a region's months.
+    The line is fitted over all of a region's months.  A region without
+    anybody in the latest month is closed and stays empty.
     """
-    return _future_months(_fitted(headcount_by(fact, "region")), horizon).select(
-        "region", "period_start", F.col("months_ahead").cast("int"), _trend().alias("forecast_headcount"),
+    fitted = _fitted(headcount_by(fact, "region"))
+    latest = F.max("last_period").over(Window.partitionBy())  # one row per region
+    closed = F.col("last_period") < F.col("latest")
+    fitted = (fitted.withColumn("latest", latest).withColumn("last_headcount", F.when(closed, 0).otherwise(F.col("last_headcount")))
+              .withColumn("closed", closed).withColumn("last_period", F.col("latest")))
+    return _future_months(fitted, horizon).select(
+        "region", "period_start", F.col("months_ahead").cast("int"),
+        F.when(F.col("closed"), F.lit(0.0)).otherwise(_trend()).alias("forecast_headcount"),
         F.col("last_headcount").cast("bigint"), F.col("history_months").cast("int"))
 
 

@@ -156,7 +156,78 @@ mv AS (SELECT period_start, 'region' AS move_kind FROM adj WHERE region IS DISTI
        UNION ALL SELECT period_start, 'manager' FROM adj WHERE manager IS DISTINCT FROM pm)
 SELECT period_start, move_kind, count(*) AS employees FROM mv GROUP BY 1, 2"""
 
+VERSION = f"job_name_clean, job_code, is_contractor, {LEADERS}, direct_manager, region, state"
+EMPLOYEE_HISTORY_SQL = f"""{WITH_STAGES},
+m AS (SELECT DISTINCT employee_id, {VERSION}, CAST(date_trunc('month', period_date_clean) AS DATE) AS month
+      FROM stage_headcount WHERE employee_id IS NOT NULL AND period_date_clean <= {AS_OF}),
+i AS (SELECT *, year(month) * 12 + month(month) - row_number() OVER
+        (PARTITION BY employee_id, {VERSION} ORDER BY month) AS island FROM m)
+SELECT employee_id, min(month) AS valid_from, last_day(max(month)) AS valid_to,
+       max(month) = (SELECT max(month) FROM m) AS is_current, {VERSION}
+FROM i GROUP BY employee_id, {VERSION}, island"""
+
+TENURE_SURVIVAL_SQL = f"""{WITH_STAGES},
+s AS (SELECT employee_id, min(hire_date) AS start FROM stage_hires
+      WHERE employee_id IS NOT NULL AND hire_date <= {AS_OF} GROUP BY 1),
+j AS (SELECT DISTINCT s.employee_id, s.start, h.job_name_clean AS job_name
+      FROM s JOIN stage_hires h ON h.employee_id = s.employee_id AND h.hire_date = s.start),
+f AS (SELECT j.*, (SELECT min(termination_date) FROM stage_terminations t WHERE t.employee_id = j.employee_id
+                     AND t.termination_date BETWEEN j.start AND {AS_OF}) AS gone,
+             (SELECT max(least(last_day(period_date_clean), {AS_OF})) FROM stage_headcount h
+              WHERE h.employee_id = j.employee_id AND h.period_date_clean <= {AS_OF}) AS seen FROM j),
+d AS (SELECT job_name, gone, CAST(coalesce(gone, seen) - start AS INTEGER) AS days FROM f
+      WHERE coalesce(gone, seen) >= start),
+r AS (SELECT job_name, days, count(gone) AS leavers,
+             CAST(sum(count(*)) OVER (PARTITION BY job_name ORDER BY days DESC) AS BIGINT) AS at_risk
+      FROM d GROUP BY 1, 2)
+SELECT a.job_name, a.days AS tenure_days, a.at_risk, a.leavers, product(1 - b.leavers / b.at_risk) AS survival
+FROM r a JOIN r b ON b.job_name IS NOT DISTINCT FROM a.job_name AND b.days <= a.days
+WHERE a.leavers > 0 GROUP BY ALL"""
+
+_MONTHS = "year({0}) * 12 + month({0})"
+LATE_LEAVER_ESTIMATE_SQL = f"""
+WITH c AS (SELECT year({AS_OF}) * 12 + month({AS_OF}) - 1 AS latest),
+l AS (SELECT employee_id, {_MONTHS.format(repair('period_date'))} AS p,
+        min({_MONTHS.format("timezone('UTC', ingested_at)")}) AS loaded
+      FROM source_terminations WHERE employee_id IS NOT NULL AND period_date IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT p, greatest(loaded - p, 0) AS delay, latest - p AS a FROM l, c WHERE p <= latest AND loaded <= latest),
+m AS (SELECT p, a, count(*) AS reported FROM k GROUP BY 1, 2),
+cum AS (SELECT m.p, m.a, d, (SELECT count(*) FROM k WHERE k.p = m.p AND k.delay <= d) AS n
+        FROM m, range(0, (SELECT max(a) + 1 FROM m)) r(d) WHERE d <= m.a),
+f AS (SELECT x.d, sum(y.n) / nullif(sum(x.n), 0) AS factor FROM cum x JOIN cum y ON y.p = x.p AND y.d = x.d + 1
+      WHERE x.a > x.d GROUP BY 1),
+e AS (SELECT m.p, m.reported, m.reported * CASE WHEN count(f.d) = count(f.factor)
+               THEN coalesce(product(f.factor), 1.0) END AS total
+      FROM m LEFT JOIN f ON f.d >= m.a GROUP BY 1, 2)
+SELECT make_date(CAST((p - 1) // 12 AS BIGINT), CAST((p - 1) % 12 + 1 AS BIGINT), 1) AS period_start, reported,
+       total AS expected_total, greatest(total - reported, 0.0) + 0 * total AS expected_missing FROM e"""
+
+TURNOVER_CHANGE_BREAKDOWN_SQL = f"""{WITH_STAGES},
+h AS (SELECT DISTINCT employee_id, period_date_clean AS p, job_name_clean AS job_name, region FROM stage_headcount
+      WHERE employee_id IS NOT NULL AND period_date_clean <= {AS_OF}),
+t AS (SELECT DISTINCT employee_id, (SELECT max(p) FROM h WHERE h.employee_id = t.employee_id
+        AND h.p <= t.period_date_clean) AS p
+      FROM stage_terminations t WHERE employee_id IS NOT NULL AND period_date_clean <= {AS_OF}),
+g AS (SELECT year(h.p) AS y, job_name, region, count(*) AS staff, count(t.employee_id) AS leavers
+      FROM h LEFT JOIN t ON t.employee_id = h.employee_id AND t.p = h.p GROUP BY 1, 2, 3),
+r AS (SELECT *, staff / sum(staff) OVER w AS s, leavers / staff AS r, sum(leavers) OVER w / sum(staff) OVER w AS mean
+      FROM g WINDOW w AS (PARTITION BY y)),
+years AS (SELECT a.y, any_value(a.mean) AS now, any_value(b.mean) AS before FROM r a JOIN r b ON b.y = a.y - 1 GROUP BY 1),
+names AS (SELECT DISTINCT years.y, job_name, region FROM years JOIN r ON r.y IN (years.y, years.y - 1)),
+x AS (SELECT n.y, n.job_name, n.region, coalesce(a.s, 0) AS s1, coalesce(b.s, 0) AS s0, coalesce(a.r, b.r) AS r1,
+        coalesce(b.r, a.r) AS r0, (years.now + years.before) / 2 AS mean
+      FROM names n JOIN years ON years.y = n.y
+      LEFT JOIN r a ON a.y = n.y AND a.job_name IS NOT DISTINCT FROM n.job_name AND a.region IS NOT DISTINCT FROM n.region
+      LEFT JOIN r b ON b.y = n.y - 1 AND b.job_name IS NOT DISTINCT FROM n.job_name
+        AND b.region IS NOT DISTINCT FROM n.region)
+SELECT CAST(y AS INTEGER) AS year, job_name, region, (s1 + s0) / 2 * (r1 - r0) AS rate_effect,
+       (s1 - s0) * ((r1 + r0) / 2 - mean) AS mix_effect FROM x"""
+
 HR_REFERENCE_SQL: dict[str, str] = {
+    "employee_history": EMPLOYEE_HISTORY_SQL,
+    "tenure_survival": TENURE_SURVIVAL_SQL,
+    "late_leaver_estimate": LATE_LEAVER_ESTIMATE_SQL,
+    "turnover_change_breakdown": TURNOVER_CHANGE_BREAKDOWN_SQL,
     "internal_moves": INTERNAL_MOVES_SQL,
     "termination_corrections": TERMINATION_CORRECTIONS_SQL,
     "incremental_employee_monthly": f"{WITH_FACT} SELECT * FROM employee_monthly",

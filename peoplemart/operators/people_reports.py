@@ -95,7 +95,8 @@ def exec_leader_scorecard(fact: DataFrame, trainings: DataFrame, surveys: DataFr
               .groupBy(F.col("period_date").alias("period_start"), "exec_leader", "employee_id")
               .agg(*[F.max(F.col("metric") == metric).alias(name) for name, metric in (
                   ("staff", METRIC_HEADCOUNT), ("hired", METRIC_HIRES), ("left", METRIC_TERMINATIONS))]))
-    start, end = F.col("training_start_date_clean"), F.col("training_end_date_final")
+    # Open trainings may end in the year 9999; months after the run date never count.
+    start, end = F.col("training_start_date_clean"), F.least("training_end_date_final", F.last_day(F.lit(as_of)))
     running = (trainings.filter(F.col("employee_id").isNotNull() & (start <= end))
                .select("employee_id", F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"),
                                                            F.expr("interval 1 month"))).alias("month"))

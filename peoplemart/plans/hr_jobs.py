@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.operators import attrition, fact as fact_ops, forecasting, people_reports, quality, surveys, turnover, workforce
+from peoplemart.operators import (attrition, disclosure, fact as fact_ops, forecasting, history, leaver_analysis,
+                                  people_reports, quality, surveys, turnover, workforce)
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.plans.refresh import ATTRITION_TABLE, TURNOVER_TABLE, current_fact, store_fact
 from peoplemart.sources.models import store_model
@@ -359,3 +360,30 @@ def exec_leader_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date |
     inputs = RunInputs(spark, source_dir, as_of)
     card = people_reports.exec_leader_scorecard(inputs.fact(), inputs.trainings(), inputs.surveys(), inputs.as_of)
     return store_model(card, PRODUCTION_LAYER, "exec_leader_scorecard")
+
+
+def employee_history(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return history.employee_history(inputs.headcount(), inputs.as_of)
+
+
+def tenure_survival(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return leaver_analysis.tenure_survival(inputs.headcount(), inputs.hires(), inputs.terminations(), inputs.as_of)
+
+
+def late_leaver_estimate(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return leaver_analysis.late_leaver_estimate(inputs.raw("source_terminations"), inputs.as_of)
+
+
+def turnover_change_breakdown(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return leaver_analysis.turnover_change_breakdown(inputs.headcount(), inputs.terminations(), inputs.as_of)
+
+
+def protected_leaver_counts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                            min_group: int = disclosure.MIN_GROUP) -> DataFrame:
+    """Protect the cube of leavers and store it for sharing."""
+    counts = disclosure.protected_leaver_counts(terminations_cube(spark, source_dir, as_of), min_group)
+    return store_model(counts, SHAREABLE_LAYER, "protected_leaver_counts")

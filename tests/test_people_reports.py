@@ -44,7 +44,7 @@ def test_scorecard_of_leaders(spark):
         [("Headcount", "1", D(2025, 1, 1), "X"), ("Headcount", "1", D(2025, 1, 1), "X"), ("Headcount", "2", D(2025, 1, 1), "X"),
          ("Terminations", "2", D(2025, 1, 1), "X"), ("Hires", None, D(2025, 2, 1), None)],
         "metric string, employee_id string, period_date date, exec_leader string")
-    trainings = spark.createDataFrame([("1", D(2024, 12, 3), D(2025, 1, 2)), ("2", D(2025, 2, 3), D(2025, 1, 2))],
+    trainings = spark.createDataFrame([("1", D(2024, 12, 3), D(9999, 12, 31)), ("2", D(2025, 2, 3), D(2025, 1, 2))],
                                       "employee_id string, training_start_date_clean date, training_end_date_final date")
     surveys = spark.createDataFrame([("5", "X", "Yes", 4.0), ("5", "X", "Yes", 2.0), ("6", "X", "No", None)],
                                     "employee_id string, exec_leader string, section_answered string, section_score double")
@@ -60,3 +60,11 @@ def test_backtest_ignores_the_held_out_months(spark):
     assert got["E", D(2025, 4, 1)] == pytest.approx((40, 30 + 10, 0, (0 + 43) / 2))
     assert got["E", D(2025, 5, 1)] == pytest.approx((7, 50, 43, 21.5))
     assert got[None, D(2025, 4, 1)] == (0, None, None, None)
+
+
+def test_forecasts_start_after_the_latest_month_of_all_regions(spark):
+    rows = [("Headcount", f"{region}{k}", D(2025, month, 1), region) for region, last in (("open", 5), ("shut", 2))
+            for month in range(1, last + 1) for k in range(10)]
+    fact = spark.createDataFrame(rows, "metric string, employee_id string, period_date date, region string")
+    got = {(r[0], r[1]): tuple(r[2:5]) for r in forecasting.headcount_forecast(fact, 1).collect()}
+    assert got == {("open", D(2025, 6, 1)): (1, pytest.approx(10), 10), ("shut", D(2025, 6, 1)): (1, 0.0, 0)}
