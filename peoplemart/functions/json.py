@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false",
                "allowNonNumericNumbers": "false"}
+_END_MARK = "end of text 5f0c1b7e9d3a4286"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,15 +18,13 @@ def is_single_json_value(body: Column | str) -> Column:
     """True when the text is exactly one RFC 8259 JSON value.
 
     Spark's JSON reader stops after the first value and ignores what follows.
-    So the text is read twice: in brackets it must be an array of one element,
-    which rules out more values, and as a field of an object it must have a
-    value, which rules out a closing bracket of its own.  Single quotes, raw
-    control characters and NaN are turned off.
+    So the text is read as the first of two elements of an array.  More values in
+    it would move the second one, a mark that no text holds, and a closing
+    bracket of its own would cut it off.  Single quotes, raw control
+    characters and NaN are turned off.
     """
-    b = _col(body)
-    elements = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", STRICT_JSON)
-    value = F.from_json(F.concat(F.lit('{"v":'), b, F.lit("}")), "v string", STRICT_JSON)["v"]
-    return F.coalesce((F.size(elements) == 1) & (value.isNotNull() | (F.btrim(b) == "null")), F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_END_MARK}"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, 1) == _END_MARK), F.lit(False))
 
 
 def quote_numbers(body: Column | str) -> Column:

@@ -164,51 +164,28 @@ def span_of_control(headcount: DataFrame) -> DataFrame:
 
 
 def leader_headcount_rollup(headcount: DataFrame) -> DataFrame:
-    """Distinct headcount per month at each depth of the fixed leader hierarchy.
-
-    An employee's leader chains of a month are gathered once.  Their distinct
-    upper parts are then counted, which combines map-side, so employee rows
-    are shuffled a single time for all depths.
-    """
-    chains = (headcount.groupBy(F.col("period_date_clean").alias("period_start"), "employee_id")
-              .agg(F.collect_set(F.struct(*LEADER_COLUMNS)).alias("_chains")))
-
-    def upper_part(chain, depth):
-        return F.struct(F.lit(depth).alias("level"), *[
-            (chain[c] if i < depth else F.lit(None).cast("string")).alias(c)
-            for i, c in enumerate(LEADER_COLUMNS)])
-
-    def upper_parts(depth):
-        return F.array_distinct(F.transform("_chains", lambda chain: upper_part(chain, depth)))
-
-    parts = F.concat(*[upper_parts(depth) for depth in range(len(LEADER_COLUMNS) + 1)])
-    return (chains.select("period_start", "employee_id", F.explode(parts).alias("_part"))
-            .select("period_start", "employee_id", "_part.*")
-            .groupBy("period_start", "level", *LEADER_COLUMNS)
-            .agg(F.count("employee_id").alias("headcount")))
+    """Distinct headcount per month at each depth of the fixed leader hierarchy."""
+    people = headcount.select(F.col("period_date_clean").alias("period_start"), *LEADER_COLUMNS, "employee_id").distinct()
+    depths = range(len(LEADER_COLUMNS) + 1)
+    below = sum(F.grouping(c) for c in LEADER_COLUMNS)
+    return (people.groupingSets([["period_start", *LEADER_COLUMNS[:k]] for k in depths], "period_start", *LEADER_COLUMNS)
+            .agg(F.count_distinct("employee_id").alias("headcount"), (len(LEADER_COLUMNS) - below).cast("int").alias("level"))
+            .select("period_start", "level", *LEADER_COLUMNS, "headcount"))
 
 
 def contractor_share(headcount: DataFrame) -> DataFrame:
-    """Distinct employees, contractors and unknown flags per month and region."""
-    per_emp = (headcount.filter(F.col("employee_id").isNotNull())
-               .groupBy(F.col("period_date_clean").alias("period_start"), "region",
-                        "employee_id")
-               .agg(F.max(_flag(F.col("is_contractor") == F.lit(True))).alias("_true"),
-                    F.max(_flag(F.col("is_contractor").isNull())).alias("_null")))
-    groups = headcount.select(F.col("period_date_clean").alias("period_start"),
-                              "region").distinct()
-    counts = per_emp.groupBy("period_start", "region").agg(
-        F.count(F.lit(1)).alias("employees"),
-        F.sum("_true").alias("contractors"),
-        F.sum(F.when(F.col("_true") == 0, F.col("_null")).otherwise(0)).alias("unknown"))
-    keys = groups["period_start"].eqNullSafe(counts["period_start"]) & \
-        groups["region"].eqNullSafe(counts["region"])
-    joined = groups.join(counts, keys, "left").select(
-        groups["period_start"], groups["region"],
-        *[F.coalesce(counts[c], F.lit(0)).cast("bigint").alias(c)
-          for c in ("employees", "contractors", "unknown")])
-    return joined.withColumn("contractor_share",
-                             safe_ratio(F.col("contractors"), F.col("employees")))
+    """Distinct employees, contractors and unknown flags per month and region.
+
+    Rows without an employee keep their group but count as nobody.
+    """
+    people = (headcount.groupBy(F.col("period_date_clean").alias("period_start"), "region", "employee_id")
+              .agg(F.max(F.coalesce("is_contractor", F.lit(False))).alias("_true"),
+                   F.max(F.col("is_contractor").isNull()).alias("_null")))
+    known = F.col("employee_id").isNotNull()
+    return (people.groupBy("period_start", "region")
+            .agg(F.count("employee_id").alias("employees"), F.count_if(known & F.col("_true")).alias("contractors"),
+                 F.count_if(known & ~F.col("_true") & F.col("_null")).alias("unknown"))
+            .withColumn("contractor_share", safe_ratio(F.col("contractors"), F.col("employees"))))
 
 
 def job_title_map(raw_feeds: dict[str, DataFrame]) -> DataFrame:

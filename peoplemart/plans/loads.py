@@ -1,6 +1,6 @@
 """Loading saved termination exports into the raw terminations table.
 
-``load_termination_feeds`` replaces the table's contents with one batch;
+``load_termination_feeds`` replaces the table's contents with one batch
 and quarantines bodies that are not valid JSON objects, with their feed id and
 file name; ``merge_termination_records`` merges records into it by key.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from peoplemart.operators import feeds
 from peoplemart.session import checkpoint_root, load_time
 from peoplemart.sources.payloads import read_json_documents
-from peoplemart.sources.sinks import (ensure_table, overwrite_existing_table, replace_rows,
+from peoplemart.sources.sinks import (LOAD_BATCH, ensure_table, overwrite_existing_table, replace_rows,
                                       table_columns)
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def load_termination_feeds(feed_rows: DataFrame, table: str, at: dt.datetime | N
     Returns the number of rows loaded; a rerun with the same ``at`` leaves
     the same table.
     """
-    rows = feeds.ingest_termination_feeds(feed_rows, load_time(at))
+    rows = feeds.ingest_termination_feeds(feed_rows, load_time(at)).withColumn(LOAD_BATCH, F.lit("full"))
     quarantine(feed_rows, quarantine_table)
     loaded = overwrite_existing_table(rows, table, allow_empty=allow_empty)
     log.info("loaded %d termination row(s) into %s", loaded, table)

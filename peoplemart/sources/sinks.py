@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from peoplemart.session import warehouse_root
+from peoplemart.sources.schemas import SOURCE_TERMINATIONS
 
 PRODUCTION_LAYER = "production"
 SHAREABLE_LAYER = "shareable"
 RAW_LAYER = "raw"
+LOAD_BATCH = "load_batch"  # which load wrote a raw termination; each is a partition
 
 
 def qualified(layer: str, name: str) -> str:
@@ -75,6 +77,12 @@ def ensure_table(spark: SparkSession, layer: str, name: str, schema: T.StructTyp
     return full
 
 
+def ensure_raw_terminations(spark: SparkSession, full_name: str = f"{RAW_LAYER}.source_terminations") -> str:
+    """Create the raw terminations table, which full loads replace and streams append to, if there is none."""
+    schema = T.StructType([*SOURCE_TERMINATIONS.fields, T.StructField(LOAD_BATCH, T.StringType())])
+    return ensure_table(spark, *full_name.split(".", 1), schema, [LOAD_BATCH])
+
+
 def table_columns(spark: SparkSession, full_name: str) -> list[str]:
     return spark.table(full_name).columns
 
@@ -98,6 +106,5 @@ def overwrite_existing_table(df: DataFrame, full_name: str, allow_empty: bool =
     batch = df.select(*cols).observe(seen, F.count(F.lit(1)).alias("rows"))
     if not allow_empty and df.isEmpty():
         raise ValueError(f"refusing to replace {full_name} with an empty batch")
-    batch.write.insertInto(full_name, overwrite=True)
-    spark.catalog.refreshTable(full_name)
+    replace_rows(batch, full_name)
     return int(seen.get["rows"])

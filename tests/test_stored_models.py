@@ -108,7 +108,8 @@ def test_run_date_defaults_to_today(monkeypatch):
 @pytest.mark.parametrize("body, valid", [
     ('{"a":1}', True), (' [1] ', True), ("null", True), ('{"a":1}] junk', False), ('{"a":1}}', False),
     ("{'a':1}", False), ('{"a":"x\ny"}', False), ('{"a":NaN}', False), ('{"a":1}{"b":2}', False),
-    ('{"a":1', False), ("", False), (None, False)])
+    ('{"a":1', False), ("", False), (None, False), ("1,2", False), ("1],[2", False), ('1,"w":2', False), ('"a,b]"', True),
+    ('{"a":1},', False), ("[1", False), ("1]", False)])
 def test_single_json_value(spark, body, valid):
     from peoplemart.functions.json import is_single_json_value
     assert spark.createDataFrame([(body,)], "body string").select(is_single_json_value("body")).first()[0] is valid
