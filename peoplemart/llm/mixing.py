@@ -15,10 +15,10 @@ LEVELS = ("domain", "lang", "source")
 DOMAINS = {"books": ("src1", "src2", "src3", "src4", "src5"),
            "reference": ("src6", "src7", "src8", "src9")}
 #: Weights of tree nodes by their path; a node that is not named weighs 1 among its siblings.
+#: A slash or backslash within a name has a backslash before it.
 WEIGHTS = {"web": 5.0, "books": 3.0, "reference": 2.0, "web/en": 3.0, "books/en": 2.0}
 MAX_EPOCHS = 4
 SEED = 20240229
-_SLICES = 4096           # parts of an epoch whose tokens are summed before any rows are ordered
 _BROADCAST_LEAVES = 200_000
 
 
@@ -33,6 +33,12 @@ def domain_of(source: str, domains: Mapping[str, Sequence[str]] = DOMAINS, rest:
     return named
 
 
+def _path(*names: str) -> Column:
+    """Names joined by slashes, so that different names always give different paths; null is an empty name."""
+    plain = [F.coalesce(F.col(n).cast("string"), F.lit("")) for n in names]
+    return F.concat_ws("/", *[F.replace(F.replace(n, F.lit("\\"), F.lit("\\\\")), F.lit("/"), F.lit("\\/")) for n in plain])
+
+
 def _shared_out(nodes: DataFrame) -> DataFrame:
     """Divide each parent's ``given`` among its nodes (``parent``, ``capacity``, ``weight``).
 
@@ -66,15 +72,15 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
                             else F.sum("tokens").cast("double")).alias("given"))
     given = root.withColumn("parent", F.lit(""))
     for depth in range(1, len(levels) + 1):
-        parent = F.concat_ws("/", F.lit(""), *levels[:depth - 1])
-        path = F.concat_ws("/", *levels[:depth])
+        parent = F.concat(F.lit("/" if depth > 1 else ""), _path(*levels[:depth - 1]))
+        path = _path(*levels[:depth])
         nodes = (tree.groupBy(parent.alias("parent"), path.alias("path")).agg(F.sum("capacity").alias("capacity"))
                  .withColumn("weight", F.coalesce(named[F.col("path")], F.lit(1.0)) if weights else F.lit(1.0))
                  .filter("weight > 0"))
         shared = settle(_shared_out(nodes.join(given, "parent")))
         given = shared.select(F.concat(F.lit("/"), "path").alias("parent"), F.col("budget").alias("given"))
     return leaves.join(given.withColumnRenamed("given", "budget"),
-                       F.concat_ws("/", F.lit(""), *levels) == F.col("parent"), "left").drop("parent").fillna(
+                       F.concat(F.lit("/"), _path(*levels)) == F.col("parent"), "left").drop("parent").fillna(
                            0.0, ["budget"])
 
 
@@ -88,25 +94,25 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, fl
     only the seed, the epoch and the id decide, up to the document that ends
     nearest to the budget.
 
-    For that prefix the tokens of 4096 slices of the order are summed first;
-    rows are ordered only within the one slice where the budget ends, so no
-    task holds a whole leaf.  Null in a level's column counts as empty text.
+    For that prefix the order is cut into as many slices as each then has
+    rows, and their tokens are summed first; rows are ordered only within the
+    one slice where the budget ends, so no task holds a whole leaf.  Null in a level's column counts as empty text.
     Rows that repeat an id are separate documents.  Columns named ``tokens``
     and ``epoch`` are replaced.
     """
-    path = F.concat_ws("/", F.lit(""), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in levels])
-    rows = docs.withColumn("tokens", tokens.cast("long")).withColumn("_leaf", path)
+    rows = docs.withColumn("tokens", tokens.cast("long")).withColumn("_leaf", _path(*levels))
     names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in levels]
-    leaves = settle(rows.groupBy("_leaf", *names).agg(F.sum("tokens").alias("tokens")))
+    leaves = settle(rows.groupBy("_leaf", *names).agg(
+        F.sum("tokens").alias("tokens"), F.ceil(F.sqrt(F.count(F.lit(1)))).alias("slices")))
     plan = settle(leaf_budgets(leaves, levels, weights, max_epochs, budget)
                   .withColumn("epochs", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
                   .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
-                  .select("_leaf", "epochs", "rest"))
+                  .select("_leaf", "slices", "epochs", "rest"))
     # One row per leaf; beyond a checked number the join shuffles instead.
     few = plan.count() <= _BROADCAST_LEAVES
     planned = rows.join(F.broadcast(plan) if few else plan, "_leaf")
     order = F.xxhash64(F.lit(seed), "epochs", id_column)
-    planned = planned.withColumn("_order", order).withColumn("_slice", F.pmod("_order", F.lit(_SLICES)))
+    planned = planned.withColumn("_order", order).withColumn("_slice", F.pmod("_order", "slices"))
 
     so_far = Window.partitionBy("_leaf").orderBy("_slice")
     ends = (planned.groupBy("_leaf", "_slice", "rest").agg(F.sum("tokens").alias("_tokens"))

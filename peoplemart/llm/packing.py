@@ -6,7 +6,6 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from peoplemart.llm.sources import read_corpus
 
@@ -30,13 +30,22 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 def tokenizer(ranks_file: str) -> Callable[[str], list[int]]:
     """A byte-level tokenizer from a file of base64 tokens and their ids.
 
-    ``END_OF_TEXT`` has the id after the last one of the file.
+    ``END_OF_TEXT`` has the id after the last one of the file.  The fast
+    library gives up on runs of about a million spaces; such texts go to the slower one,
+    which reads the same vocabulary from the ``.json`` file beside this one.
     """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                  special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
-    return partial(encoding.encode, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            slower = Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+            return slower.encode(text, add_special_tokens=False).ids
+    return encode
 
 
 def attention_cost(tokens: np.ndarray | int, width: int = SEQUENCE_TOKENS) -> np.ndarray | float:

@@ -26,8 +26,8 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
                      re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_JOINT = re.compile(r"[+/_=-]+")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")  # an equals sign is padding or stands before a value
+_JOINT = re.compile(r"[+/_-]+")
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 #: Alphabets of the encodings that random bytes are written in, the narrowest first.
 ENCODINGS = {"hex": _DIGITS + "abcdef", "hex_upper": _DIGITS + "ABCDEF", "base32": _LOWER.upper() + "234567",
@@ -40,8 +40,8 @@ _SYMBOL_OF[np.frombuffer((_DIGITS + _LOWER + _LOWER.upper()).encode(), np.uint8)
 
 
 def encoding_of(token: str) -> str | None:
-    """The narrowest encoding that has all characters; None for words and for numbers."""
-    if token.isalpha() or not any(c.isalpha() for c in token):
+    """The narrowest encoding that has all characters; None for numbers."""
+    if not any(c.isalpha() for c in token):
         return None
     characters = set(token)
     return next((name for name, alphabet in ENCODINGS.items() if characters <= set(alphabet)), None)
@@ -51,15 +51,16 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def randomness(token: str, encoding: str) -> float:
-    """A p-value for the token being random characters of its encoding; near 0 for ordinary text.
+def randomness(token: str, alphabet: str) -> float:
+    """A p-value for the token being random characters of the alphabet.
 
-    Three tests: chi-squared for equal use of the alphabet, in as many parts
-    as leave five characters in each; the number of runs above and below the
-    alphabet's middle; and the correlation of neighbouring characters.  The
-    smallest p-value counts, corrected for being the smallest of three.
+    The alphabet lists the characters of ordinary text first, the frequent
+    before the rare, so whatever words are made of crowds at its beginning.
+    Three tests look for that: chi-squared for equal use of the alphabet, in as
+    many parts as leave five characters in each; the number of runs in its upper and
+    lower half; and the correlation of neighbouring characters.  The smallest
+    p-value counts, corrected for being the smallest of three.
     """
-    alphabet = ENCODINGS[encoding]
     places = np.array([alphabet.index(c) for c in token])
     n, size = len(places), len(alphabet)
 
@@ -97,17 +98,17 @@ def known_secrets(text: str, tokens: list[re.Match]) -> list[tuple[str, int, int
 
 
 def _candidates(text: str) -> tuple[list, list]:
-    """Known spans, and (start, end, token, encoding) of other tokens with an encoding."""
+    """Known spans by start, and (start, end, token, encoding) of other tokens with an encoding."""
     tokens = list(_TOKEN.finditer(text))
-    known, rest = known_secrets(text, tokens), []
+    known, rest, at, reached = sorted(known_secrets(text, tokens), key=lambda s: (s[1], KINDS.index(s[0]))), [], 0, 0
     for match in tokens:
         start, end = match.span()
-        token = match[0].rstrip("=")
-        if any(a < end and start < b for _, a, b in known):
-            continue
-        encoding = encoding_of(token)
+        # Spans are passed once; ``reached`` is where those that start before the token's end end.
+        while at < len(known) and known[at][1] < end:
+            reached, at = max(reached, known[at][2]), at + 1
+        encoding = encoding_of(match[0]) if reached <= start else None
         if encoding:
-            rest.append((start, end, token, encoding))
+            rest.append((start, end, match[0], encoding))
     return known, rest
 
 
@@ -139,13 +140,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class OrdinaryText:
     """How likely characters follow each other in the running text of a corpus.
 
-    ``log_chances`` is the logarithm of each symbol's chance after another,
+    ``alphabets`` has the characters of every encoding, the most frequent
+    first.  ``log_chances`` is the logarithm of each symbol's chance after another,
     ``limit`` how much more likely a token must be as random characters, as a
     logarithm, to be told from ordinary text.
     """
+    alphabets: dict[str, str]
     log_chances: np.ndarray
     limit: float
 
+    def is_random(self, token: str, encoding: str) -> bool:
+        """Whether the token passes the tests for random characters and is too unlikely as text."""
+        return randomness(token, self.alphabets[encoding]) >= LEAST_RANDOMNESS and self.excludes(token, encoding)
+
     def excludes(self, token: str, encoding: str) -> bool:
         """Whether the token is too unlikely as ordinary text."""
         symbols, size = _symbols(token), len(ENCODINGS[encoding])
@@ -171,51 +178,56 @@ def learn_ordinary_text(docs: DataFrame, false_discoveries: float = FALSE_DISCOV
     single = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * _SYMBOLS)
     following = (pairs + single) / (pairs.sum(axis=1, keepdims=True) + 1)
     # Tokens join words and numbers more freely than running text does.
-    return OrdinaryText(np.log(0.9 * following + 0.1 * single), math.log(max(counts[-1], 1) / false_discoveries))
+    alphabets = {name: "".join(sorted(alphabet, key=lambda c: (-single[_symbols(c)[0]], c)))
+                 for name, alphabet in ENCODINGS.items()}
+    return OrdinaryText(alphabets, np.log(0.9 * following + 0.1 * single), math.log(max(counts[-1], 1) / false_discoveries))
+
+
+def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
+    parts, at = [], 0
+    for kind, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
 
 
-def _with_spans(ordinary: OrdinaryText):
+def _with_spans(ordinary: OrdinaryText, redact: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            spans = []
-            for text in batch.column("text").to_pylist():
+            texts, spans = batch.column("text").to_pylist(), []
+            for row, text in enumerate(texts):
                 known, rest = _candidates(text or "")
                 known += [("random", start, end) for start, end, token, encoding in rest
-                          if ordinary.excludes(token, encoding) and randomness(token, encoding) >= LEAST_RANDOMNESS]
+                          if ordinary.is_random(token, encoding)]
                 known.sort(key=lambda s: (s[1], KINDS.index(s[0])))
+                if redact and known:
+                    texts[row] = redacted(text, known)
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in known])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, kind)],
-                                             [*batch.schema.names, "secret_spans"])
+            columns = dict(zip(batch.schema.names, batch.columns))
+            if redact:
+                columns["text"] = pa.array(texts, batch.schema.field("text").type)
+            yield pa.RecordBatch.from_pydict({**columns, "secret_spans": pa.array(spans, kind)})
     return scan
 
 
-def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES, redact: bool = False) -> DataFrame:
     """``docs`` with ``secret_spans``: kind, start and end (exclusive, in characters), by start.
 
     Three kinds have known formats: values assigned to names such as
     ``password``, access keys, and long hexadecimal numbers.  The fourth,
-    ``random``, is any other token of 20 or more characters whose characters
-    look drawn at random from an encoding and unlike the documents' ordinary
-    text.  A null text has no spans.  A
-    column named ``secret_spans`` is replaced.
+    ``random``, is any other token of 20 or more characters, letters alone
+    included, whose characters look drawn at random from an encoding and
+    unlike the documents' ordinary text.  With ``redact`` the spans are
+    replaced in ``text`` by their kinds; their places are those in the text as it was.
+    A null text has no spans and stays null.  A column named
+    ``secret_spans`` is replaced.
     """
     docs = docs.drop("secret_spans")
     schema = StructType(list(docs.schema.fields)).add("secret_spans", ArrayType(SPAN))
-    return docs.mapInArrow(_with_spans(learn_ordinary_text(docs, false_discoveries)), schema)
-
-
-def redacted(text: str = "text", spans: str = "secret_spans") -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
-    step = F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
-                       lambda done, span: F.when(span["start"] < done["at"], F.struct(
-                           F.greatest(done["at"], span["end"]).alias("at"), done["parts"].alias("parts"))).otherwise(
-                           F.struct(span["end"].alias("at"), F.concat(done["parts"], F.array(
-                               F.substring(F.col(text), done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int")),
-                               F.concat(F.lit("["), span["kind"], F.lit("]")))).alias("parts"))),
-                       lambda done: F.concat(F.array_join(done["parts"], ""),
-                                             F.substring(F.col(text), done["at"].cast("int") + 1, 2 ** 31 - 1)))
-    return F.when(F.size(spans) > 0, step).otherwise(F.col(text))
+    return docs.mapInArrow(_with_spans(learn_ordinary_text(docs, false_discoveries), redact), schema)
 
 
 def listed(spans: Column) -> Column:

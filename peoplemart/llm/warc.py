@@ -73,8 +73,11 @@ def audit_copies(original: DataFrame, replica: DataFrame) -> DataFrame:
     the records, so an intact file costs one comparison.
 
     Returns file, offset, record_id and ``finding``: ``altered``, ``missing``
-    from the replica, or ``extra`` in it, one row per place in a file, with both
-    digests.  Equal or empty indexes give no rows.
+    from the replica, or ``extra`` in it, with both digests.  A lost or longer
+    record moves all those behind it, so records are matched by id and digest
+    first, and one that only lies elsewhere in the file is found intact.
+    Records that share an id, or have none, are matched in their order.  Equal
+    or empty indexes give no rows.
     """
     def leaves(index: DataFrame, copy: str) -> DataFrame:
         return index.select(F.lit(copy).alias("copy"), "file", F.col("offset").alias("start"),
@@ -97,14 +100,23 @@ def audit_copies(original: DataFrame, replica: DataFrame) -> DataFrame:
                            nodes["file"].eqNullSafe(F.col("_file")) & (parent == F.col("_start")), "left_semi")
         branches = _differing(below)
 
-    def of(copy: str, column: str) -> Column:
-        return F.max(F.when(F.col("copy") == copy, F.col(column)))
-
-    places = below.groupBy("file", "start").agg(
-        F.max("record_id").alias("record_id"), of("original", "digest").alias("original_digest"),
-        of("replica", "digest").alias("replica_digest"))
-    finding = (F.when(F.col("replica_digest").isNull(), "missing")
-               .when(F.col("original_digest").isNull(), "extra").otherwise("altered"))
-    return (places.filter(~F.col("original_digest").eqNullSafe(F.col("replica_digest")))
-            .select("file", F.col("start").alias("offset"), "record_id", finding.alias("finding"),
-                    "original_digest", "replica_digest"))
+    def of(copy: str, value: Column) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("copy") == copy, value)))
+
+    def unmatched(own: str, other: str) -> Column:
+        """Places in one copy for which the other has no equal record, not even elsewhere."""
+        here, there = F.array_except(own, other), F.array_except(other, own)
+        return F.transform(F.filter(here, lambda _, k: k >= F.size(there)),
+                           lambda place: F.struct(place.alias("offset"), F.col("digest").alias("digest")))
+
+    copies = ("original", "replica")
+    places = (below.groupBy("file", "record_id", "digest").agg(*[of(c, F.col("start")).alias(c) for c in copies])
+              .select("file", "record_id", unmatched(*copies).alias("lost"), unmatched(*copies[::-1]).alias("new"))
+              .filter("size(lost) + size(new) > 0").groupBy("file", "record_id")
+              .agg(*[F.array_sort(F.flatten(F.collect_list(c))).alias(copy) for c, copy in zip(("lost", "new"), copies)])
+              .select("file", "record_id", F.explode(F.arrays_zip(*copies)).alias("at")))
+    finding = (F.when(F.col("at.replica").isNull(), "missing").when(F.col("at.original").isNull(), "extra")
+               .otherwise("altered"))
+    return places.select("file", F.coalesce("at.original.offset", "at.replica.offset").alias("offset"), "record_id",
+                         finding.alias("finding"), F.col("at.original.digest").alias("original_digest"),
+                         F.col("at.replica.digest").alias("replica_digest"))

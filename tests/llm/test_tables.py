@@ -42,6 +42,18 @@ def test_audit_finds_each_kind_of_damage(spark):
     assert warc.audit_copies(index.limit(0), index.limit(0)).count() == 0
 
 
+def test_lost_and_longer_records_do_not_blame_those_behind_them(spark):
+    pages = [(i, f"http://a.example/{i}", f"page {i} " * 300) for i in range(1000)] + [(5, "http://a.example/5", "again")]
+    schema = "page_id long, url string, html string"
+    def index(rows):
+        return warc.record_index(warc.warc_records(spark.createDataFrame(rows, schema)))
+    damaged = [p if p[0] != 300 else (300, p[1], p[2] + "longer") for p in pages if p[0] != 100] + [(700, "u", "new")]
+    found = warc.audit_copies(index(pages), index(damaged)).collect()
+    assert sorted((r["record_id"], r["finding"]) for r in found) == [(100, "missing"), (300, "altered"), (700, "extra")]
+    back = warc.audit_copies(index(damaged), index(pages)).collect()
+    assert sorted((r["record_id"], r["finding"]) for r in back) == [(100, "extra"), (300, "altered"), (700, "missing")]
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     for dimensions in (2, 3):
         cells = [f"c{k}" for k in range(dimensions)]
@@ -116,6 +128,26 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark):
     assert mixing.mix_sources(docs.limit(0), ("source",), {}, F.lit(5)).count() == 0
 
 
+def test_names_with_slashes_are_leaves_of_their_own(spark):
+    names = [("a/b", "c"), ("a", "b/c"), ("a\\", "/c"), ("a\\/", "c"), ("", "x"), (None, "x")]
+    docs = spark.createDataFrame([(i, *names[i % 6]) for i in range(600)], "doc_id long, d string, s string")
+    mixed = mixing.mix_sources(docs, ("d", "s"), {}, F.lit(5), max_epochs=1).toPandas()
+    assert len(mixed) == 600 and mixed.doc_id.is_unique
+    fewer = mixing.mix_sources(docs, ("d", "s"), {"a\\/b/c": 0.0}, F.lit(5), max_epochs=1).toPandas()
+    assert len(fewer) == 500 and not (fewer.d == "a/b").any()
+
+
+def test_a_prefix_ends_nearest_to_the_budget(spark):
+    rng = np.random.default_rng(4)
+    sizes = {i: int(n) for i, n in enumerate(rng.integers(1, 400, 3000))}
+    docs = spark.createDataFrame([(i, "s", n) for i, n in sizes.items()], "doc_id long, s string, size long")
+    total = sum(sizes.values())
+    for share in (0.3, 1.0, 2.45):
+        mixed = mixing.mix_sources(docs, ("s",), {}, F.col("size"), budget=share * total).toPandas()
+        assert abs(mixed.tokens.sum() - share * total) <= 200
+        assert (mixed.groupby("doc_id").epoch.count() - int(share)).isin([0, 1]).all()
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 101), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -4,6 +4,9 @@ import hashlib
 import itertools
 import os
 import random
+import re
+import string
+import time
 import zlib
 
 import numpy as np
@@ -173,14 +176,76 @@ def test_a_random_token_is_found_without_others_like_it(spark, data_dir):
 
 def test_known_formats_and_redaction(spark):
     text = ('é PASSWORD = "hunter22", token=ab, api-key, AKIA' + "Q7" * 8 + " " + "0a" * 12 + " end")
-    row = secrets.find_secrets(documents(spark, [text])).select("secret_spans", secrets.redacted()).first()
+    row = secrets.find_secrets(documents(spark, [text]), redact=True).select("secret_spans", "text").first()
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in row[0]] == [
         ("assign", 'PASSWORD = "hunter22'), ("access", "AKIA" + "Q7" * 8), ("hex", "0a" * 12)]
     assert row[1] == 'é [assign]", token=ab, api-key, [access] [hex] end'
 
 
+def plain_spans(text):
+    """Spans of the known formats, read off their patterns one by one."""
+    assign = r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+    found = [("assign", m.start(), m.end()) for m in re.finditer(f"(?ai:{assign})", text) if len(m[1]) >= 6]
+    for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
+        found += [(kind, m.start(), m.end()) for m in re.finditer(pattern, text) if m.end() - m.start() >= least]
+    return sorted(found, key=lambda s: (s[1], secrets.KINDS.index(s[0])))
+
+
+def test_known_spans_of_all_documents_match_the_plain_patterns(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    texts = {r["doc_id"]: r["text"] or "" for r in read_corpus(spark, folder, "documents").collect()}
+    total = 0
+    for r in secrets.document_secrets(spark, folder).collect():
+        known = plain_spans(texts[r["doc_id"]])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in known)
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert [r[f"n_{kind}"] for kind in secrets.KINDS[:3]] == [sum(k == kind for k, *_ in known) for kind in secrets.KINDS[:3]]
+        assert [s for s in r["spans"].split(",") if s and not s.startswith("random")] == [s for s in listed.split(",") if s]
+        total += len(known)
+    assert total > 20
+
+
+def test_random_keys_behind_equals_signs_and_of_letters_only(spark, data_dir):
+    # Made-up credentials.
+    rng = random.Random(9)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(60)]
+    letters = ["".join(rng.choices(string.ascii_uppercase, k=28)) for _ in range(60)]
+    texts = [form.format(key) for key, form in zip(keys, itertools.cycle(["session_id={}", "KEY={}==", "http://a.example/?sig={}&b=c"]))]
+    folder = os.path.join(data_dir, "sf0.001")
+    corpus = read_corpus(spark, folder, "documents").select("text")
+    found = secrets.find_secrets(corpus.unionByName(spark.createDataFrame([(t,) for t in texts + letters], "text string"))).collect()
+    hits = {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["secret_spans"] if s["kind"] == "random"] for r in found}
+    assert sum(hits[t] == [key] for t, key in zip(texts, keys)) >= 59
+    assert sum(hits[t] == [t] for t in letters) >= 58
+
+
+def test_the_randomness_tests_alone_tell_words_from_keys(spark, data_dir):
+    # Made-up page names and credentials.
+    docs = read_corpus(spark, os.path.join(data_dir, "sf0.01"), "documents").select("text")
+    ordinary = secrets.learn_ordinary_text(docs)
+    words = sorted({w for r in docs.limit(200).collect() for w in re.findall("[a-z]{3,9}", r["text"] or "")})
+    rng = random.Random(2)
+    slugs = ["-".join(rng.choices(words, k=6)) for _ in range(300)]
+    alphabet = secrets.ENCODINGS["base64url"]
+    keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(300)]
+    passed = [sum(secrets.randomness(t, ordinary.alphabets["base64url"]) >= secrets.LEAST_RANDOMNESS for t in tokens)
+              for tokens in (slugs, keys)]
+    assert passed[0] <= 15 and passed[1] >= 295
+
+
+def test_a_text_of_many_checksums_takes_seconds():
+    # Made-up checksums.
+    text = " ".join(hashlib.sha256(str(k).encode()).hexdigest() for k in range(100_000))
+    start = time.perf_counter()
+    known, rest = secrets._candidates(text)
+    assert len(known) == 100_000 and not rest
+    assert secrets.redacted(text, known) == " ".join(["[hex]"] * 100_000)
+    assert time.perf_counter() - start < 10
+
+
 def test_packing_is_a_round_trip(spark):
-    texts = ["one two", None, "", "  spaces \n\n and <|endoftext|> ", "a <|endoftext|> b", "größer 漢字 🙂"] + [
+    texts = ["one two", None, "", "  spaces \n\n and <|endoftext|> ", "a <|endoftext|> b", "größer 漢字 🙂", " " * 1_000_000 + "x",
+             "a" + "\n" * 1_000_000 + " b"] + [
         " ".join(words(k, 10 + 37 * k)) for k in range(60)]
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(documents(spark, texts).repartition(2)).collect()
