@@ -33,9 +33,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     then each node's smaller neighbours likewise, until the links are stars
     around the smallest node.  Passes grow with the logarithm of the graph's
     diameter, and each is a few shuffles of two-number rows that are stored
-    under the checkpoint folder; minima are combined before the shuffle, so
-    a node with very many links is no hot key.  Links of a node to itself or
-    to null are ignored; no links give no rows.
+    under the checkpoint folder.  Minima are combined before the shuffle; the
+    links of one node then meet in one task, as rows of two numbers that
+    can spill.  Links of a node to itself or to null are ignored; no links
+    give no rows.
     """
     now = settle(links.filter(F.col(a) != F.col(b))
                  .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
@@ -53,3 +54,19 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     members = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return members.unionByName(now.select(F.col("v").alias("node"), F.col("v").alias("component"))
                                .distinct())
+
+
+def named_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with ``class_id``, the smallest id of the row's component, and ``kept``, true for one row of each.
+
+    Rows have an ``id``, which may repeat, their own number ``row``, and
+    ``first``, the number of the equal row that stands for them in ``components`` (node, component).
+    """
+    placed = settle(rows.join(components, F.col("first") == F.col("node"), "left")
+                    .withColumn("component", F.coalesce("component", "first")).drop("node"))
+    # Stored first, so that adaptive execution can split a large class in the join.
+    names = settle(placed.groupBy("component").agg(F.min(F.struct("id", "row")).alias("name"), F.count(F.lit(1)).alias("size"))
+                   .filter("size > 1").drop("size"))
+    return placed.join(names, "component", "left").withColumns({
+        "class_id": F.coalesce("name.id", "id"),
+        "kept": F.coalesce(F.col("name.row") == F.col("row"), F.lit(True))}).drop("name", "component")

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.llm.components import connected_components, roots
+from peoplemart.llm.components import connected_components, named_classes, roots
 from peoplemart.llm.darts import dart_signatures
 from peoplemart.llm.shingles import mix, shingle_hashes, slices
 from peoplemart.llm.sources import read_corpus
@@ -45,8 +45,7 @@ def band_hashes(texts: list[str | None], bands: int = BANDS, rows: int = ROWS) -
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "copy": batch["copy"],
-                            "bands": band_hashes(batch["text"].tolist())})
+        yield batch.drop(columns="text").assign(bands=band_hashes(batch["text"].tolist()))
 
 
 def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,10 +78,14 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .distinct())
 
 
-def shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(id, shingles) of every text in ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return (docs.join(wanted, "id", "left_semi").select("id", "text")
+def shingle_sets(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, shingles) of every text in ``pairs``.
+
+    ``texts`` (id, doc, copy) says which document holds a text; a document's
+    id may stand for several texts, so the checksum ``copy`` picks the right one.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+    return (docs.join(wanted.select("id", "doc", "copy"), "doc").filter(F.md5("text") == F.col("copy")).select("id", "text")
             .mapInPandas(_shingled, "id long, shingles array<long>")
             .dropDuplicates(["id"]))
 
@@ -166,6 +169,31 @@ def links_within_bands(signed: DataFrame, sets: DataFrame, groups: DataFrame,
             .groupBy("task", "i", "j").applyInPandas(_block_links(similarity), "a long, b long").distinct())
 
 
+def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
+    """(id, copy, class_id, kept) for every row; ``copy`` is a checksum of the text."""
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    # Rows are numbered, as ids may repeat; the numbers are stored with the signatures.
+    signed = settle(rows.select(F.monotonically_increasing_id().alias("row"), "id", F.md5("text").alias("copy"), "text")
+                    .mapInPandas(_signed, "row long, id long, copy string, bands array<long>"))
+    linked = signed.filter("bands is not null and id is not null")
+    firsts = settle(linked.groupBy("copy").agg(F.min(F.struct("id", "row"))["row"].alias("first"),
+                                               F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times"))
+    copies = settle(linked.join(firsts, "copy", "left").withColumn("first", F.coalesce("first", "row"))
+                    .withColumn("bands", F.when(F.col("row") == F.col("first"), F.col("bands"))))
+    texts = copies.filter("bands is not null").select(F.col("row").alias("id"), F.col("id").alias("doc"), "copy", "bands")
+    pairs = settle(candidate_pairs(texts))
+    sets = settle(shingle_sets(rows.withColumnRenamed("id", "doc"), texts, pairs))
+    groups = settle(connected_components(similar_pairs(sets, pairs, similarity)))
+    more = settle(links_within_bands(texts, sets, groups, similarity))
+    if not more.isEmpty():
+        groups = connected_components(more.unionByName(groups.select(
+            F.col("node").alias("a"), F.col("component").alias("b"))))
+    placed = named_classes(copies.select("row", "id", "copy", "first"), groups)
+    alone = signed.filter("bands is null or id is null").select(
+        "id", "copy", F.col("id").alias("class_id"), F.lit(True).alias("kept"))
+    return placed.select("id", "copy", "class_id", "kept").unionByName(alone)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """(id, class_id, kept) for every row: its group of near copies and whether it stays.
@@ -173,39 +201,34 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Equal texts are one text from the start.  Different texts are linked when
     their sets of five-word shingles have a Jaccard similarity of at least
     ``similarity``; groups are the connected texts, named by their smallest
-    id, and the row with that id is kept.  Candidates come from the bands of
+    id, and one row with that id is kept.  Candidates come from the bands of
     dart signatures: two texts at a similarity of 0.8 share one with a
     probability over 0.999.  Texts that share a band end in one group if
     similar links connect them.
 
     Texts that are null or hold no word are no copies of anything: each is
     its own class and kept.  A null id cannot name a class, so such rows get
-    a null class and are kept.  Rows that repeat an id are returned as often
-    as they come.  Other columns are ignored, whatever their names.
+    a null class and are kept.  Ids may repeat, with the same text or with
+    others.  Other columns are ignored, whatever their names.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = settle(rows.withColumn("copy", F.md5("text"))
-                    .select("id", "copy", "text")
-                    .mapInPandas(_signed, "id long, copy string, bands array<long>"))
-    linked = signed.filter("bands is not null and id is not null")
-    firsts = linked.groupBy("copy").agg(F.min("id").alias("first"))
-    copies = settle(linked.join(firsts, "copy").select("id", "first", F.when(
-        F.col("id") == F.col("first"), F.col("bands")).alias("bands")))
-    texts = copies.filter("bands is not null").dropDuplicates(["id"])
-    pairs = settle(candidate_pairs(texts))
-    sets = settle(shingle_sets(rows, pairs))
-    groups = settle(connected_components(similar_pairs(sets, pairs, similarity)))
-    more = settle(links_within_bands(texts, sets, groups, similarity))
-    if not more.isEmpty():
-        groups = connected_components(more.unionByName(groups.select(
-            F.col("node").alias("a"), F.col("component").alias("b"))))
-    placed = (copies.join(groups, F.col("first") == F.col("node"), "left")
-              .select("id", F.coalesce("component", "first").alias("class_id")))
-    alone = signed.filter("bands is null or id is null").select(
-        "id", F.col("id").alias("class_id"))
-    return placed.unionByName(alone).select(
-        F.col("id").alias(id_column), "class_id",
-        F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept"))
+    return _classes(docs, id_column, text_column, similarity).select(F.col("id").alias(id_column), "class_id", "kept")
+
+
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        similarity: float = SIMILARITY) -> DataFrame:
+    """Those rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that repeat both id and text it does not matter which stays.
+    """
+    found = (_classes(docs, id_column, text_column, similarity).filter("id is not null").groupBy("id", "copy")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.count_if("kept").alias("_kept")).filter("_kept < _rows"))
+    found = settle(found.select(F.col("id").alias("_id"), F.col("copy").alias("_copy"), "_kept"))
+    same = (F.col(id_column) == F.col("_id")) & (F.md5(text_column) == F.col("_copy"))
+    rest = docs.join(found, same, "left_anti")
+    repeated = found.filter("_kept > 0")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(docs.join(repeated, same).dropDuplicates(["_id", "_copy"]).select(*docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

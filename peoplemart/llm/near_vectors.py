@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peoplemart.llm.components import connected_components, roots
+from peoplemart.llm.components import connected_components, named_classes, roots
 from peoplemart.llm.ordering import with_positions
 from peoplemart.llm.sources import read_corpus
 from peoplemart.llm.vectors import matrix, unit_rows, usable
@@ -147,7 +147,7 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector_colu
     Two vectors are linked when their labels are equal and their cosine is at
     least ``similarity``.  ``n_links`` counts the other vectors linked
     directly, ``component_id`` is the smallest id reachable over links, and
-    the row with that id is kept.
+    one row with that id is kept.
 
     Equal vectors of a label are one vector with a number of copies from the
     start, so a group of copies costs no more than its rows.  Rounds of
@@ -156,29 +156,32 @@ def near_duplicate_vectors(df: DataFrame, id_column: str = "vec_id", vector_colu
     compared, so that the counts are whole however many neighbours a vector
     has.  A vector that is null, zero or holds null or non-finite numbers, or
     has no label or id, links with nothing and is kept.  Vectors of different
-    lengths never link.  Other columns are ignored, whatever their names.
+    lengths never link.  Ids may repeat.  Other columns are ignored, whatever their names.
     """
-    rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"),
-                     F.col(vector_column).cast("array<double>").alias("vector"))
+    # Rows are numbered, as ids may repeat; the numbers are stored with the rows.
+    rows = settle(df.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+                            F.col(label_column).cast("string").alias("label"),
+                            F.col(vector_column).cast("array<double>").alias("vector")))
     able = usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull()
     keyed = rows.filter(able).withColumn("key", F.struct(F.xxhash64("label", "vector"), F.hash("vector", "label")))
-    firsts = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    members = settle(keyed.join(firsts, "key").select("id", "first", "copies", "label", F.when(
-        F.col("id") == F.col("first"), F.col("vector")).alias("vector")))
-    distinct = members.filter("vector is not null").dropDuplicates(["id"])
+    firsts = settle(keyed.groupBy("key").agg(F.min(F.struct("id", "row"))["row"].alias("first"),
+                                             F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
+    members = settle(keyed.join(firsts, "key", "left").select(
+        "row", "id", F.coalesce("first", "row").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"), "label",
+        F.when(F.col("row") == F.coalesce("first", "row"), F.col("vector")).alias("vector")))
+    distinct = members.filter("vector is not null").select(F.col("row").alias("id"), "copies", "label", "vector")
 
     components = window_components(distinct.select("id", "label", "vector"), similarity)
     linked = settle(distinct.join(components, F.col("id") == F.col("node"))
                     .select("id", "vector", "copies", "component"))
-    found = components.join(component_links(linked, similarity).withColumnRenamed("id", "node"), "node")
-    placed = (members.join(found, F.col("first") == F.col("node"), "left")
+    found = settle(component_links(linked, similarity).withColumnRenamed("id", "_linked"))
+    placed = (named_classes(members.select("row", "id", "first", "copies"), components)
+              .join(found, F.col("first") == F.col("_linked"), "left")
               .select("id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                      F.coalesce("component", "first").alias("component_id")))
+                      F.col("class_id").alias("component_id"), "kept"))
     alone = rows.filter(~able).select("id", F.lit(0).cast("long").alias("n_links"),
-                                      F.col("id").alias("component_id"))
-    return placed.unionByName(alone).select(
-        F.col("id").alias(id_column), "n_links", "component_id",
-        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
+                                      F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    return placed.unionByName(alone).withColumnRenamed("id", id_column)
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

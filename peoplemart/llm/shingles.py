@@ -7,6 +7,7 @@ shingle of all its words; a null text or one without words has no shingles.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,6 +15,7 @@ import numpy as np
 SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_GAP = re.compile(r"[^0-9A-Za-z\x80-\U0010ffff]")
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -44,25 +46,47 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _pieces(texts: Sequence[str | None], chars: int = 1 << 21) -> Iterator[tuple[list[str], list[int]]]:
+    """Texts in lower case with their indexes, about ``chars`` characters at a time; long ones are cut between words."""
+    pieces, owners, total = [], [], 0
+    for i, text in enumerate(texts):
+        text, start = (text or "").lower(), 0
+        while start < len(text) or not text:
+            gap = _GAP.search(text, start + chars) if len(text) > start + chars else None
+            end = gap.end() if gap else len(text)
+            pieces.append(text[start:end])
+            owners.append(i)
+            total += end - start
+            if total >= chars:
+                yield pieces, owners
+                pieces, owners, total = [], [], 0
+            start = end
+            if not text:
+                break
+    if pieces:
+        yield pieces, owners
+
+
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """(hash, text index) of every word, in order.
 
     A word's hash is the difference of two running sums of byte values times
-    powers of a base, shifted back to position zero.
+    powers of a base, shifted back to position zero.  It does not depend on
+    what stands before, so very long texts are hashed piece by piece.
     """
-    encoded = [(t or "").lower().encode("utf-8", "replace") for t in texts]
-    data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
-    ends_of_text = np.cumsum([len(e) + 1 for e in encoded])
-    inside = _IS_WORD[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    back = _powers(pow(_BASE, -1, 2**64), len(data))
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
-    return hashes, np.searchsorted(ends_of_text, starts, side="right")
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for pieces, owners in _pieces(texts):
+        encoded = [p.encode("utf-8", "replace") for p in pieces]
+        data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
+        ends_of_piece = np.cumsum([len(e) + 1 for e in encoded])
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], _IS_WORD[data], [False])).view(np.int8)))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
+        back = _powers(pow(_BASE, -1, 2**64), len(data))
+        found.append((mix((sums[ends] - sums[starts]) * back[starts]),
+                      np.array(owners)[np.searchsorted(ends_of_piece, starts, side="right")]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def shingle_hashes(texts: Sequence[str | None],

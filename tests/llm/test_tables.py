@@ -176,6 +176,13 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_repeated_vector_ids(spark):
+    a, b, c = [1.0, 0.0], [0.0, 1.0], [0.01, 1.0]
+    df = spark.createDataFrame([(1, a, 0), (1, a, 0), (1, b, 0), (2, c, 0), (3, a, 0)], "vec_id long, embedding array<double>, label int")
+    got = sorted(map(tuple, near_vectors.near_duplicate_vectors(df).select("vec_id", "n_links", "component_id", "kept").collect()))
+    assert got == [(1, 1, 1, True), (1, 2, 1, False), (1, 2, 1, True), (2, 1, 1, False), (3, 2, 1, False)]
+
+
 def test_pairs_in_a_dense_label_are_found(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=64) + rng.normal(size=(2500, 64)) * 0.28

@@ -45,6 +45,14 @@ def test_shingles_do_not_depend_on_the_other_texts():
     assert hashes[0] == hashes[owner == 4][2]
 
 
+def test_long_texts_are_hashed_in_pieces():
+    text = " ".join(words(1, 900_000)) + " é" * 10
+    hashes, owner = shingle_hashes(["a b", text, None, "x"])
+    assert np.bincount(owner).tolist() == [1, 900_010 - 4, 0, 1]
+    middle = text[2_097_000 // 6 * 6:][:600]  # around the place where the text is cut
+    assert np.isin(shingle_hashes([middle])[0], hashes).all()
+
+
 def test_signatures_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 2**63, 300, dtype=np.uint64)
@@ -98,6 +106,17 @@ def test_edits_are_found_through_an_original_with_a_middle_id(spark):
     assert all(near) and {r["class_id"] for r in rows} == {0}
 
 
+def test_repeated_ids_lose_no_text_and_leave_no_copy(spark):
+    v, w, z = (" ".join(words(k, 60)) for k in range(3))
+    rows = [(1, w), (1, w), (2, v), (2, w), (3, v), (1, z), (4, z + " more"), (None, w), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string").repartition(3)
+    found = sorted(map(str, ((r["doc_id"], r["class_id"], r["kept"]) for r in near_text.near_duplicates(docs).collect())))
+    assert found == sorted(map(str, [(1, 1, True), (1, 1, False), (2, 1, False), (2, 2, True), (3, 2, False), (1, 1, True),
+                                     (4, 1, False), (None, None, True), (5, 5, True), (5, 5, True)]))
+    kept = sorted(((r["doc_id"], r["text"]) for r in near_text.without_near_copies(docs).collect()), key=str)
+    assert kept == sorted([(1, w), (2, v), (1, z), (None, w), (5, None), (5, None)], key=str)
+
+
 def test_texts_that_differ_in_how_often_a_line_repeats_are_near_copies(spark):
     texts = []
     for k in range(12):
