@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from peoplemart.llm.language import UNDETERMINED, identify_languages, learn_filters
 from peoplemart.llm.mixing import mixed
-from peoplemart.llm.near_text import near_duplicates
+from peoplemart.llm.near_text import without_near_copies
 from peoplemart.llm.packing import pack_documents
-from peoplemart.llm.secrets import find_secrets, redacted
+from peoplemart.llm.secrets import find_secrets
 from peoplemart.llm.sources import DOCUMENT_COLUMNS, read_corpus
 from peoplemart.session import checkpoint_root
 
@@ -32,13 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    return without_near_copies(docs).select(*DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by their kind; every document stays."""
-    return (find_secrets(docs).withColumn("text", redacted())
+    return (find_secrets(docs, redact=True)
             .withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS))
 
 
@@ -61,12 +60,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing what each returns as Parquet under the checkpoint folder."""
+def _finished(spark: SparkSession, stage: str) -> str | None:
+    """The folder of a stage that an earlier run wrote to the end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{stage}-*/_SUCCESS")
+    found = mark.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(mark)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing what each returns as Parquet.
+
+    The stored stages lie in ``folder``, or in a new one under the checkpoint
+    folder.  Given the folder of a run that stopped, a run goes on behind
+    the last stage finished there.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
+    folder = folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        path = _finished(spark, f"{folder}/{number}")
+        if path is None:
+            path = f"{folder}/{number}-{uuid.uuid4()}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
