@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,9 @@ from peoplemart.session import settle
 
 NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000  # most vectors that the trees are fitted on
-TREES, DEPTH = 4, 6
+TREES = 4
+LEAF_ROWS = 640       # vectors in a leaf, as long as the sample can fit so many leaves
+_LEAF_SAMPLE = 16     # fewest sampled vectors that a leaf is fitted on
 TARGET_RECALL = 0.97
 _BLOCK = 2048         # vectors, and queries, compared in one task
 _SEED = 20240229
@@ -58,7 +61,7 @@ class Forest:
         to get there.  ``held`` is the number of vectors in each leaf; a
         search goes on until the leaves opened in one tree hold ``wanted``.
         """
-        margins = np.einsum("qd,tnd->qtn", rows, self.planes) - self.offsets
+        margins = (rows @ self.planes.reshape(-1, rows.shape[1]).T).reshape(len(rows), *self.offsets.shape) - self.offsets
         found = []
         for query in margins.tolist():
             queue, leaves, opened = [(0.0, tree, 0) for tree in range(len(query))], [], [0] * len(query)
@@ -92,10 +95,15 @@ def _halves(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return plane / np.linalg.norm(plane)
 
 
-def fit_forest(sample: np.ndarray, neighbours: int = NEIGHBOURS, trees: int = TREES, depth: int = DEPTH,
+def fit_forest(sample: np.ndarray, total: int, neighbours: int = NEIGHBOURS, trees: int = TREES,
                target: float = TARGET_RECALL) -> Forest:
-    """Split the sample at medians; open as many leaves as its own queries need for ``target``."""
+    """Split the sample at medians; open as many leaves as its own queries need for ``target``.
+
+    The trees get deeper with the ``total`` of rows to index, so that leaves
+    keep their size, until leaves are fitted on 16 vectors of the sample.
+    """
     rng = np.random.default_rng(_SEED)
+    depth = max(0, round(math.log2(max(1, min(total / LEAF_ROWS, len(sample) / _LEAF_SAMPLE)))))
     inner = 2 ** depth - 1
     planes, offsets = np.zeros((trees, inner, sample.shape[1])), np.zeros((trees, inner))
     for tree in range(trees):
@@ -116,7 +124,9 @@ def fit_forest(sample: np.ndarray, neighbours: int = NEIGHBOURS, trees: int = TR
     queries = np.arange(min(200, len(sample)))
     scores = sample[queries] @ sample.T
     scores[queries, queries] = -np.inf
-    best = np.argsort(-scores, axis=1)[:, :min(neighbours, len(sample) - 1)]
+    # As near as the neighbours among all rows are a part of them in the sample.
+    among = math.ceil(neighbours * min(1, len(sample) / total))
+    best = np.argsort(-scores, axis=1)[:, :min(among, len(sample) - 1)]
     leaves = forest.leaves(sample)
     ranks = np.full((len(queries), trees * (inner + 1)), np.iinfo(np.int64).max)
     for query, order in enumerate(forest.search(sample[queries])):
@@ -187,7 +197,9 @@ def nearest_neighbours(df: DataFrame, queries: Column, id_column: str = "vec_id"
     a hash of their ids.  There the number of leaves that a search opens is
     set: enough to find ``target_recall`` of the sample's own neighbours.
     Every vector is then indexed, and leaves are compared in blocks of equal
-    size, so neither a full leaf nor many queries meet in one task.
+    size, so neither a full leaf nor many queries meet in one task.  Leaves hold
+    about 640 vectors whatever the table's size, up to 40 times
+    ``sample_rows``; give a larger sample for larger tables, or leaves grow.
 
     Vectors that are null, zero or hold null or non-finite numbers, rows
     without an id, and vectors of another length than most take no part.
@@ -202,9 +214,9 @@ def nearest_neighbours(df: DataFrame, queries: Column, id_column: str = "vec_id"
     lengths = [len(v) for v in sample] or [1]
     length = max(set(lengths), key=lengths.count)
     sample = np.array([v for v in sample if len(v) == length]).reshape(-1, length)
-    forest = fit_forest(sample, neighbours, target=target_recall)
-
     rows = rows.filter(F.size("vector") == length)
+    forest = fit_forest(sample, rows.count(), neighbours, target=target_recall)
+
     schema = "id long, vector array<double>, leaves array<long>"
     indexed = settle(rows.select("id", "vector").mapInPandas(_with_leaves(forest.leaves), schema)
                      .select("id", "vector", F.explode("leaves").alias("leaf")))

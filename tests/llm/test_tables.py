@@ -213,6 +213,27 @@ def test_nearest_vectors_reach_their_recall(spark):
     assert vector_search.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_five_times_the_vectors_cost_a_query_less_than_twice():
+    rng = np.random.default_rng(7)
+    compared, recall = [], []
+    for n in (16_000, 80_000):
+        centres = rng.normal(size=(n // 40, 32))
+        rows = np.repeat(centres, 40, axis=0) + rng.normal(size=(n, 32)) * 0.15
+        rng.shuffle(rows)
+        forest = vector_search.fit_forest(rows[:20_000], n)
+        leaves = forest.leaves(rows)
+        held = np.bincount(leaves.ravel(), minlength=4 * (forest.inner + 1))
+        assert held.max() < 4000
+        hits = looked = 0
+        for query, opened in enumerate(forest.search(rows[:100], held=dict(enumerate(held.tolist())), wanted=21)):
+            best = np.argsort(-(rows @ rows[query]))[:20]
+            found = np.isin(leaves, opened).any(axis=1)
+            hits, looked = hits + found[best].sum(), looked + found.sum()
+        compared.append(looked / 100)
+        recall.append(hits / 2000)
+    assert min(recall) >= 0.95 and compared[1] < 2 * compared[0], (recall, compared)
+
+
 def test_small_tables_give_all_candidates(spark):
     _, df = vectors(spark)
     found = vector_search.nearest_neighbours(df.filter("vec_id between 600 and 620"), F.lit(True))
