@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from peoplemart.functions.rates import mean_of_two, safe_ratio
 from peoplemart.session import settle
-from peoplemart.operators.fact import METRIC_HEADCOUNT, METRIC_TERMINATIONS
+from peoplemart.operators.fact import (FACT_COLUMNS, METRIC_HEADCOUNT, METRIC_TERMINATIONS, snapshot_and_hire_rows,
+                                       termination_rows)
 
 DEFAULT_COHORT = "Data Engineer"
 DEFAULT_MIN_YEAR = 2025
@@ -144,3 +145,28 @@ def attrition_by_job(fact: DataFrame) -> DataFrame:
 def attrition_by_region(fact: DataFrame) -> DataFrame:
     """Attrition for every region seen on a Headcount or Terminations row."""
     return attrition_by(fact, "region", (METRIC_HEADCOUNT, METRIC_TERMINATIONS))
+
+
+def attrition_restatements(headcount: DataFrame, hires: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each month's overall attrition after every day on which leavers of that month were loaded.
+
+    ``loads`` are cleaned terminations, repeats included, with the day they
+    were ``loaded_on``.  A row of the fact counts from the first day that
+    yields it, so a repeat loaded later changes nothing and a corrected reason
+    adds a row.  The mean headcount is always the whole fact's, and a month's
+    last row gives the rate that the attrition report shows.
+    """
+    period = F.col("period_date").alias("period_start")
+    # One row per month and day of loading.
+    added = settle(termination_rows(loads, headcount, "loaded_on").groupBy(*FACT_COLUMNS).agg(F.min("loaded_on").alias("loaded_on"))
+                   .groupBy(period, "loaded_on").agg(F.count(F.lit(1)).alias("terminations_added")))
+    people = snapshot_and_hire_rows(headcount, hires).select(period, "metric", "employee_id", "job_name")
+    months = (_monthly_counts(people, ["period_start"], None).select("period_start", "E")
+              .unionByName(added.select("period_start", F.lit(0).cast("bigint").alias("E")))
+              .groupBy("period_start").agg(F.max("E").alias("E"))
+              .withColumn("B", F.lag("E").over(Window.orderBy(F.col("period_start").asc_nulls_last())))
+              .select("period_start", mean_of_two(F.col("B"), F.col("E")).alias("mean_headcount")))
+    so_far = Window.partitionBy("period_start").orderBy("loaded_on").rowsBetween(Window.unboundedPreceding, 0)
+    return (added.join(months, "period_start").withColumn("terminations", F.sum("terminations_added").over(so_far))
+            .select("period_start", "loaded_on", "terminations_added", "terminations",
+                    safe_ratio(F.col("terminations"), F.col("mean_headcount")).alias("attrition_monthly")))

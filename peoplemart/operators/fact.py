@@ -40,9 +40,10 @@ METRIC_HIRES = "Hires"
 METRIC_TERMINATIONS = "Terminations"
 
 
-def tag_and_pad(df: DataFrame, metric: str, columns: dict[str, str]) -> DataFrame:
+def tag_and_pad(df: DataFrame, metric: str, columns: dict[str, str], *more: str) -> DataFrame:
     """Project a feed onto the fact's columns: a literal metric, the given
-    source columns, and typed NULLs for the columns the feed lacks."""
+    source columns, and typed NULLs for the columns the feed lacks.  ``more``
+    columns follow as they are."""
     out = []
     for name in FACT_COLUMNS:
         if name == "metric":
@@ -51,7 +52,7 @@ def tag_and_pad(df: DataFrame, metric: str, columns: dict[str, str]) -> DataFram
             out.append(F.col(columns[name]).cast(FACT_TYPES[name]).alias(name))
         else:
             out.append(F.lit(None).cast(FACT_TYPES[name]).alias(name))
-    return df.select(*out)
+    return df.select(*out, *more)
 
 
 def snapshot_locations(headcount: DataFrame) -> DataFrame:
@@ -103,32 +104,31 @@ def leavers_without_snapshot(terminations: DataFrame, headcount: DataFrame) -> D
             .distinct())
 
 
-def _feed_rows(headcount: DataFrame, hires: DataFrame,
-               terminations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three staged feeds on the fact's columns, repeats included.
+# Columns of the fact that every staged feed has, by their staged names.
+SHARED_COLUMNS = {
+    "employee_id": "employee_id", "period_date": "period_date_clean", "beg_of_quarter": "beg_of_quarter",
+    "job_name": "job_name_clean", "job_code": "job_code", "job_description": "job_description",
+    "is_contractor": "is_contractor", **{c: c for c in LEADER_COLUMNS}}
 
-    Hires carry no region or state.  The leaver's is_contractor and leader
-    columns are the termination row's own.
+
+def snapshot_and_hire_rows(headcount: DataFrame, hires: DataFrame) -> DataFrame:
+    """Staged snapshots and hires on the fact's columns, repeats included.  Hires carry no region or state."""
+    return (tag_and_pad(headcount, METRIC_HEADCOUNT, {**SHARED_COLUMNS, "region": "region", "state": "state"})
+            .unionByName(tag_and_pad(hires, METRIC_HIRES, {**SHARED_COLUMNS, "hire_date": "hire_date"})))
+
+
+def termination_rows(terminations: DataFrame, headcount: DataFrame, *more: str) -> DataFrame:
+    """Placed terminations on the fact's columns, repeats included, with ``more`` of their columns.
+
+    The leaver's is_contractor and leader columns are the termination row's own.
     """
-    common = {"employee_id": "employee_id", "period_date": "period_date_clean",
-              "beg_of_quarter": "beg_of_quarter", "job_name": "job_name_clean",
-              "job_code": "job_code", "job_description": "job_description",
-              "is_contractor": "is_contractor", **{c: c for c in LEADER_COLUMNS}}
-    hc = tag_and_pad(headcount, METRIC_HEADCOUNT,
-                     {**common, "region": "region", "state": "state"})
-    hi = tag_and_pad(hires, METRIC_HIRES, {**common, "hire_date": "hire_date"})
-    te = tag_and_pad(placed_terminations(terminations, headcount), METRIC_TERMINATIONS,
-                     {**common, "termination_date": "termination_date",
-                      "termination_type": "termination_type",
-                      "termination_reason": "termination_reason",
-                      "region": "region", "state": "state"})
-    return hc, hi, te
+    own = {c: c for c in ("termination_date", "termination_type", "termination_reason", "region", "state")}
+    return tag_and_pad(placed_terminations(terminations, headcount), METRIC_TERMINATIONS, {**SHARED_COLUMNS, **own}, *more)
 
 
 def employee_monthly(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
     """Stack the three staged feeds into the 18-column fact, distinct over all columns."""
-    hc, hi, te = _feed_rows(headcount, hires, terminations)
-    return hc.unionByName(hi).unionByName(te).distinct()
+    return snapshot_and_hire_rows(headcount, hires).unionByName(termination_rows(terminations, headcount)).distinct()
 
 
 def countable_rows(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
@@ -138,5 +138,4 @@ def countable_rows(headcount: DataFrame, hires: DataFrame, terminations: DataFra
     also counted by row, need their repeats removed.  The snapshot, by far
     the largest feed, is then read in just the columns a report uses.
     """
-    hc, hi, te = _feed_rows(headcount, hires, terminations)
-    return hc.unionByName(hi).unionByName(te.distinct())
+    return snapshot_and_hire_rows(headcount, hires).unionByName(termination_rows(terminations, headcount).distinct())

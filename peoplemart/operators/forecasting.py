@@ -17,6 +17,8 @@ from peoplemart.operators.turnover import headcount_by
 
 DEFAULT_HORIZON = 12
 DEFAULT_RATE_WINDOW = 6
+UNUSUAL_LIMIT = 4.0     # usual deviations from what is expected
+NORMAL_SPREAD = 1.4826  # standard deviation over median distance, for a normal distribution
 
 
 def _future_months(df: DataFrame, horizon: int) -> DataFrame:
@@ -146,3 +148,33 @@ def headcount_projection(fact: DataFrame, horizon: int = DEFAULT_HORIZON,
         "region", "period_start", F.col("months_ahead").cast("int"),
         projected.alias("projected_headcount"), F.col("base_headcount").cast("bigint"),
         "hire_rate", "attrition_rate")
+
+
+def unusual_months(fact: DataFrame, limit: float = UNUSUAL_LIMIT) -> DataFrame:
+    """Every region's months with the headcount and leavers to expect, and whether they are far from that.
+
+    Expected are last month's people times the growth, or the leaving rate,
+    usual in that region and calendar month: the median over the years, once there are three,
+    else over all months.  How far counts usually are from what is expected
+    comes from a quantile too, so unusual months do not hide each other.  Both grow with
+    the root of the count, as counts do, and one person more or less is
+    always usual.  After a gap in a region's months nothing is expected.
+    """
+    series = Window.partitionBy("region").orderBy("period_date")
+    adjacent = month_index("period_date") - month_index(F.lag("period_date").over(series)) == 1
+    months = monthly_flows(fact).withColumn("opening", F.when(adjacent, F.lag("ending_headcount").over(series)))
+    values = months.select("region", F.col("period_date").alias("period_start"), "opening", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(column).cast("bigint").alias("actual"))
+        for name, column in (("headcount", "ending_headcount"), ("leavers", "leavers"))])))
+    of_measure = Window.partitionBy("region", "measure")
+    of_month = Window.partitionBy("region", "measure", F.month("period_start"))
+    rate = safe_ratio(F.col("actual"), F.col("opening"))
+    usual = F.when(F.count("rate").over(of_month) >= 3, F.median("rate").over(of_month)).otherwise(F.median("rate").over(of_measure))
+    # Of three years one is itself the median and differs by nothing, so the middle of the others lies at two thirds.
+    apart = F.percentile(F.abs("difference"), F.lit(2 / 3)).over(of_measure)
+    return (values.withColumn("rate", rate).withColumn("expected", usual * F.col("opening"))
+            .withColumn("difference", (F.col("actual") - F.col("expected")) / F.sqrt(F.col("expected") + 1))
+            .withColumn("spread", F.greatest(apart * NORMAL_SPREAD, 1 / F.sqrt(F.col("expected") + 1)))
+            .withColumn("deviation", F.col("difference") / F.col("spread"))
+            .select("region", "period_start", "measure", "actual", "expected", "deviation",
+                    F.coalesce(F.abs("deviation") > limit, F.lit(False)).alias("unusual")))

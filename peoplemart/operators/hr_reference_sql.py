@@ -8,6 +8,8 @@ future-month cutoff is 2025-12-01.
 
 from __future__ import annotations
 
+from peoplemart.sources.schemas import SOURCE_SCHEMAS
+
 CUTOFF = "DATE '2025-12-01'"
 AS_OF = "DATE '2025-12-15'"
 LEADERS = "exec_leader, l1_from_top_leader, l2_from_top_leader, l3_from_top_leader"
@@ -115,6 +117,61 @@ WITH_FACT = f"WITH {ALL_STAGES},\n{PLACED_CTE},\n{FACT_CTE}"
 WITH_STAGES = f"WITH {ALL_STAGES}"
 
 
+ATTRITION_RESTATEMENTS_SQL = f"""{WITH_FACT},
+loads AS (
+  SELECT employee_id, {repair('period_date')} AS period_date, {repair('termination_date')} AS termination_date,
+    {title('termination_type')} AS termination_type, coalesce(termination_reason, 'Other') AS termination_reason,
+    {title('job_name')} AS job_name, job_name_code AS job_code, {contractor('999%')} AS is_contractor, {LEADERS},
+    CAST(timezone('UTC', ingested_at) AS DATE) AS loaded_on FROM source_terminations),
+t AS (
+  SELECT f.period_date, (SELECT min(loaded_on) FROM loads l WHERE {' AND '.join(
+      f'l.{c} IS NOT DISTINCT FROM f.{c}' for c in (
+          'employee_id', 'period_date', 'termination_date', 'termination_type', 'termination_reason', 'job_name', 'job_code',
+          'is_contractor', *LEADERS.split(', ')))}) AS loaded_on
+  FROM employee_monthly f WHERE metric = 'Terminations'),
+m AS (SELECT period_date, count(DISTINCT CASE WHEN metric = 'Headcount' THEN employee_id END) AS e
+      FROM employee_monthly GROUP BY 1),
+d AS (SELECT period_date, (lag(e) OVER (ORDER BY period_date NULLS LAST) + e) / 2 AS mean FROM m),
+a AS (SELECT period_date, loaded_on, count(*) AS added FROM t WHERE period_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.period_date AS period_start, loaded_on, added AS terminations_added,
+  CAST(sum(added) OVER w AS BIGINT) AS terminations, sum(added) OVER w / nullif(mean, 0) AS attrition_monthly
+FROM a JOIN d USING (period_date) WINDOW w AS (PARTITION BY a.period_date ORDER BY loaded_on)"""
+
+TRAINING_RETENTION_EFFECT_SQL = f"""{WITH_STAGES},
+r AS (SELECT employee_id, lower(trim(training_name, ' 	
+')) AS training_name, {repair('training_end_date')} AS ended
+      FROM source_trainings WHERE lower(trim(training_completion, ' 	
+')) IN ('complete', 'completed')
+        AND employee_id IS NOT NULL AND training_name IS NOT NULL),
+c AS (SELECT employee_id, training_name, date_trunc('month', min(ended)) AS done FROM r GROUP BY 1, 2),
+s AS (SELECT DISTINCT employee_id, period_date_clean AS p, job_name_clean AS j, region AS g FROM stage_headcount
+      WHERE employee_id IS NOT NULL AND period_date_clean <= {CUTOFF} - INTERVAL 12 MONTH),
+f AS (SELECT *, EXISTS (FROM stage_terminations t WHERE t.employee_id = s.employee_id
+        AND t.period_date_clean > s.p AND t.period_date_clean <= s.p + INTERVAL 12 MONTH)::INTEGER AS leaves FROM s),
+pairs AS (
+  SELECT c.training_name, a.employee_id, a.p, a.j, a.g, any_value(a.leaves) AS leaves, avg(b.leaves) AS others
+  FROM f a JOIN c ON c.employee_id = a.employee_id AND c.done = a.p
+  JOIN f b ON b.p = a.p AND b.j IS NOT DISTINCT FROM a.j AND b.g IS NOT DISTINCT FROM a.g
+  ANTI JOIN c AS x ON x.employee_id = b.employee_id AND x.training_name = c.training_name
+  GROUP BY 1, 2, 3, 4, 5)
+SELECT training_name, count(*) AS participants, avg(leaves) AS left_rate, avg(others) AS comparison_left_rate
+FROM pairs GROUP BY 1"""
+
+
+def _column_profile(table: str, column: str, kind: str) -> str:
+    text = {"date": f"strftime({column}, '%Y-%m-%d')", "timestamp": f"strftime(timezone('UTC', {column}), '%Y-%m-%d %H:%M:%S')",
+            "double": f"CAST({column} AS VARCHAR)"}.get(kind, column)
+    return f"""SELECT '{table}', '{column}', sum(n)::BIGINT, sum(CASE WHEN v IS NULL THEN n ELSE 0 END)::BIGINT,
+  sum(CASE WHEN trim(t, ' ') = '' THEN n ELSE 0 END)::BIGINT,
+  count(v), arg_min(t, v), arg_max(t, v), first(t ORDER BY v IS NULL, n DESC, v), coalesce(max(CASE WHEN v IS NOT NULL THEN n END), 0)
+FROM (SELECT {column} AS v, {text} AS t, count(*) AS n FROM {table} GROUP BY 1, 2)"""
+
+
+PROFILE_SOURCES_SQL = "\nUNION ALL\n".join(
+    _column_profile(table, field.name, field.dataType.simpleString()) for table, schema in SOURCE_SCHEMAS.items()
+    if table in ("source_headcount", "source_hires", "source_terminations", "source_trainings", "source_surveys")
+    for field in schema.fields)
+
 TERMINATION_CORRECTIONS_SQL = """
 WITH g AS (SELECT employee_id, period_date, termination_date,
              list_sort(list_distinct(list(termination_reason) FILTER
@@ -225,6 +282,9 @@ SELECT CAST(y AS INTEGER) AS year, job_name, region, (s1 + s0) / 2 * (r1 - r0) A
 
 HR_REFERENCE_SQL: dict[str, str] = {
     "employee_history": EMPLOYEE_HISTORY_SQL,
+    "attrition_restatements": ATTRITION_RESTATEMENTS_SQL,
+    "training_retention_effect": TRAINING_RETENTION_EFFECT_SQL,
+    "profile_sources": PROFILE_SOURCES_SQL,
     "tenure_survival": TENURE_SURVIVAL_SQL,
     "late_leaver_estimate": LATE_LEAVER_ESTIMATE_SQL,
     "turnover_change_breakdown": TURNOVER_CHANGE_BREAKDOWN_SQL,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peoplemart.functions.dates import month_index, repair_century
 from peoplemart.functions.rates import safe_ratio
+from peoplemart.functions.text import WHITE_SPACE
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -113,3 +114,35 @@ def turnover_change_breakdown(headcount: DataFrame, terminations: DataFrame, as_
         "year", "job_name", "region", ((share("now") + share("before")) / 2 * (rate - rate_before)).alias("rate_effect"),
         ((share("now") - share("before")) * ((rate + rate_before) / 2 - (F.col("mean") + F.col("mean_before")) / 2))
         .alias("mix_effect"))
+
+
+def training_retention_effect(headcount: DataFrame, terminations: DataFrame, trainings: DataFrame, as_of: dt.date) -> DataFrame:
+    """How many participants of each training leave within a year, and how many of their colleagues who never completed it.
+
+    Colleagues share the participant's month, job and region.  Those without
+    the training are all of a group less those with it, so nobody is paired
+    with anybody: people are counted per group, and per group and training.
+    """
+    completed = (F.lower(F.trim("training_completion", F.lit(WHITE_SPACE))).isin("complete", "completed"))
+    done = (trainings.filter(completed & F.col("employee_id").isNotNull() & F.col("training_name").isNotNull())
+            .groupBy("employee_id", F.lower(F.trim("training_name", F.lit(WHITE_SPACE))).alias("training_name"))
+            .agg(month_index(F.min(repair_century("training_end_date"))).alias("completed")))
+    month = month_index("period_date_clean")
+    exits = (terminations.filter("employee_id is not null and period_date_clean is not null")
+             .groupBy("employee_id").agg(F.collect_set(month).alias("exits")))
+    latest = as_of.year * 12 + as_of.month - 1 - 12
+    staff = (headcount.filter(F.col("employee_id").isNotNull() & (month <= latest))
+             .select("employee_id", F.struct("period_date_clean", "job_name_clean", "region").alias("group"), month.alias("month"))
+             .distinct().join(exits, "employee_id", "left")
+             .select("employee_id", "group", "month", F.coalesce(F.exists(
+                 "exits", lambda m: (m > F.col("month")) & (m <= F.col("month") + 12)), F.lit(False)).cast("int").alias("leaves")))
+    groups = staff.groupBy("group").agg(F.count(F.lit(1)).alias("people"), F.sum("leaves").alias("leavers"))
+    then = F.col("completed") == F.col("month")
+    trained = (staff.join(done, "employee_id").groupBy("group", "training_name").agg(
+        F.count(F.lit(1)).alias("trained"), F.sum("leaves").alias("trained_leavers"),
+        F.count_if(then).alias("participants"), F.sum(F.when(then, F.col("leaves")).otherwise(0)).alias("left"))
+        .filter("participants > 0"))
+    others_leaving = (F.col("leavers") - F.col("trained_leavers")) / (F.col("people") - F.col("trained"))
+    return (trained.join(groups, "group").filter("people > trained").groupBy("training_name").agg(
+        F.sum("participants").alias("participants"), (F.sum("left") / F.sum("participants")).alias("left_rate"),
+        (F.sum(F.col("participants") * others_leaving) / F.sum("participants")).alias("comparison_left_rate")))

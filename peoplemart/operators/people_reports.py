@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peoplemart.functions.dates import repair_century
 from peoplemart.functions.rates import safe_ratio
+from peoplemart.functions.text import WHITE_SPACE
 from peoplemart.operators.fact import METRIC_HEADCOUNT, METRIC_HIRES, METRIC_TERMINATIONS
 from peoplemart.operators.turnover import rolling_window
 
@@ -23,7 +24,7 @@ def training_completion_summary(trainings: DataFrame) -> DataFrame:
     Somebody with any completed row counts as completed.  Repeats of a
     participant are reduced before the groups are counted.
     """
-    done = F.coalesce(F.lower(F.trim("training_completion", F.lit(" \t\r\n\f\v"))).isin("complete", "completed"), F.lit(False))
+    done = F.coalesce(F.lower(F.trim("training_completion", F.lit(WHITE_SPACE))).isin("complete", "completed"), F.lit(False))
     people = (trainings.select("employee_id", "training_name", done.alias("done"),
                                F.trunc(repair_century("training_start_date"), "month").alias("start_month"))
               .groupBy("training_name", "start_month", "employee_id").agg(F.max("done").alias("done")))

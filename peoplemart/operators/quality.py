@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from peoplemart.functions.dates import is_damaged_year, repair_century
 from peoplemart.functions.flags import is_readable_flag
@@ -180,3 +181,47 @@ def future_period_rows(tables: dict[str, DataFrame], as_of: dt.date) -> DataFram
                 *[F.col(c).cast("bigint") for c in
                   ("dropped_future", "dropped_null", "kept_damaged_future", "kept_rows")])
         for name, df in tables.items()])
+
+
+def _values(df: DataFrame) -> DataFrame:
+    """One row per value of any column: its text, and for all but texts the number it is ordered by."""
+    entries = []
+    for field in df.schema.fields:
+        column, number = F.col(field.name), F.lit(None).cast("double")
+        if isinstance(field.dataType, T.DateType):
+            text, number = F.date_format(column, "yyyy-MM-dd"), F.unix_date(column).cast("double")
+        elif isinstance(field.dataType, T.TimestampType):
+            text = F.date_format(F.convert_timezone(None, F.lit("UTC"), column.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
+            number = F.unix_micros(column).cast("double")
+        elif isinstance(field.dataType, T.NumericType):
+            number = column.cast("double") + 0.0
+            text = F.regexp_replace(F.format_string("%.30f", number), r"(\.[0-9]+?)0+$", "$1")
+        else:
+            text = column.cast("string")
+        entries.append(F.struct(F.lit(field.name).alias("column_name"), number.alias("number"),
+                                F.when(column.isNotNull(), text).alias("text"), F.lit(1).alias("n")))
+    return df.select(F.inline(F.array(*entries)))
+
+
+def profile_sources(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column how many values are missing, blank and different, the range and the most frequent.
+
+    A column without values has a row too.  Each table is read once; values
+    are counted where they are read before anything is shuffled, so neither a
+    frequent value nor a column's length lands in one task.
+    """
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        columns = df.sparkSession.range(1).select(
+            F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"), F.lit(None).cast("double").alias("number"),
+            F.lit(None).cast("string").alias("text"), F.lit(0).alias("n"))
+        counts = (_values(df).unionByName(columns).groupBy("column_name", "number", "text").agg(F.sum("n").alias("n")))
+        known, place = F.col("text").isNotNull(), F.struct("number", "text")
+        top = F.min(F.when(known, F.struct((-F.col("n")).alias("less"), "number", "text")))
+        return counts.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("null_count"),
+            F.sum(F.when(F.trim("text") == "", F.col("n")).otherwise(0)).alias("blank_count"), F.count("text").alias("distinct_count"),
+            F.min(F.when(known, place))["text"].alias("min_value"), F.max(F.when(known, place))["text"].alias("max_value"),
+            top["text"].alias("top_value"), F.coalesce(-top["less"], F.lit(0)).cast("long").alias("top_count"),
+        ).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all([profile(name, df) for name, df in tables.items()])

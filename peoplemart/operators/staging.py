@@ -99,13 +99,13 @@ def normalize_termination_metric(raw_metric) -> F.Column:
     return F.when(m.ilike("term%"), F.lit("Termination")).otherwise(title_case(m))
 
 
-def stage_terminations(src: DataFrame) -> DataFrame:
-    """Clean termination events and remove exact repeats (NULLs equal).
+def clean_terminations(src: DataFrame, *more) -> DataFrame:
+    """Clean termination events, repeats included, with ``more`` columns behind them.
 
     There is no date filter.  A NULL reason becomes 'Other'; blanks and odd
     case are kept as written.
     """
-    cleaned = src.select(
+    return src.select(
         "employee_id",
         repair_century("period_date").alias("period_date_clean"),
         quarter_start(repair_century("period_date")).alias("beg_of_quarter"),
@@ -120,8 +120,13 @@ def stage_terminations(src: DataFrame) -> DataFrame:
         classify_contractor("employee_id", "period_date", "is_contractor",
                             TERMINATIONS_CONTRACTOR_PATTERN).alias("is_contractor"),
         *LEADER_COLUMNS,
+        *more,
     )
-    return cleaned.distinct()
+
+
+def stage_terminations(src: DataFrame) -> DataFrame:
+    """Clean termination events and remove exact repeats (NULLs equal)."""
+    return clean_terminations(src).distinct()
 
 
 def stage_trainings(src: DataFrame, as_of: dt.date) -> DataFrame:

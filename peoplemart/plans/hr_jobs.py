@@ -9,16 +9,20 @@ stored rows; the others are lazy queries with no side effects.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peoplemart.operators import (attrition, disclosure, fact as fact_ops, forecasting, history, leaver_analysis,
-                                  people_reports, quality, surveys, turnover, workforce)
+                                  people_reports, quality, retention, surveys, turnover, workforce)
+from peoplemart.operators.feeds import quarantined_feeds
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.plans.refresh import ATTRITION_TABLE, TURNOVER_TABLE, current_fact, store_fact
 from peoplemart.sources.models import store_model
-from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER
+from peoplemart.sources.sinks import PRODUCTION_LAYER, RETAINED_LAYER, SHAREABLE_LAYER
+
+log = logging.getLogger(__name__)
 
 
 def stage_headcount(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -382,6 +386,53 @@ def turnover_change_breakdown(spark: SparkSession, source_dir: str, as_of: dt.da
     return leaver_analysis.turnover_change_breakdown(inputs.headcount(), inputs.terminations(), inputs.as_of)
 
 
+def training_retention_effect(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    inputs = RunInputs(spark, source_dir, as_of)
+    return leaver_analysis.training_retention_effect(
+        inputs.headcount(), inputs.terminations(), inputs.raw("source_trainings"), inputs.as_of)
+
+
+def attrition_restatements(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How each month's attrition changed as late and corrected leavers were loaded."""
+    inputs = RunInputs(spark, source_dir, as_of)
+    return attrition.attrition_restatements(inputs.headcount(), inputs.hires(), inputs.loaded_terminations())
+
+
+def unusual_months(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Whole months before the run date in which a region's headcount or leavers broke from their usual course."""
+    inputs = RunInputs(spark, source_dir, as_of)
+    whole = inputs.as_of.replace(day=1) - dt.timedelta(days=1)
+    return forecasting.unusual_months(forecasting.reported_months(inputs.countable(), whole))
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = RunInputs(spark, source_dir)
+    return quality.profile_sources({name: inputs.raw(name) for name in HR_SOURCES})
+
+
+def purge_expired_leavers(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                          retention_months: int = retention.RETENTION_MONTHS) -> DataFrame:
+    """Store the raw tables and saved exports without people who left longer ago than the retention period.
+
+    They are stored in the layer ``retained`` under their own names, with the
+    exports that could not be searched in ``unreadable_exports``.  The source
+    folder and older builds still hold the people until their owner removes them.
+    """
+    inputs = RunInputs(spark, source_dir, as_of)
+    tables = {name: inputs.raw(name) for name in (*HR_SOURCES, retention.EXPORTS)}
+    unreadable = store_model(quarantined_feeds(tables[retention.EXPORTS]), RETAINED_LAYER, "unreadable_exports")
+    if not unreadable.isEmpty():
+        log.warning("%d export(s) are unreadable and were not searched", unreadable.count())
+    stored = {name: store_model(df, RETAINED_LAYER, name)
+              for name, df in retention.without_expired(tables, inputs.as_of, retention_months).items()}
+    return quality.union_all([
+        retention.count_records(name, tables[name]).select(
+            F.lit(name).alias("table_name"), F.col("rows").alias("rows_before"),
+            retention.count_records(name, stored[name]).scalar().alias("rows_after"))
+        for name in tables]).select("table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+                                    "rows_after")
+
+
 def protected_leaver_counts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                             min_group: int = disclosure.MIN_GROUP) -> DataFrame:
     """Protect the cube of leavers and store it for sharing."""

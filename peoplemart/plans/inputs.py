@@ -44,6 +44,11 @@ class RunInputs:
     def terminations(self) -> DataFrame:
         return staging.stage_terminations(self.raw("source_terminations"))
 
+    def loaded_terminations(self) -> DataFrame:
+        """Cleaned terminations, repeats included, with the (UTC) day they were loaded on."""
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+        return staging.clean_terminations(self.raw("source_terminations"), day.alias("loaded_on"))
+
     def trainings(self) -> DataFrame:
         return staging.stage_trainings(self.raw("source_trainings"), self.as_of)
 

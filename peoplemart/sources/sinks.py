@@ -16,6 +16,7 @@ from peoplemart.sources.schemas import SOURCE_TERMINATIONS
 PRODUCTION_LAYER = "production"
 SHAREABLE_LAYER = "shareable"
 RAW_LAYER = "raw"
+RETAINED_LAYER = "retained"  # raw tables without people whose retention period is over
 LOAD_BATCH = "load_batch"  # which load wrote a raw termination; each is a partition
 
 

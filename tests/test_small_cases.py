@@ -49,3 +49,16 @@ def test_source_age(spark):
     loaded = spark.createDataFrame([(dt.date(2025, 1, 1),), (dt.date(2025, 3, 1),), (None,)], "day date")
     got = source_freshness({"full": (loaded, "day"), "empty": (loaded.limit(0), "day")}, dt.date(2025, 3, 11)).collect()
     assert [tuple(r) for r in got] == [("full", "day", dt.date(2025, 3, 1), 10), ("empty", "day", None, None)]
+
+
+def test_profile_writes_values_as_text(spark):
+    from peoplemart.operators.quality import profile_sources
+    df = spark.sql("""SELECT * FROM VALUES (' ', DATE '0023-05-01', TIMESTAMP '2024-01-01 00:00:01.5', 12345678.5D),
+        ('', DATE '2023-05-01', TIMESTAMP '2024-01-01 00:00:01', 0.0001D), ('b', NULL, NULL, 9D), ('B', NULL, NULL, 9D),
+        (NULL, NULL, NULL, -10D) AS t(s, d, at, x)""")
+    got = {r["column_name"]: tuple(r)[2:] for r in profile_sources({"t": df}).collect()}
+    assert got == {"s": (5, 1, 2, 4, "", "b", "", 1), "d": (5, 3, 0, 2, "0023-05-01", "2023-05-01", "0023-05-01", 1),
+                   "at": (5, 3, 0, 2, "2024-01-01 00:00:01", "2024-01-01 00:00:01", "2024-01-01 00:00:01", 1),
+                   "x": (5, 0, 0, 4, "-10.0", "12345678.5", "9.0", 2)}
+    empty = profile_sources({"t": df.limit(0)}).collect()
+    assert len(empty) == 4 and all(tuple(r)[2:] == (0, 0, 0, 0, None, None, None, 0) for r in empty)
