@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ BANDS, ROWS = 20, 5
 SIMILARITY = 0.8
 _BLOCK = 512       # texts of a band in one block; a task compares two blocks
 _COLUMNS = 4096    # shingles counted at once
+_BUCKETS = 2 ** 16  # counts that tell rare from common shingles
 
 
 def band_hashes(texts: list[str | None], bands: int = BANDS, rows: int = ROWS) -> list:
@@ -133,6 +135,50 @@ def _block_links(similarity: float):
     return links
 
 
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many shingles of a task's texts fall in each bucket."""
+    total = np.zeros(_BUCKETS, np.int64)
+    for batch in batches:
+        for shingles in batch["shingles"]:
+            total += np.bincount(shingles % _BUCKETS, minlength=_BUCKETS)
+    yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
+
+
+def _rarest(counts: np.ndarray, similarity: float):
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for shingles in batch["shingles"]:
+                needed = len(shingles) - math.ceil(similarity * len(shingles) - 1e-9) + 1
+                found.append(shingles[np.lexsort((shingles, counts[shingles % _BUCKETS]))[:needed]])
+            yield pd.DataFrame({"id": batch["id"], "bands": found})
+    return pick
+
+
+def rare_shingles(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(id, bands): so many of each text's rarest shingles that any two similar texts share one.
+
+    Similar texts differ in no more than a part of their shingles, so in
+    any order that all texts follow they meet within one more than that part.
+    With the rare ones first, texts that only have common passages do not
+    meet.  Shingles are counted in a fixed number of buckets.
+    """
+    counts = np.zeros(_BUCKETS, np.int64)
+    for bucket, n in sets.mapInPandas(_counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n
+    return sets.mapInPandas(_rarest(counts, similarity), "id long, bands array<long>")
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Bands with members in several components: their size, largest component and how many are in others."""
+    return (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.max("compared").alias("compared"))
+            .groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"),
+                                 F.max("compared").alias("compared"))
+            .select("band", "total", F.col("main.n").alias("n"), F.col("main.component").alias("main"), "compared",
+                    (F.col("total") - F.col("main.n")).alias("others"))
+            .filter("others > 0 and total > compared"))
+
+
 def links_within_bands(signed: DataFrame, sets: DataFrame, groups: DataFrame,
                        similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) that connect similar texts which share a band but are in different ``groups``.
@@ -142,17 +188,25 @@ def links_within_bands(signed: DataFrame, sets: DataFrame, groups: DataFrame,
     that can hold a new link are one task.  Small bands share tasks.  A task
     returns links that connect what it found similar, at most one for each
     row, never all pairs.
+
+    Bands with many members outside the largest group hold texts that have
+    common passages but are not similar.  Their members are dealt anew by
+    their rare shingles, which loses no similar pair.
     """
+    # Two members of a band have been compared with each other, as one of them leads.
     members = (signed.select("id", F.explode("bands").alias("band"))
                .join(groups, F.col("id") == F.col("node"), "left")
-               .select("id", "band", F.coalesce("component", "id").alias("component")))
+               .select("id", "band", F.coalesce("component", "id").alias("component"), F.lit(2).alias("compared")))
+    bands = settle(_sized(members))
+    crowded = bands.filter(F.col("others") > _BLOCK)
+    if not crowded.isEmpty():
+        dealt = settle(members.join(crowded, "band", "left_semi").select("id", "component").distinct())
+        rare = (rare_shingles(sets.join(dealt, "id", "left_semi"), similarity).join(dealt, "id")
+                .select("id", F.explode("bands").alias("band"), "component", F.lit(1).alias("compared")))
+        members = settle(members.join(crowded, "band", "left_anti").unionByName(rare))
+        bands = _sized(members)
     blocks = [F.ceil(F.col(n) / _BLOCK).alias(b) for n, b in (("others", "other_blocks"), ("n", "main_blocks"))]
-    # Two members have been compared with each other, as one of them leads.
-    bands = (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("total"))
-             .select("band", "total", F.col("main.n").alias("n"), F.col("main.component").alias("main"),
-                     (F.col("total") - F.col("main.n")).alias("others"))
-             .filter("others > 0 and total > 2").select("band", "total", "main", *blocks))
+    bands = bands.select("band", "total", "main", *blocks)
     of_main, order = F.col("component") == F.col("main"), F.xxhash64("id")
     block = F.when(of_main, F.col("other_blocks") + F.pmod(order, "main_blocks")).otherwise(
         F.pmod(order, "other_blocks"))

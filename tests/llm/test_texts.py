@@ -8,6 +8,7 @@ import re
 import string
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -117,6 +118,26 @@ def test_repeated_ids_lose_no_text_and_leave_no_copy(spark):
     assert kept == sorted([(1, w), (2, v), (1, z), (None, w), (5, None), (5, None)], key=str)
 
 
+def test_texts_with_common_passages_are_not_all_compared(spark, monkeypatch):
+    """300 texts share two thirds of their words; 30 of them have a near copy that leads no band."""
+    monkeypatch.setattr(near_text, "_BLOCK", 32)
+    compared = []
+    deal = near_text.rare_shingles
+    monkeypatch.setattr(near_text, "rare_shingles", lambda *a: compared.append(deal(*a)) or compared[0])
+    common, texts = words(1, 200), []
+    for k in range(300):
+        own = words(1000 + k, 60)
+        texts.append(" ".join(common + own))
+        if k % 10 == 0:
+            texts.append(" ".join(common + own[:-4] + words(5000 + k, 4)))
+    found = {r["doc_id"]: r["class_id"] for r in near_text.near_duplicates(documents(spark, texts)).collect()}
+    sets = [shingles(t) for t in texts]
+    copies = {i + 1: i for i in range(len(texts) - 1) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])}
+    assert len(copies) == 30 and found == {i: copies.get(i, i) for i in range(len(texts))}
+    sharing = Counter(band for row in compared[0].collect() for band in row["bands"])
+    assert max(sharing.values()) <= 2 * 32
+
+
 def test_texts_that_differ_in_how_often_a_line_repeats_are_near_copies(spark):
     texts = []
     for k in range(12):
