@@ -23,6 +23,8 @@ RETENTION_MONTHS = 24
 KNOWN_DATES = {"source_headcount": ["period_date"], "source_hires": ["period_date", "hire_date"],
                "source_terminations": ["period_date", "termination_date"]}
 EXPORTS = "termination_feeds"
+MARKS_PER_PERSON = 32  # places in the bitmap for each expired person; one in so many other people is searched for too
+_BITMAP = 32768  # places in each of Spark's bitmaps
 _EXPORTED_PEOPLE = struct(("data", T.ArrayType(struct(("employee", struct(("employee_id", T.StringType())))))))
 _GAP, _TOKEN = re.compile(r"[ \t\r\n]*"), json.JSONDecoder(parse_int=str, parse_float=str)
 
@@ -44,6 +46,30 @@ def expired_people(tables: Mapping[str, DataFrame], as_of: dt.date, months: int
             .filter(F.col("ended") & (F.col("known") < F.add_months(F.lit(as_of), -months))).select("person"))
 
 
+def without_people(df: DataFrame, expired: DataFrame) -> DataFrame:
+    """The rows of all but the ``expired`` people.
+
+    Each expired id marks a place in a bitmap that every task gets.  Rows whose
+    id falls on an empty place stay where they are, and only the others, few
+    besides those to be removed, are shuffled to be compared with the ids.
+    """
+    places = _BITMAP * (1 + MARKS_PER_PERSON * expired.count() // _BITMAP)
+
+    def place(who: Column | str) -> Column:
+        return F.pmod(F.xxhash64(who), F.lit(places)) + 1
+
+    marks = (expired.groupBy(F.bitmap_bucket_number(place("person")).alias("_bitmap"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("person"))).alias("_marks")))
+    who = person("employee_id")
+    bit = F.bitmap_bit_position(place(who))
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = who.isNotNull() & F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    rows = (df.join(F.broadcast(marks), F.bitmap_bucket_number(place(who)) == F.col("_bitmap"), "left")
+            .select(*df.columns, marked.alias("_marked")))
+    searched = rows.filter("_marked").join(expired, who == F.col("person"), "left_anti")
+    return rows.filter("not _marked").unionByName(searched).drop("_marked")
+
+
 def _members(text: str, at: int, keyed: bool):
     """(key, start, end) of the values of an object or array that opens at ``at``."""
     at = _GAP.match(text, at + 1).end()
@@ -96,9 +122,6 @@ def without_expired(tables: Mapping[str, DataFrame], as_of: dt.date, months: int
     """
     expired = settle(expired_people(tables, as_of, months))
 
-    def kept(df: DataFrame) -> DataFrame:
-        return df.join(expired, person("employee_id") == F.col("person"), "left_anti")
-
     exports = tables[EXPORTS].withColumn("_text", F.sha2("body", 256))
     found = (explode_positions(_exported(exports).select("_text", "doc.data"), "data", "record")
              .select("_text", "position", person("record.employee.employee_id").alias("person"))
@@ -106,4 +129,4 @@ def without_expired(tables: Mapping[str, DataFrame], as_of: dt.date, months: int
     cut = (exports.join(found, "_text", "left")
            .withColumn("body", F.coalesce(_without_records(F.when(F.col("_gone").isNotNull(), F.col("body")), "_gone"), "body"))
            .select(tables[EXPORTS].columns))
-    return {name: cut if name == EXPORTS else kept(df) for name, df in tables.items()}
+    return {name: cut if name == EXPORTS else without_people(df, expired) for name, df in tables.items()}

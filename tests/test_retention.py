@@ -1,6 +1,7 @@
 """People whose retention period is over leave all tables and exports.  People and dates are made up."""
 
 import datetime as dt
+import re
 
 from peoplemart.operators import retention
 from peoplemart.plans import hr_jobs
@@ -45,6 +46,22 @@ def test_only_people_gone_for_long_are_removed(spark):
         name: sorted(map(repr, df.collect())) for name, df in left.items()}
 
 
+def test_rows_of_other_people_are_not_shuffled(spark, capsys):
+    expired = spark.range(0, 50000, 10).selectExpr("concat('p', id) AS person")
+    table = spark.range(50000).selectExpr("id", "concat(' p', id) AS employee_id").unionByName(
+        spark.createDataFrame([(-1, None), (-2, " ")], "id long, employee_id string"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with too many expired people for a broadcast
+    try:
+        left = retention.without_people(table, expired)
+        assert {r["id"] for r in left.collect()} == {-1, -2} | {i for i in range(50000) if i % 10}
+        left.explain("formatted")
+        shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", capsys.readouterr().out)
+        assert shuffled and max(map(float, shuffled)) < 10000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_all_tables_are_stored_and_counted(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     counts = {r["table_name"]: r for r in hr_jobs.purge_expired_leavers(spark, folder, AS_OF, 6).collect()}
