@@ -140,8 +140,15 @@ def damaged_century_dates(columns: dict[str, tuple[DataFrame, list[str]]]) -> Da
 
 
 def duplicate_rows(name: str, df: DataFrame) -> DataFrame:
-    """Total, distinct (over all columns, NULLs equal) and repeated rows of a table."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Total, distinct (over all columns, NULLs equal) and repeated rows of a table.
+
+    Rows are grouped by 128 bits of hashes of all their values, so a few bytes
+    are shuffled for each row whatever its width.  The hashes skip NULLs, which
+    is why they start with where those are.
+    """
+    values = [F.array(*[F.col(c).isNull() for c in df.columns]), *df.columns]
+    groups = (df.groupBy(F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit("again"), *values).alias("_b"))
+              .agg(F.count(F.lit(1)).alias("_n")))
     return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
                       F.count(F.lit(1)).cast("bigint").alias("distinct_rows")).select(
         F.lit(name).alias("table_name"), "total_rows", "distinct_rows",
