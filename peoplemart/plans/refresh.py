@@ -55,13 +55,12 @@ def month_fingerprints(headcount: DataFrame, hires: DataFrame, terminations: Dat
 
 
 def _sorted_fact(fact: DataFrame) -> DataFrame:
-    """Cluster rows by month for the write.
+    """Sort each writer's rows by month and metric.
 
-    The rebalance hint lets adaptive execution split a large month over
-    several writers and merge small months, so no single task writes a whole
-    month, and each writer produces few files.
+    Removing repeats has just spread the rows evenly over tasks, whatever
+    their month, so they are written from there without another shuffle.
     """
-    return fact.hint("rebalance", "period_date").sortWithinPartitions("period_date", "metric")
+    return fact.sortWithinPartitions("period_date", "metric")
 
 
 def store_fact(inputs: RunInputs) -> DataFrame:

@@ -45,6 +45,21 @@ def test_snapshot_lookup_combines_before_the_shuffle(spark, data_dir):
     assert len(lookup) == 2
 
 
+def test_the_fact_is_written_from_where_repeats_were_removed(spark, data_dir):
+    from peoplemart.plans.inputs import RunInputs
+    from peoplemart.plans.refresh import _sorted_fact
+    fact = RunInputs(spark, os.path.join(data_dir, "sf0.001")).fact()
+    assert plan_text(_sorted_fact(fact)).count("Exchange") == plan_text(fact).count("Exchange")
+
+
+def test_repeated_rows_are_counted_without_shuffling_their_values(spark):
+    from peoplemart.operators.quality import duplicate_rows
+    rows = [("a", None), ("a", None), (None, "a"), ("A", None), ("", None), (None, None), (None, None), ("a", "")]
+    counts = duplicate_rows("t", spark.createDataFrame(rows, "x string, y string"))
+    assert counts.collect() == [("t", 8, 6, 2)]
+    assert [line for line in plan_text(counts).splitlines() if "Exchange hashpartitioning(" in line and "x#" in line] == []
+
+
 def test_counts_read_one_metric_from_the_stored_fact(spark, data_dir):
     from peoplemart.operators import turnover
     stored = hr_jobs.employee_monthly(spark, os.path.join(data_dir, "sf0.001"))
