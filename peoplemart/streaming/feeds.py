@@ -37,11 +37,17 @@ def ensure_stream_tables(spark: SparkSession, table: str, ledger_table: str) ->
     ensure_table(spark, layer, name, LEDGER, [LOAD_BATCH])
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of an export landing folder, oldest first."""
-    return (spark.readStream.schema(TERMINATION_FEEDS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false").parquet(path))
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of an export landing folder, oldest first.
+
+    A micro-batch takes all files that have arrived, so its tasks share them
+    and the earliest copy of an export counts, whichever file it is in;
+    ``max_files_per_trigger`` makes smaller batches.
+    """
+    reader = spark.readStream.schema(TERMINATION_FEEDS).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def load_batch(batch: DataFrame, mark: str, table: str, ledger_table: str) -> None:
