@@ -7,8 +7,9 @@ not used for training.  Features say what was known in that month: tenure
 since the latest hire, contractor flag, region and job (one-hot), trainings
 begun and trainings under way.  The mean survey score has no date and is the
 same in every month.  The model is Spark ML's gradient-boosted trees (tenure
-acts non-linearly), trained where the data lives; the employees of the
-latest reported month are scored.
+acts non-linearly), trained where the data lives on each different example
+once, with its number as weight; the employees of the latest reported month
+are scored.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peoplemart.functions.dates import month_index, month_start
+from peoplemart.session import settle
 
 DEFAULT_HORIZON_MONTHS = 3
+SCORE_STEPS = 32  # the default number of bins of Spark's trees
 NUMERIC_FEATURES = ("tenure_months", "contractor", "trainings", "active_trainings",
                     "mean_score", "score_missing")
 
@@ -92,23 +95,42 @@ def leave_labels(examples: DataFrame, terminations: DataFrame, horizon: int) ->
 
 
 def employee_features(examples: DataFrame, surveys: DataFrame) -> DataFrame:
-    """Add the mean survey score and fill the gaps the model cannot take."""
-    scores = (surveys.filter(F.col("employee_id").isNotNull() & F.col("section_score").between(1, 5))
-              .groupBy("employee_id").agg(F.avg("section_score").alias("mean_score")))
+    """Add the mean survey score and fill the gaps the model cannot take.
+
+    Mean scores are lowered to the next of ``SCORE_STEPS`` quantiles, as trees
+    split a number at no more places than that.
+    """
+    means = (surveys.filter(F.col("employee_id").isNotNull() & F.col("section_score").between(1, 5))
+             .groupBy("employee_id").agg(F.avg("section_score").alias("mean_score")))
+    steps = means.agg(F.percentile_approx("mean_score", [i / SCORE_STEPS for i in range(SCORE_STEPS)], 10000)).first()[0]
+    score = F.col("mean_score")
+    for step in sorted(set(steps or ())):
+        score = F.when(F.col("mean_score") >= step, F.lit(step)).otherwise(score)
+    scores = means.select("employee_id", score.alias("mean_score"))
     return (examples.join(scores, "employee_id", "left")
             .withColumn("score_missing", F.col("mean_score").isNull().cast("double"))
             .withColumn("contractor", F.col("contractor").cast("double"))
             .fillna({"mean_score": 3.0, "region": "UNKNOWN", "job": "UNKNOWN"}))
 
 
+def weighted_examples(known: DataFrame) -> DataFrame:
+    """Each different combination of features and label once, with how many examples have it.
+
+    Training reads its examples over a hundred times, so they are computed
+    and counted once.  A weighted example counts like its copies.
+    """
+    return settle(known.groupBy(*NUMERIC_FEATURES, "region", "job", "label").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+
+
 def risk_pipeline() -> Pipeline:
+    """Indexed and one-hot features and boosted trees, to be fitted on weighted examples."""
     stages = [StringIndexer(inputCols=["region", "job"], outputCols=["region_ix", "job_ix"],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=["region_ix", "job_ix"], outputCols=["region_vec", "job_vec"],
                             handleInvalid="keep"),
               VectorAssembler(inputCols=[*NUMERIC_FEATURES, "region_vec", "job_vec"],
                               outputCol="features"),
-              GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4,
+              GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=30, maxDepth=4,
                             seed=7)]
     return Pipeline(stages=stages)
 
@@ -128,7 +150,7 @@ def held_out_auc(known: DataFrame, held_out_months: int = 6) -> float:
     """Area under the ROC curve on the latest months, by a model of the months before them."""
     last = known.agg(F.max("period_start")).first()[0]
     split = F.add_months(F.lit(last), -held_out_months)
-    model = risk_pipeline().fit(known.filter(F.col("period_start") <= split))
+    model = risk_pipeline().fit(weighted_examples(known.filter(F.col("period_start") <= split)))
     later = known.filter(F.col("period_start") > split)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(later))
 
@@ -138,6 +160,6 @@ def attrition_risk_scores(headcount: DataFrame, hires: DataFrame, terminations:
                           horizon: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:
     """Probability of leaving within ``horizon`` months for each employee of the latest reported month."""
     known, current = training_frames(headcount, hires, terminations, trainings, surveys, through, horizon)
-    scored = risk_pipeline().fit(known).transform(current)
+    scored = risk_pipeline().fit(weighted_examples(known)).transform(current)
     return scored.select("employee_id", "period_start", "region", "job",
                          vector_to_array("probability")[1].alias("leave_probability"))

@@ -86,6 +86,22 @@ def test_risk_model_learns_who_leaves(spark):
     assert risk.held_out_auc(known) > 0.8
 
 
+def test_equal_examples_are_trained_on_once_with_their_number(spark):
+    months = [dt.date(2025, m, 1) for m in (1, 2)]
+    headcount = spark.createDataFrame(
+        [(f"e{i}", m, "R", "J", False) for i in range(4000) for m in months],
+        "employee_id string, period_date_clean date, region string, job_name_clean string, is_contractor boolean")
+    none = spark.createDataFrame([], "employee_id string, hire_date date, period_date_clean date, training_start_date_clean date, "
+                                     "training_end_date_clean date")
+    # Nearly every employee has a mean score of their own.
+    scores = spark.createDataFrame([(f"e{i}", 1 + i / 1000) for i in range(4000)], "employee_id string, section_score double")
+    known, _ = risk.training_frames(headcount, none, none, none, scores, dt.date(2025, 6, 1))
+    rows = risk.weighted_examples(known).collect()
+    assert sum(r["weight"] for r in rows) == known.count() == 8000
+    assert len(rows) <= 2 * risk.SCORE_STEPS
+    assert known.filter(F.col("mean_score").between(1, 5)).count() == 8000
+
+
 def test_latest_reported_month_is_scored(spark, data_dir):
     inputs = RunInputs(spark, os.path.join(data_dir, "sf0.01"))
     frames = [inputs.headcount(), inputs.hires(), inputs.terminations(), inputs.trainings(), inputs.surveys()]
