@@ -5,6 +5,9 @@ The snapshot lookup is reduced to distinct (employee, month, region, state)
 before the join: the reduction runs map-side first, so a placeholder ID that
 holds a large share of all snapshot rows collapses to a handful of rows per
 month before anything is shuffled by employee.
+
+Snapshots are by far the largest feed and few of their rows are repeated, so
+only rows that may have a twin are shuffled to remove repeats.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peoplemart.operators.marks import split_by_keys
 from peoplemart.sources.schemas import LEADER_COLUMNS
 
 # Leaders whose leavers are always reported in one region, and that region.
@@ -126,9 +130,32 @@ def termination_rows(terminations: DataFrame, headcount: DataFrame, *more: str)
     return tag_and_pad(placed_terminations(terminations, headcount), METRIC_TERMINATIONS, {**SHARED_COLUMNS, **own}, *more)
 
 
+# Columns that staging passes on or hardly changes, so that comparing rows by them costs little.
+TELLING_COLUMNS = ("metric", "employee_id", "period_date", "hire_date", "job_code", *LEADER_COLUMNS, "region", "state")
+
+
+def split_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of the fact that surely come once, left where they are, and the others without their repeats.
+
+    Equal rows agree in a hash of their telling columns, so a row whose hash
+    comes once has no equal.  Only hashes are shuffled for all rows.
+    """
+    telling = F.xxhash64(*TELLING_COLUMNS)
+    shared = rows.groupBy(telling.alias("key")).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("key")
+    single, others = split_by_keys(rows, telling, shared)
+    return single, others.distinct()
+
+
+def employee_monthly_parts(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact in two parts: rows in the order of their source, and rows that were shuffled to remove repeats."""
+    single, others = split_repeats(snapshot_and_hire_rows(headcount, hires))
+    return single, others.unionByName(termination_rows(terminations, headcount).distinct())
+
+
 def employee_monthly(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
     """Stack the three staged feeds into the 18-column fact, distinct over all columns."""
-    return snapshot_and_hire_rows(headcount, hires).unionByName(termination_rows(terminations, headcount)).distinct()
+    single, others = employee_monthly_parts(headcount, hires, terminations)
+    return single.unionByName(others)
 
 
 def countable_rows(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The daily rebuild and the incremental refresh of the stored monthly fact.
 
-The fact is stored sorted by reporting month and metric, so a report that
-reads one metric or a few months skips the other row groups.  With each build
+Snapshots and hires are stored in the order of their source, each feed in
+files of its own, and rows that were shuffled are sorted by reporting month and
+metric, so a report that reads one metric, or a few months of extracts that
+were added month by month, skips the other row groups.  With each build
 go notes of what it was built from: the source files, and after a refresh also
 a fingerprint of every month's staged rows.
 """
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peoplemart.operators import attrition, quality, turnover
-from peoplemart.operators.fact import employee_monthly
+from peoplemart.operators.fact import employee_monthly_parts
 from peoplemart.plans.inputs import RunInputs
 from peoplemart.sources.models import model_notes, publish_build, store_model
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER
@@ -63,10 +65,17 @@ def _sorted_fact(fact: DataFrame) -> DataFrame:
     return fact.sortWithinPartitions("period_date", "metric")
 
 
+def _fact_to_store(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> DataFrame:
+    """The fact's rows, sorted only where they were shuffled: a sort of whole source files would go through disk."""
+    single, others = employee_monthly_parts(headcount, hires, terminations)
+    return single.unionByName(_sorted_fact(others))
+
+
 def store_fact(inputs: RunInputs) -> DataFrame:
     """Rebuild the stored fact in full and return its rows."""
     sources = inputs.fact_sources()  # first, so that files which arrive meanwhile count as new
-    return store_model(_sorted_fact(inputs.fact()), PRODUCTION_LAYER, FACT_TABLE, {_SOURCES: sources})
+    fact = _fact_to_store(inputs.headcount(), inputs.hires(), inputs.terminations())
+    return store_model(fact, PRODUCTION_LAYER, FACT_TABLE, {_SOURCES: sources})
 
 
 def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: DataFrame, terminations: DataFrame,
@@ -88,14 +97,14 @@ def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: D
     changed = sorted(month for month in marks.keys() | known.keys() if marks.get(month) != known.get(month))
     log.info("employee_monthly refresh rebuilds %d month(s)", len(changed))
     if not known:
-        return store_model(_sorted_fact(employee_monthly(headcount, hires, terminations)), PRODUCTION_LAYER, table, notes)
+        return store_model(_fact_to_store(headcount, hires, terminations), PRODUCTION_LAYER, table, notes)
     if not changed:
         publish_build(spark, PRODUCTION_LAYER, table, stored["build"], notes)
         return spark.table(stored["build"])
     in_scope = _month_key("period_date_clean").isin(changed)
-    rebuilt = employee_monthly(headcount.filter(in_scope), hires.filter(in_scope), terminations.filter(in_scope))
+    rebuilt = _fact_to_store(headcount.filter(in_scope), hires.filter(in_scope), terminations.filter(in_scope))
     kept = spark.table(stored["build"]).filter(~_month_key("period_date").isin(changed))
-    return store_model(kept.unionByName(_sorted_fact(rebuilt)), PRODUCTION_LAYER, table, notes)
+    return store_model(kept.unionByName(rebuilt), PRODUCTION_LAYER, table, notes)
 
 
 def current_fact(inputs: RunInputs) -> DataFrame:
