@@ -1,10 +1,11 @@
 """The long monthly employee fact: snapshots, hires and terminations stacked.
 
 Each leaver is placed in a region from the same month's headcount snapshot.
-The snapshot lookup is reduced to distinct (employee, month, region, state)
-before the join: the reduction runs map-side first, so a placeholder ID that
-holds a large share of all snapshot rows collapses to a handful of rows per
-month before anything is shuffled by employee.
+The snapshot lookup is reduced to employees and months with a leaver, and to
+distinct (employee, month, region, state), before the join: the reduction runs
+map-side first, so a placeholder ID that holds a large share of all snapshot
+rows collapses to a handful of rows per month before anything is shuffled by
+employee.
 
 Snapshots are by far the largest feed and few of their rows are repeated, so
 only rows that may have a twin are shuffled to remove repeats.
@@ -79,7 +80,9 @@ def placed_terminations(terminations: DataFrame, headcount: DataFrame) -> DataFr
     snapshots differ in region or state fans out into one row per location.
     Adds ``region`` (resolved) and ``state``; keeps every termination column.
     """
-    loc = snapshot_locations(headcount).withColumnsRenamed(
+    month_of_person = F.xxhash64("employee_id", "period_date_clean")
+    _, near_leavers = split_by_keys(headcount, month_of_person, terminations.select(month_of_person.alias("key")))
+    loc = snapshot_locations(near_leavers).withColumnsRenamed(
         {"region": "_matched_region", "state": "_matched_state"})
     joined = terminations.join(loc, ["employee_id", "period_date_clean"], "left")
     return (joined

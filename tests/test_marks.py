@@ -32,3 +32,12 @@ def test_only_rows_that_may_be_repeated_are_shuffled(spark):
     assert rows(single.unionByName(others)) == rows(snapshots(spark).distinct())
     assert single.count() > 980
     assert [line for line in plan_text(single).splitlines() if "Exchange hashpartitioning(" in line and "job_name#" in line] == []
+
+
+def test_snapshots_of_people_who_stay_are_not_looked_up(spark):
+    headcount = spark.range(5000).select(
+        F.col("id").cast("string").alias("employee_id"), F.lit("2025-01-01").cast("date").alias("period_date_clean"),
+        F.when(F.col("id") >= 5, F.raise_error(F.lit("looked up"))).otherwise("NORTH").cast("string").alias("region"),
+        F.lit("s").alias("state"))
+    leavers = headcount.filter("id < 5").select("employee_id", "period_date_clean", F.lit("Ona Velt").alias("exec_leader"))
+    assert {r["region"] for r in fact.placed_terminations(leavers, headcount).collect()} == {"NORTH"}
