@@ -29,6 +29,7 @@ FACT_TABLE = "employee_monthly"
 TURNOVER_TABLE = "hr_turnover_mart"
 ATTRITION_TABLE = "aggregated_attrition"
 NO_MONTH = "none"
+UNUSED_COLUMNS = ("metric", "direct_manager")  # of the staged feeds; the fact names its metrics itself
 _SOURCES, _MONTH = "sources", "month."  # keys of the notes stored with the fact
 
 
@@ -43,12 +44,12 @@ def _month_key(column: str) -> Column:
 def month_fingerprints(headcount: DataFrame, hires: DataFrame, terminations: DataFrame) -> dict[str, str]:
     """For each reporting month a digest of its staged rows in every feed.
 
-    A feed's part is its row count and the sum of a 64-bit hash of every row,
+    Columns that the fact leaves out are not read.  A feed's part is its row count and the sum of a 64-bit hash of every row,
     so it does not depend on row order or partitioning and counts repeats.
     The result has one entry per month of the calendar.
     """
     def one(df: DataFrame, feed: str) -> DataFrame:
-        digest = F.sum(F.xxhash64(*df.columns).cast(T.DecimalType(38, 0)))
+        digest = F.sum(F.xxhash64(*[c for c in df.columns if c not in UNUSED_COLUMNS]).cast(T.DecimalType(38, 0)))
         return (df.groupBy(_month_key("period_date_clean").alias("month"))
                 .agg(F.concat_ws(":", F.lit(feed), F.count(F.lit(1)), digest).alias("digest")))
     feeds = (one(headcount, "headcount").unionByName(one(hires, "hires"))

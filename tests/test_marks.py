@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from peoplemart.operators import fact
 from peoplemart.operators.marks import split_by_keys
+from peoplemart.plans.refresh import month_fingerprints
 from tests.test_plans import plan_text
 
 
@@ -41,3 +42,12 @@ def test_snapshots_of_people_who_stay_are_not_looked_up(spark):
         F.lit("s").alias("state"))
     leavers = headcount.filter("id < 5").select("employee_id", "period_date_clean", F.lit("Ona Velt").alias("exec_leader"))
     assert {r["region"] for r in fact.placed_terminations(leavers, headcount).collect()} == {"NORTH"}
+
+
+def test_changes_that_the_fact_does_not_hold_rebuild_no_month(spark, data_dir):
+    from peoplemart.plans.inputs import RunInputs
+    inputs = RunInputs(spark, f"{data_dir}/sf0.001")
+    feeds = inputs.hires(), inputs.terminations()
+    before = month_fingerprints(inputs.headcount(), *feeds)
+    assert month_fingerprints(inputs.headcount().withColumn("direct_manager", F.lit("new")), *feeds) == before
+    assert month_fingerprints(inputs.headcount().withColumn("state", F.lit("new")), *feeds) != before
