leader_headcount_rollup: roll up counts per leader chain, not employees

Symptom: The rollup spilled to disk and shuffled many times its input, as every employee row was repeated for each of five depths before distinct employees were counted.
Evidence: On 4.7 million snapshot rows the stage after the repetition took in 18.6 million rows; the largest task held 310 MB. On 28 million rows (0.39 GB, 8 tasks in 3 GB of heap) 3716 MB were spilled to disk.
Fix: An employee's leader chains of a month are sorted once, which tells at which depths each chain counts the employee anew. Counts per chain are then plain sums, and only these are repeated for the depths.
Effect: at 1 GB of input CPU 1750 -> 545 s, shuffle 9.20 -> 4.84 GB, spill 1.92 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 1007 -> 738 MB; at 6 GB of input CPU 12158 -> 2429 s, shuffle 49.78 -> 26.60 GB, spill 32.37 -> 1.17 GB, read 2.10 -> 2.10 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 1053 -> 973 MB; with hot keys, at 1 GB of input CPU 1527 -> 435 s, shuffle 7.78 -> 4.11 GB, spill 1.67 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 1107 -> 638 MB.

@@ -164,13 +164,25 @@ def span_of_control(headcount: DataFrame) -> DataFrame:
 
 
 def leader_headcount_rollup(headcount: DataFrame) -> DataFrame:
-    """Distinct headcount per month at each depth of the fixed leader hierarchy."""
+    """Distinct headcount per month at each depth of the fixed leader hierarchy.
+
+    An employee's leader chains of a month are put in order, and each counts the
+    employee from the depth on where it leaves the chain before.  So everybody
+    counts once in each group, and only the sums per chain are rolled up.
+    """
     people = headcount.select(F.col("period_date_clean").alias("period_start"), *LEADER_COLUMNS, "employee_id").distinct()
+    own_chains = Window.partitionBy("employee_id", "period_start").orderBy(*LEADER_COLUMNS)
+    new_from = F.when(F.row_number().over(own_chains) == 1, 0)
+    for depth, leader in enumerate(LEADER_COLUMNS, 1):
+        new_from = new_from.when(~F.col(leader).eqNullSafe(F.lag(leader).over(own_chains)), depth)
     depths = range(len(LEADER_COLUMNS) + 1)
+    chains = (people.withColumn("_new_from", new_from).groupBy("period_start", *LEADER_COLUMNS)
+              .agg(*[F.count(F.when(F.col("_new_from") <= k, F.col("employee_id"))).alias(f"_people_{k}") for k in depths]))
     below = sum(F.grouping(c) for c in LEADER_COLUMNS)
-    return (people.groupingSets([["period_start", *LEADER_COLUMNS[:k]] for k in depths], "period_start", *LEADER_COLUMNS)
-            .agg(F.count_distinct("employee_id").alias("headcount"), (len(LEADER_COLUMNS) - below).cast("int").alias("level"))
-            .select("period_start", "level", *LEADER_COLUMNS, "headcount"))
+    return (chains.groupingSets([["period_start", *LEADER_COLUMNS[:k]] for k in depths], "period_start", *LEADER_COLUMNS)
+            .agg((len(LEADER_COLUMNS) - below).cast("int").alias("level"),
+                 F.array(*[F.sum(f"_people_{k}") for k in depths]).alias("_people"))
+            .select("period_start", "level", *LEADER_COLUMNS, F.get("_people", "level").alias("headcount")))
 
 
 def contractor_share(headcount: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Plan shape: no Python UDFs, filters reach the scan, results ignore partitioning."""
 
+import datetime as dt
 import os
 
 from peoplemart.plans import hr_jobs, payload_jobs
@@ -65,3 +66,25 @@ def test_counts_read_one_metric_from_the_stored_fact(spark, data_dir):
     stored = hr_jobs.employee_monthly(spark, os.path.join(data_dir, "sf0.001"))
     text = plan_text(turnover.headcount_by_region(stored))
     assert "PushedFilters: [IsNotNull(metric), EqualTo(metric,Headcount)]" in text
+
+
+def test_the_leader_rollup_repeats_leader_chains_per_depth_and_not_employees(spark):
+    from peoplemart.operators.workforce import leader_headcount_rollup
+    # The people and leaders are made up for the test.
+    chains = [("a", "x", "y", "z", "t"), ("a", "x", "y", "z", "t"), ("a", "x", "y", None, "t"), ("a", "x", None, "z", "t"),
+              ("a", None, None, None, None), ("a", "w", "y", "z", "t"), ("b", "x", "y", "z", "t"), ("b", "x", "y", "z", "u"),
+              ("", "x", "", "z", "t"), (None, "x", "y", "z", "t"), (None, None, "v", None, None), (None, "only", None, None, None)]
+    rows = [(month, *chain) for month in (dt.date(2025, 1, 1), dt.date(2025, 2, 1), None) for chain in chains]
+    groups = {}
+    for month, person, *leaders in rows:
+        for level in range(5):
+            group = (month, level, *leaders[:level], *[None] * (4 - level))
+            groups.setdefault(group, set()).update({person} - {None})
+    people = spark.createDataFrame(rows, "period_date_clean date, employee_id string, exec_leader string, "
+                                   "l1_from_top_leader string, l2_from_top_leader string, l3_from_top_leader string")
+    counts = leader_headcount_rollup(people)
+    found = [tuple(r) for r in counts.collect()]
+    assert len(found) == len(groups) and set(found) == {(*group, len(ids)) for group, ids in groups.items()}
+    assert leader_headcount_rollup(people.limit(0)).collect() == []
+    repeated = [line for line in plan_text(counts).splitlines() if "Expand [" in line]
+    assert repeated and not [line for line in repeated if "employee_id" in line]
