@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from peoplemart.operators import attrition, quality, turnover
 from peoplemart.operators.fact import employee_monthly_parts
 from peoplemart.plans.inputs import RunInputs
-from peoplemart.sources.models import model_notes, publish_build, store_model
+from peoplemart.sources.models import model_notes, publish_build, store_model, write_build
 from peoplemart.sources.sinks import PRODUCTION_LAYER, SHAREABLE_LAYER
 
 log = logging.getLogger(__name__)
@@ -90,6 +90,10 @@ def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: D
     more are left out.  A fact stored without fingerprints is rebuilt in full.  The
     result is published as a whole, so a run that stops earlier changes
     nothing and the next one does its work.
+
+    The rebuild looks at its rows several times, so the staged rows of the
+    changed months are first picked into tables of their own.  These are
+    dropped at the end; a run that is killed leaves them among the old builds.
     """
     marks = month_fingerprints(headcount, hires, terminations)
     notes = {_SOURCES: sources} | {_MONTH + month: mark for month, mark in marks.items()}
@@ -97,15 +101,22 @@ def refresh_employee_monthly(spark: SparkSession, headcount: DataFrame, hires: D
     known = {key.removeprefix(_MONTH): mark for key, mark in stored.items() if key.startswith(_MONTH)}
     changed = sorted(month for month in marks.keys() | known.keys() if marks.get(month) != known.get(month))
     log.info("employee_monthly refresh rebuilds %d month(s)", len(changed))
-    if not known:
+    if known.keys() <= set(changed):  # nothing stored can be kept
         return store_model(_fact_to_store(headcount, hires, terminations), PRODUCTION_LAYER, table, notes)
     if not changed:
         publish_build(spark, PRODUCTION_LAYER, table, stored["build"], notes)
         return spark.table(stored["build"])
     in_scope = _month_key("period_date_clean").isin(changed)
-    rebuilt = _fact_to_store(headcount.filter(in_scope), hires.filter(in_scope), terminations.filter(in_scope))
     kept = spark.table(stored["build"]).filter(~_month_key("period_date").isin(changed))
-    return store_model(kept.unionByName(rebuilt), PRODUCTION_LAYER, table, notes)
+    picked: list[str] = []
+    try:
+        for feed in (headcount, hires, terminations):
+            picked.append(write_build(feed.filter(in_scope).drop(*UNUSED_COLUMNS), PRODUCTION_LAYER, table))
+        rebuilt = _fact_to_store(*[spark.table(rows) for rows in picked])
+        return store_model(kept.unionByName(rebuilt), PRODUCTION_LAYER, table, notes)
+    finally:
+        for rows in picked:
+            spark.sql(f"DROP TABLE {rows}")
 
 
 def current_fact(inputs: RunInputs) -> DataFrame:

@@ -36,14 +36,19 @@ def publish_build(spark: SparkSession, layer: str, name: str, build: str, notes:
         spark.sql(view)  # somebody else published the first build meanwhile
 
 
-def store_model(df: DataFrame, layer: str, name: str, notes: Mapping[str, str] | None = None) -> DataFrame:
-    """Store ``df`` as the newest build of a model and return that build's rows."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+def write_build(df: DataFrame, layer: str, name: str) -> str:
+    """Write ``df`` as a build of a model, which its name does not read yet, and return the build's table."""
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     build = f"{layer}.{name}_build_{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
     df.write.saveAsTable(build)
-    publish_build(spark, layer, name, build, notes or {})
-    return spark.table(build)
+    return build
+
+
+def store_model(df: DataFrame, layer: str, name: str, notes: Mapping[str, str] | None = None) -> DataFrame:
+    """Store ``df`` as the newest build of a model and return that build's rows."""
+    build = write_build(df, layer, name)
+    publish_build(df.sparkSession, layer, name, build, notes or {})
+    return df.sparkSession.table(build)
 
 
 def model_notes(spark: SparkSession, layer: str, name: str) -> dict[str, str] | None:

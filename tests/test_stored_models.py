@@ -66,6 +66,25 @@ def test_refresh_replaces_changed_months_only(spark, data_dir):
     assert rows(fact.drop("state")) == rows(whole.drop("state"))
 
 
+def test_refresh_reads_the_sources_once_for_all_steps_of_a_rebuild(spark, data_dir, monkeypatch):
+    inputs = RunInputs(spark, os.path.join(data_dir, "odd"))
+    headcount, hires, terminations = staged(inputs)
+    month = headcount.agg(F.max("period_date_clean")).first()[0]
+    older = terminations.filter(F.col("period_date_clean").isNotNull())
+    refresh.refresh_employee_monthly(spark, headcount.filter(F.col("period_date_clean") != F.lit(month)), hires, older, "fact_picked")
+    build, read = refresh._fact_to_store, []
+
+    def watched_build(*feeds):
+        read.extend(path for feed in feeds for path in feed.inputFiles())
+        return build(*feeds)
+
+    monkeypatch.setattr(refresh, "_fact_to_store", watched_build)
+    fact = refresh.refresh_employee_monthly(spark, headcount, hires, terminations, "fact_picked")
+    assert rows(fact) == rows(inputs.fact())
+    assert read and not [path for path in read if "source_" in path]
+    assert len(old_builds(spark, "production", "fact_picked")) == 1  # the picked rows are gone
+
+
 def test_a_build_that_stops_changes_nothing(spark, data_dir):
     headcount, hires, terminations = staged(RunInputs(spark, os.path.join(data_dir, "sf0.001")))
     first = refresh.refresh_employee_monthly(spark, headcount.limit(0), hires, terminations, "fact_stopped")
